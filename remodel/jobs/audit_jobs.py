@@ -1 +1,190 @@
-"""placeholder"""
+"""Ready-to-run read-only audits of the document layout, to plan and check mappings.
+
+Each job takes ``(spark, root)`` with ``root`` the export folder. Documents are
+opened by one kernel pass per table; everything after the kernel (explodes,
+groupings, joins, distinct counts) is Catalyst.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from remodel.functions import kernels as K
+from remodel.sources.tables import read_table
+
+# Script objects name the configuration they use by this path and its number.
+SERVER_PATTERN = r"^Configuration/Custom/Configuration([0-9]+)$"
+
+
+def flattened_tasks(releases: DataFrame, compressed: bool = True, key: str = "ci_uid",
+                    blob: str = "content") -> DataFrame:
+    """One row per task of every decodable release, first level and one below."""
+    listed = releases.select(key, K.tasks_column(compressed)(F.col(blob)).alias("t"))
+    return listed.select(key, F.inline("t.tasks"))
+
+
+def flatten_release_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Every task of the live releases, with its position and effective type."""
+    rows = flattened_tasks(read_table(spark, root, "release_docs"))
+    return rows.select("ci_uid", "phase_pos", "task_pos", "sub_pos", "task_id", "task_type",
+                       "has_script")
+
+
+def rebuilt_index(releases: DataFrame) -> DataFrame:
+    """The live task index as the documents state it: one row per (release, task id),
+    the first occurrence in document order winning."""
+    rows = flattened_tasks(releases).filter(F.col("task_id").isNotNull())
+    order = F.struct("phase_pos", "task_pos", F.coalesce("sub_pos", F.lit(0)).alias("s"))
+    return (rows.groupBy(F.col("ci_uid").alias("release_uid"), "task_id")
+            .agg(F.min_by("task_type", order).alias("task_type")))
+
+
+def rebuild_task_index(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the live task index from the release documents themselves."""
+    return rebuilt_index(read_table(spark, root, "release_docs"))
+
+
+def index_document_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Where the live index and the release documents disagree."""
+    docs = rebuilt_index(read_table(spark, root, "release_docs")).withColumnRenamed(
+        "task_type", "doc_type")
+    index = (read_table(spark, root, "task_index").groupBy("release_uid", "task_id")
+             .agg(F.min("task_type").alias("index_type")))
+    joined = docs.join(index, ["release_uid", "task_id"], "full_outer")
+    problem = (F.when(F.col("index_type").isNull(), F.lit("unindexed"))
+               .when(F.col("doc_type").isNull(), F.lit("no_document"))
+               .when(F.col("index_type") != F.col("doc_type"), F.lit("type_differs")))
+    return (joined.withColumn("problem", problem).filter(F.col("problem").isNotNull())
+            .select("release_uid", "task_id", "problem", "index_type", "doc_type"))
+
+
+def nested_task_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per type, the tasks nested in group tasks that task actions do not edit."""
+    rows = flattened_tasks(read_table(spark, root, "release_docs")).filter(F.col("sub_pos").isNotNull())
+    return rows.groupBy("task_type").agg(F.count(F.lit(1)).alias("nested_tasks"),
+                                         F.count_distinct("ci_uid").alias("releases"))
+
+
+def document_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of first-level script objects per task type and JSON kind."""
+    rows = (flattened_tasks(read_table(spark, root, "release_docs"))
+            .filter(F.col("sub_pos").isNull() & F.col("script_type").isNotNull()))
+    fields = rows.select(F.col("script_type").alias("task_type"), F.inline("fields"))
+    return fields.groupBy("task_type", "field", "kind").agg(F.count(F.lit(1)).alias("objects"))
+
+
+def _root_fields(spark, root):
+    cfg = read_table(spark, root, "configurations")
+    return cfg.select("ci_uid", "ci_type", K.root_fields_column(True)(F.col("content")).alias("f"))
+
+
+def configuration_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Root fields of configuration documents per configuration type and JSON kind."""
+    fields = _root_fields(spark, root).filter(F.col("f.error").isNull()).select(
+        "ci_type", F.inline("f.fields"))
+    return fields.groupBy("ci_type", "field", "kind").agg(F.count(F.lit(1)).alias("documents"))
+
+
+def stale_configuration_types(spark: SparkSession, root: str) -> DataFrame:
+    """Configurations whose root type is missing, not text, or not the type column."""
+    f = _root_fields(spark, root).filter(F.col("f.error").isNull())
+    stale = F.col("f.root_type").isNull() | (F.col("f.root_type") != F.col("ci_type"))
+    return f.filter(stale).select("ci_uid", "ci_type", F.col("f.root_type").alias("root_type"))
+
+
+def server_references(spark: SparkSession, root: str) -> DataFrame:
+    """How many script tasks name each configuration in their server field."""
+    rows = (flattened_tasks(read_table(spark, root, "release_docs"))
+            .filter(F.col("sub_pos").isNull() & F.col("has_script") & F.col("server").isNotNull()))
+    refs = (rows.withColumn("n", F.regexp_extract("server", SERVER_PATTERN, 1))
+            .filter(F.col("server").rlike(SERVER_PATTERN))
+            .select("ci_uid", F.col("n").try_cast("bigint").alias("config_uid")))
+    counts = refs.groupBy("config_uid").agg(F.count(F.lit(1)).alias("tasks"),
+                                           F.count_distinct("ci_uid").alias("releases"))
+    cfg = read_table(spark, root, "configurations").select(F.col("ci_uid").alias("config_uid"), "ci_type")
+    return counts.join(cfg, "config_uid", "left").select("config_uid", "ci_type", "tasks", "releases")
+
+
+def backup_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Task backups whose script type no longer matches the live task."""
+    backups = read_table(spark, root, "task_backups")
+    typed = backups.select("task_id", "ci_uid",
+                           K.script_type_column(True)(F.col("content")).alias("backup_type"))
+    live = (flattened_tasks(read_table(spark, root, "release_docs")).filter(F.col("has_script"))
+            .select("ci_uid", "task_id", F.col("task_type").alias("live_type")))
+    return (typed.filter(F.col("backup_type").isNotNull())
+            .join(live, ["ci_uid", "task_id"])
+            .filter(~F.col("backup_type").eqNullSafe(F.col("live_type")))
+            .select("task_id", "ci_uid", "backup_type", "live_type"))
+
+
+def undecodable_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored document that is NULL, corrupt or not a JSON object."""
+    parts = []
+    for tbl, key, blob, compressed in (("configurations", "ci_uid", "content", True),
+                                       ("release_docs", "ci_uid", "content", True),
+                                       ("task_backups", "task_id", "content", True),
+                                       ("archive_releases", "releaseid", "releasejson", False)):
+        df = read_table(spark, root, tbl)
+        parts.append(df.select(F.lit(tbl).alias("tbl"), F.col(key).cast("string").alias("doc_key"),
+                               K.health_column(compressed)(F.col(blob)).alias("reason"))
+                     .filter(F.col("reason").isNotNull()))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Index rows and backups pointing to releases that no longer exist."""
+    releases = read_table(spark, root, "release_docs").select(F.col("ci_uid").alias("release_uid"))
+    idx = read_table(spark, root, "task_index").select(F.lit("task_index").alias("tbl"), "release_uid")
+    bk = read_table(spark, root, "task_backups").select(F.lit("task_backups").alias("tbl"),
+                                                        F.col("ci_uid").alias("release_uid"))
+    counted = idx.unionByName(bk).groupBy("tbl", "release_uid").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(releases, "release_uid", "left_anti").select("tbl", "release_uid", "rows")
+
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'task_index' AS tbl, release_uid, count(*) AS rows FROM task_index
+WHERE release_uid NOT IN (SELECT ci_uid FROM release_docs) GROUP BY release_uid
+UNION ALL
+SELECT 'task_backups', ci_uid, count(*) FROM task_backups
+WHERE ci_uid NOT IN (SELECT ci_uid FROM release_docs) GROUP BY ci_uid
+"""
+
+
+def task_type_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Task types in the live and archive indexes, with the releases each would open."""
+    live = (read_table(spark, root, "task_index").groupBy("task_type")
+            .agg(F.count(F.lit(1)).alias("live_rows"), F.count_distinct("release_uid").alias("live_releases")))
+    arch = (read_table(spark, root, "archive_task_index").groupBy(F.col("tasktype").alias("task_type"))
+            .agg(F.count(F.lit(1)).alias("archive_rows"),
+                 F.count_distinct("releaseid").alias("archive_releases")))
+    j = live.join(arch, "task_type", "full_outer")
+    return j.select("task_type", *[F.coalesce(c, F.lit(0)).alias(c) for c in
+                                   ("live_rows", "live_releases", "archive_rows", "archive_releases")])
+
+
+TASK_TYPE_INVENTORY_SQL = """
+WITH l AS (SELECT task_type, count(*) AS live_rows, count(DISTINCT release_uid) AS live_releases
+           FROM task_index GROUP BY task_type),
+a AS (SELECT tasktype AS task_type, count(*) AS archive_rows, count(DISTINCT releaseid) AS archive_releases
+      FROM archive_task_index GROUP BY tasktype)
+SELECT coalesce(l.task_type, a.task_type) AS task_type, coalesce(live_rows, 0) AS live_rows,
+       coalesce(live_releases, 0) AS live_releases, coalesce(archive_rows, 0) AS archive_rows,
+       coalesce(archive_releases, 0) AS archive_releases
+FROM l FULL OUTER JOIN a ON l.task_type = a.task_type
+"""
+
+
+def approx_releases_per_task_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per task type, index rows and an estimate of the live releases it would open.
+
+    A HyperLogLog++ sketch per type, merged map-side, with 1% relative standard
+    deviation: no per-type set of release ids is ever built.
+    """
+    return (read_table(spark, root, "task_index").groupBy("task_type")
+            .agg(F.count(F.lit(1)).alias("index_rows"),
+                 F.approx_count_distinct("release_uid", rsd=0.01).cast("double").alias("releases")))

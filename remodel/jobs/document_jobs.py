@@ -1 +1,326 @@
-"""placeholder"""
+"""Ready-to-run document-layout jobs: codecs, field edits, task and type migrations.
+
+Each job takes ``(spark, root)`` with ``root`` the export folder. The constants
+are the example migration the jobs carry out; the operators take any types,
+fields and mappings. Jobs that publish write into a new run folder under the
+session's shared folder and publish nothing when a selected document is
+rejected.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from remodel.actions import Action
+from remodel.functions import edits as E
+from remodel.functions import kernels as K
+from remodel.functions.kernels import Step
+from remodel.operators import documents as D
+from remodel.plans import document_migration as dm
+from remodel.plans import mappings
+from remodel.session import new_run_dir
+from remodel.sources import snapshots
+from remodel.sources.tables import read_table
+
+OLD_TASK, NEW_TASK, PARENT = "legacy.RunJob", "ci.TriggerBuild", "pythonScript"
+SCRIPT_TASK = "ops.RunScript"
+DOCUMENT_MAPPING = 201
+
+
+def _t(spark, root, name):
+    return read_table(spark, root, name)
+
+
+def _docs(spark, root):
+    names = ("configurations", "release_docs", "task_index", "task_backups", "archive_releases",
+             "archive_task_index")
+    return {n: _t(spark, root, n) for n in names}
+
+
+def _mapping(spark, root, mapping_id=DOCUMENT_MAPPING):
+    return mappings.load_mapping(_t(spark, root, "mapping_files"), mapping_id).check()
+
+
+# ----------------------------------------------------------------- codecs
+
+def decode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Inflate the live release blobs into JSON text, flagging undecodable rows."""
+    df = _t(spark, root, "release_docs")
+    out = df.select("ci_uid", K.decode_column(True, check_object=False)(F.col("content")).alias("d"))
+    return out.select("ci_uid", "d.json", "d.error")
+
+
+def decode_archive_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the plain UTF-8 archived release documents, flagging bad rows."""
+    df = _t(spark, root, "archive_releases")
+    out = df.select("releaseid", K.decode_column(False, check_object=True)(F.col("releasejson")).alias("d"))
+    return out.select("releaseid", "d.json", "d.error")
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Compress decoded JSON text back into live-store blobs; decoding restores it."""
+    df = _t(spark, root, "release_docs")
+    decoded = df.select("ci_uid", "content",
+                        K.decode_column(True, check_object=False)(F.col("content")).alias("d"))
+    encoded = K.encode_column(True)(F.col("d.json"))
+    return decoded.select("ci_uid", F.when(F.col("d.json").isNotNull(), encoded)
+                          .otherwise(F.col("content")).alias("content"))
+
+
+# ------------------------------------------------------- single field edits
+
+def _edit_backups(spark, root, task_type, edit_action, props, probe=None, new_type=None,
+                  edits=None):
+    program = {1: Step(1, task_type, new_type, PARENT,
+                       edits if edits is not None else (E.prepare_edit(edit_action, props),), probe)}
+    backups = _t(spark, root, "task_backups")
+    out = D.rewrite_documents(backups, "ci_uid", "content", None, program, "backup", True)
+    rows = out.select(F.col("task_id").alias("_row_task_id"), "ci_uid", F.inline("r.objects"))
+    return rows.drop("task_id").withColumnRenamed("_row_task_id", "task_id")
+
+
+def add_field(spark: SparkSession, root: str) -> DataFrame:
+    """Add a string field to matching script objects where it is absent."""
+    rows = _edit_backups(spark, root, SCRIPT_TASK, "create",
+                         {"name": "shell", "value": "/bin/sh", "valueDataType": "string_value"},
+                         probe="shell")
+    return rows.select("task_id", "ci_uid", "status", F.col("probe").alias("value"))
+
+
+def drop_field(spark: SparkSession, root: str) -> DataFrame:
+    """Remove a field from matching script objects, warning where it is absent."""
+    rows = _edit_backups(spark, root, OLD_TASK, "delete", {"name": "note"})
+    return rows.select("task_id", "ci_uid", "status")
+
+
+def rename_field(spark: SparkSession, root: str) -> DataFrame:
+    """Move retries to maxRetries as a 32-bit integer; reject what cannot be coerced."""
+    rows = _edit_backups(spark, root, SCRIPT_TASK, "updateName",
+                         {"name": "retries", "newName": "maxRetries", "valueDataType": "integer_value"},
+                         probe="maxRetries")
+    return rows.select("task_id", "ci_uid", "status",
+                       F.when(F.col("status") == "renamed", F.col("probe")).alias("value"))
+
+
+def set_field(spark: SparkSession, root: str) -> DataFrame:
+    """Replace an existing field's value with a boolean constant; never insert."""
+    rows = _edit_backups(spark, root, OLD_TASK, "updateValue",
+                         {"name": "verbose", "newValue": "true", "valueDataType": "boolean_value"},
+                         probe="verbose")
+    return rows.select("task_id", "ci_uid", "status",
+                       F.when(F.col("status") == "set", F.col("probe")).alias("value"))
+
+
+def field_to_list(spark: SparkSession, root: str) -> DataFrame:
+    """Turn a text field into a list of text: blank gives an empty list."""
+    rows = _edit_backups(spark, root, OLD_TASK, "updateKind",
+                         {"name": "labels", "oldKindType": "string_value",
+                          "newKindType": "list_of_string_value"}, probe="labels")
+    return rows.select("task_id", "ci_uid", "status",
+                       F.when(F.col("status") == "converted", F.col("probe")).alias("value"))
+
+
+def _action(mapping, step) -> Action:
+    return next(a for a in mapping.actions if a.step == step)
+
+
+def edit_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Apply step 3's retype and field edits to the matching backup script objects."""
+    program = dm.task_program([_action(_mapping(spark, root), 3)])
+    step = program[3]
+    rows = _edit_backups(spark, root, step.old_type, None, None, new_type=step.new_type,
+                         edits=step.edits)
+    return rows.select("task_id", "ci_uid", "keys", "warnings", "rejected")
+
+
+# ------------------------------------------------------------ one action
+
+def retype_configurations(spark: SparkSession, root: str) -> DataFrame:
+    """Rename a configuration type in the type column and the document root."""
+    cfg = _t(spark, root, "configurations")
+    old, new = "legacy.BuildServer", "ci.BuildServer"
+    program = {1: Step(1, old, new)}
+    steps = F.when(F.col("ci_type") == F.lit(old), F.array(F.lit(1)))
+    out = cfg.withColumn("r", K.rewrite_column(program, "root", True)(F.col("content"), steps))
+    changed = F.coalesce(F.col("ci_type") == F.lit(old), F.lit(False))
+    return out.select("ci_uid", F.when(changed, F.lit(new)).otherwise(F.col("ci_type")).alias("ci_type"),
+                      F.col("r.root_type").alias("root_type"), changed.alias("changed"))
+
+
+def affected_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Live releases the index says hold a task of the old type; nothing is opened."""
+    return D.affected_documents(_t(spark, root, "release_docs"), _t(spark, root, "task_index"), OLD_TASK)
+
+
+AFFECTED_DOCUMENTS_SQL = """
+SELECT r.ci_uid, count(*) AS indexed_tasks FROM release_docs r
+JOIN task_index t ON t.release_uid = r.ci_uid AND t.task_type = 'legacy.RunJob' GROUP BY r.ci_uid
+"""
+
+
+def _single_retype(old=OLD_TASK, new=NEW_TASK, edits=()):
+    return {1: Step(1, old, new, PARENT, tuple(edits))}
+
+
+def _rewrite_live(spark, root, program):
+    lookup = D.step_lookup(dm.renames_of(program))
+    steps = D.steps_by_key(_t(spark, root, "task_index"), "release_uid", "task_type", lookup)
+    return D.rewrite_documents(_t(spark, root, "release_docs"), "ci_uid", "content",
+                               steps.withColumnRenamed("release_uid", "ci_uid"), program,
+                               "release", True)
+
+
+def rewrite_nested_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Retype the first-level script objects of the old type in selected releases."""
+    out = _rewrite_live(spark, root, _single_retype())
+    objs = out.filter(F.size("r.rejects") == 0).select("ci_uid", F.inline("r.objects"))
+    return objs.filter(~F.col("rejected")).select("ci_uid", "phase_pos", "task_pos", "task_id", "new_type")
+
+
+def rewrite_task_backups(spark: SparkSession, root: str) -> DataFrame:
+    """Retype the script object of backups of releases the index selects."""
+    program = _single_retype()
+    lookup = D.step_lookup(dm.renames_of(program))
+    steps = D.steps_by_key(_t(spark, root, "task_index"), "release_uid", "task_type", lookup)
+    out = D.rewrite_documents(_t(spark, root, "task_backups"), "ci_uid", "content",
+                              steps.withColumnRenamed("release_uid", "ci_uid"), program, "backup", True)
+    return out.filter(F.col("r.changed")).select("task_id", "ci_uid")
+
+
+def retype_task_index(spark: SparkSession, root: str) -> DataFrame:
+    """Rename a task type on every live index row."""
+    idx = D.retype_index(_t(spark, root, "task_index"), "task_type", [(OLD_TASK, NEW_TASK)])
+    return idx.select("task_uid", "task_type")
+
+
+RETYPE_TASK_INDEX_SQL = """
+SELECT task_uid, CASE WHEN task_type = 'legacy.RunJob' THEN 'ci.TriggerBuild' ELSE task_type END AS task_type
+FROM task_index
+"""
+
+
+def migrate_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the task retype to the archive store: documents and index."""
+    program = _single_retype()
+    lookup = D.step_lookup(dm.renames_of(program))
+    aidx = _t(spark, root, "archive_task_index")
+    steps = D.steps_by_key(aidx, "releaseid", "tasktype", lookup)
+    out = D.rewrite_documents(_t(spark, root, "archive_releases"), "releaseid", "releasejson",
+                              steps, program, "release", False)
+    index_rows = aidx.filter(F.col("tasktype") == F.lit(OLD_TASK)).count()
+    return (out.filter(F.col("_steps").isNotNull() & (F.size("r.rejects") == 0))
+            .select("releaseid",
+                    F.size(F.filter("r.objects", lambda o: ~o["rejected"])).alias("tasks_retyped"),
+                    F.lit(index_rows).cast("bigint").alias("index_rows")))
+
+
+def _task_action_run(spark, root, program):
+    """One-pass run of task steps over the live and archive tables."""
+    tables = _docs(spark, root)
+    lookup = D.step_lookup(dm.renames_of(program))
+    live = D.steps_by_key(tables["task_index"], "release_uid", "task_type", lookup).withColumnRenamed(
+        "release_uid", "ci_uid")
+    arch = D.steps_by_key(tables["archive_task_index"], "releaseid", "tasktype", lookup)
+    releases = D.rewrite_documents(tables["release_docs"], "ci_uid", "content", live, program,
+                                   "release", True)
+    backups = D.rewrite_documents(tables["task_backups"], "ci_uid", "content", live, program,
+                                  "backup", True)
+    archive = D.rewrite_documents(tables["archive_releases"], "releaseid", "releasejson", arch,
+                                  program, "release", False)
+    pairs = [(p.old_type, p.new_type) for _, p in sorted(program.items())]
+    return {"release_docs": releases, "task_backups": backups, "archive_releases": archive,
+            "task_index": D.retype_index(tables["task_index"], "task_type", pairs),
+            "archive_task_index": D.retype_index(tables["archive_task_index"], "tasktype", pairs),
+            "_index": tables["task_index"], "_archive_index": tables["archive_task_index"]}
+
+
+def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """One task action across live releases, backups, index and archive.
+
+    The five rewritten tables are published to a new run folder only when no
+    selected document is rejected; the result counts the rows each changed.
+    """
+    from remodel.session import cut_lineage
+    program = _single_retype()
+    run = _task_action_run(spark, root, program)
+    docs = {n: cut_lineage(run[n]) for n in ("release_docs", "task_backups", "archive_releases")}
+    rejected = any(not docs[n].filter(F.size("r.rejects") > 0).isEmpty() for n in docs)
+    if not rejected:
+        blobs = {"release_docs": "content", "task_backups": "content", "archive_releases": "releasejson"}
+        tables = {n: D.rewritten_content(docs[n], blobs[n]) for n in docs}
+        tables["task_index"] = run["task_index"]
+        tables["archive_task_index"] = run["archive_task_index"]
+        snapshots.write_snapshot(tables, new_run_dir(spark, "tasks"))
+    counts = [docs[n].filter(F.col("r.changed")).select(F.lit(n).alias("tbl")) for n in docs]
+    counts.append(run["_index"].filter(F.col("task_type") == F.lit(OLD_TASK)).select(F.lit("task_index").alias("tbl")))
+    counts.append(run["_archive_index"].filter(F.col("tasktype") == F.lit(OLD_TASK))
+                  .select(F.lit("archive_task_index").alias("tbl")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    tbls = spark.createDataFrame([(t,) for t in ("release_docs", "task_backups", "task_index",
+                                                 "archive_releases", "archive_task_index")], "tbl string")
+    agg = out.groupBy("tbl").agg(F.count(F.lit(1)).alias("rows_changed"))
+    return tbls.join(agg, "tbl", "left").select("tbl", F.coalesce("rows_changed", F.lit(0)).alias("rows_changed"))
+
+
+def fused_task_migration(spark: SparkSession, root: str) -> DataFrame:
+    """All task actions of the mapping, types only, in one pass per release."""
+    program = dm.task_program(_mapping(spark, root), with_edits=False)
+    out = _rewrite_live(spark, root, program)
+    objs = out.select("ci_uid", F.inline("r.objects")).filter(~F.col("rejected"))
+    per_obj = objs.groupBy("ci_uid", "phase_pos", "task_pos").agg(
+        F.min_by("task_id", "step").alias("task_id"),
+        F.min_by("old_type", "step").alias("old_type"),
+        F.max_by("new_type", "step").alias("final_type"))
+    return per_obj.filter(F.col("old_type") != F.col("final_type"))
+
+
+def migrate_task_with_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Step 2 of the mapping with its five field edits on the selected releases."""
+    program = dm.task_program([_action(_mapping(spark, root), 2)])
+    out = _rewrite_live(spark, root, program)
+    return out.select("ci_uid", F.inline("r.objects")).select(
+        "ci_uid", "phase_pos", "task_pos", "task_id", "keys", "warnings", "rejected")
+
+
+def coercion_preflight(spark: SparkSession, root: str) -> DataFrame:
+    """Script objects whose retries value an integer rename would reject."""
+    probe = E.prepare_edit("updateName", {"name": "retries", "newName": "retries",
+                                          "valueDataType": "integer_value"})
+    program = {1: Step(1, SCRIPT_TASK, None, PARENT, (probe,), "retries")}
+    out = _rewrite_live(spark, root, program)
+    objs = out.select("ci_uid", F.inline("r.objects"))
+    return objs.filter(F.col("rejected")).select("ci_uid", "phase_pos", "task_pos", "task_id",
+                                                 F.col("before").alias("value"))
+
+
+# --------------------------------------------------------- whole mapping
+
+def edit_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Every field edit of the document mapping skipped for an existing or missing key."""
+    run = dm.run_document_mapping(_docs(spark, root), _mapping(spark, root))
+    return run.edit_warnings()
+
+
+def rejected_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Selected documents the document mapping cannot rewrite, per step."""
+    run = dm.run_document_mapping(_docs(spark, root), _mapping(spark, root))
+    return run.rejected_documents()
+
+
+def preview_document_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Per action, matching configurations or live index rows; no document opened."""
+    return dm.preview_document_mapping(_t(spark, root, "configurations"), _t(spark, root, "task_index"),
+                                       _mapping(spark, root))
+
+
+def migrate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole document mapping; publish only if nothing selected is rejected.
+
+    Returns the per-step report with a ``published`` flag.
+    """
+    run = dm.run_document_mapping(_docs(spark, root), _mapping(spark, root), materialize=True)
+    published = dm.publish_document_mapping(run, new_run_dir(spark, "documents"))
+    return run.report().withColumn("published", F.lit(published))
