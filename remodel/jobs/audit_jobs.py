@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remodel.functions import kernels as K
+from remodel.session import spread
 from remodel.sources.tables import read_table
 
 # Script objects name the configuration they use by this path and its number.
@@ -20,7 +21,7 @@ SERVER_PATTERN = r"^Configuration/Custom/Configuration([0-9]+)$"
 def flattened_tasks(releases: DataFrame, compressed: bool = True, key: str = "ci_uid",
                     blob: str = "content") -> DataFrame:
     """One row per task of every decodable release, first level and one below."""
-    listed = releases.select(key, K.tasks_column(compressed)(F.col(blob)).alias("t"))
+    listed = spread(releases, key).select(key, K.tasks_column(compressed)(F.col(blob)).alias("t"))
     return listed.select(key, F.inline("t.tasks"))
 
 
@@ -75,7 +76,7 @@ def document_field_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _root_fields(spark, root):
-    cfg = read_table(spark, root, "configurations")
+    cfg = spread(read_table(spark, root, "configurations"), "ci_uid")
     return cfg.select("ci_uid", "ci_type", K.root_fields_column(True)(F.col("content")).alias("f"))
 
 
@@ -108,7 +109,7 @@ def server_references(spark: SparkSession, root: str) -> DataFrame:
 
 def backup_drift(spark: SparkSession, root: str) -> DataFrame:
     """Task backups whose script type no longer matches the live task."""
-    backups = read_table(spark, root, "task_backups")
+    backups = spread(read_table(spark, root, "task_backups"), "ci_uid")
     typed = backups.select("task_id", "ci_uid",
                            K.script_type_column(True)(F.col("content")).alias("backup_type"))
     live = (flattened_tasks(read_table(spark, root, "release_docs")).filter(F.col("has_script"))
@@ -126,7 +127,7 @@ def undecodable_documents(spark: SparkSession, root: str) -> DataFrame:
                                        ("release_docs", "ci_uid", "content", True),
                                        ("task_backups", "task_id", "content", True),
                                        ("archive_releases", "releaseid", "releasejson", False)):
-        df = read_table(spark, root, tbl)
+        df = spread(read_table(spark, root, tbl), key)
         parts.append(df.select(F.lit(tbl).alias("tbl"), F.col(key).cast("string").alias("doc_key"),
                                K.health_column(compressed)(F.col(blob)).alias("reason"))
                      .filter(F.col("reason").isNotNull()))

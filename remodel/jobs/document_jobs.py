@@ -19,7 +19,7 @@ from remodel.functions.kernels import Step
 from remodel.operators import documents as D
 from remodel.plans import document_migration as dm
 from remodel.plans import mappings
-from remodel.session import new_run_dir
+from remodel.session import new_run_dir, spread
 from remodel.sources import snapshots
 from remodel.sources.tables import read_table
 
@@ -46,21 +46,21 @@ def _mapping(spark, root, mapping_id=DOCUMENT_MAPPING):
 
 def decode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Inflate the live release blobs into JSON text, flagging undecodable rows."""
-    df = _t(spark, root, "release_docs")
+    df = spread(_t(spark, root, "release_docs"), "ci_uid")
     out = df.select("ci_uid", K.decode_column(True, check_object=False)(F.col("content")).alias("d"))
     return out.select("ci_uid", "d.json", "d.error")
 
 
 def decode_archive_documents(spark: SparkSession, root: str) -> DataFrame:
     """Decode the plain UTF-8 archived release documents, flagging bad rows."""
-    df = _t(spark, root, "archive_releases")
+    df = spread(_t(spark, root, "archive_releases"), "releaseid")
     out = df.select("releaseid", K.decode_column(False, check_object=True)(F.col("releasejson")).alias("d"))
     return out.select("releaseid", "d.json", "d.error")
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Compress decoded JSON text back into live-store blobs; decoding restores it."""
-    df = _t(spark, root, "release_docs")
+    df = spread(_t(spark, root, "release_docs"), "ci_uid")
     decoded = df.select("ci_uid", "content",
                         K.decode_column(True, check_object=False)(F.col("content")).alias("d"))
     encoded = K.encode_column(True)(F.col("d.json"))
@@ -138,7 +138,7 @@ def edit_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def retype_configurations(spark: SparkSession, root: str) -> DataFrame:
     """Rename a configuration type in the type column and the document root."""
-    cfg = _t(spark, root, "configurations")
+    cfg = spread(_t(spark, root, "configurations"), "ci_uid")
     old, new = "legacy.BuildServer", "ci.BuildServer"
     program = {1: Step(1, old, new)}
     steps = F.when(F.col("ci_type") == F.lit(old), F.array(F.lit(1)))

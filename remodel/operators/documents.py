@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from remodel.functions import kernels as K
 from remodel.operators.entities import compose_renames, lookup_column
+from remodel.session import spread
 
 
 def step_lookup(renames) -> dict[str, list[int]]:
@@ -93,6 +94,7 @@ def rewrite_documents(docs: DataFrame, key: str, blob: str, steps: DataFrame | N
     Without ``steps`` every row is selected by every step of ``program``.
     Rows no step selects pass through unopened.
     """
+    docs = spread(docs, key)
     if steps is None:
         all_steps = F.array(*[F.lit(s) for s in sorted(program)])
         framed = docs.withColumn("_steps", all_steps)

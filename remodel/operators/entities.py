@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.functions import values
-from remodel.operators.ids import assign_ids, next_id
+from remodel.operators.ids import assign_ids, key_stats, next_id
 
 PROPERTY_VALUE_COLUMNS = ("string_value", "boolean_value", "integer_value", "date_value")
 _VALUE_TYPES = {"string_value": T.StringType(), "boolean_value": T.BooleanType(),
@@ -86,6 +86,7 @@ def _mark_type(properties: DataFrame, entities: DataFrame, ci_type: str) -> Data
 class CopyResult:
     entities: DataFrame      # the new item rows only, with ``source_id``
     id_map: DataFrame        # (source_id, id) for every copied item
+    count: int               # number of copies
 
 
 def copy_entities(entities: DataFrame, old: str, new: str, suffix: str,
@@ -97,15 +98,16 @@ def copy_entities(entities: DataFrame, old: str, new: str, suffix: str,
     source id. Properties are not copied (see :func:`copy_properties`).
     """
     start = next_id(entities) if start_id is None else start_id
-    source = entities.filter(F.col("ci_type") == F.lit(old))
-    numbered = assign_ids(source.withColumnRenamed("id", "source_id"), "source_id", start, "id")
+    source = entities.filter(F.col("ci_type") == F.lit(old)).withColumnRenamed("id", "source_id")
+    stats = key_stats(source, "source_id")
+    numbered = assign_ids(source, "source_id", start, "id", stats=stats)
     copies = (numbered
               .withColumn("ci_type", F.lit(new))
               .withColumn("name", F.concat(F.col("name"), F.lit(suffix)))
               .withColumn("path", F.concat(F.col("path"), F.lit(suffix))))
     cols = ["id", "source_id"] + [c for c in entities.columns if c != "id"]
     copies = copies.select(*cols)
-    return CopyResult(copies, copies.select("source_id", "id"))
+    return CopyResult(copies, copies.select("source_id", "id"), stats[2])
 
 
 def copy_properties(properties: DataFrame, id_map: DataFrame, start_id: int | None = None
@@ -139,6 +141,12 @@ def delete_entities(entities: DataFrame, properties: DataFrame, ci_type: str):
 
 def property_rows_to_add(entities: DataFrame, properties: DataFrame, ci_type: str,
                          name: str, args: dict, start_id: int | None = None) -> DataFrame:
+    """One new property row per item of a type; see :func:`new_property_rows`."""
+    return new_property_rows(entities, properties, ci_type, name, args, start_id)[0]
+
+
+def new_property_rows(entities: DataFrame, properties: DataFrame, ci_type: str,
+                      name: str, args: dict, start_id: int | None = None) -> tuple[DataFrame, int]:
     """One new property row per item of a type, holding one typed constant.
 
     The constant is the first of string, boolean, integer and date value given
@@ -148,12 +156,13 @@ def property_rows_to_add(entities: DataFrame, properties: DataFrame, ci_type: st
     column, constant = values.property_constant(args)
     start = next_id(properties) if start_id is None else start_id
     targets = ids_of_type(entities, ci_type)
-    numbered = assign_ids(targets, "ci_id", start, "id")
+    stats = key_stats(targets, "ci_id")
+    numbered = assign_ids(targets, "ci_id", start, "id", stats=stats)
     cols = [F.col("id"), F.col("ci_id"), F.lit(name).alias("name")]
     for c in PROPERTY_VALUE_COLUMNS:
         value = F.lit(constant) if c == column else F.lit(None)
         cols.append(value.cast(_VALUE_TYPES[c]).alias(c))
-    return numbered.select(*cols)
+    return numbered.select(*cols), stats[2]
 
 
 def add_property(entities: DataFrame, properties: DataFrame, ci_type: str, name: str,

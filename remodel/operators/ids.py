@@ -26,21 +26,35 @@ def next_id(table: DataFrame, id_col: str = "id") -> int:
     return 0 if top is None else int(top) + 1
 
 
+def key_stats(rows: DataFrame, key_col: str) -> tuple[int | None, int | None, int]:
+    """``(min, max, count)`` of the key, from one small aggregate."""
+    stats = rows.agg(F.min(key_col).alias("lo"), F.max(key_col).alias("hi"),
+                     F.count(F.lit(1)).alias("n")).first()
+    n = int(stats["n"])
+    if n == 0:
+        return None, None, 0
+    return int(stats["lo"]), int(stats["hi"]), n
+
+
 def assign_ids(rows: DataFrame, key_col: str, start: int, out_col: str = "new_id",
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = ROWS_PER_BUCKET, stats=None) -> DataFrame:
     """Number ``rows`` from ``start`` in ascending ``key_col`` (which must be unique).
 
-    The key statistics come from one aggregate; the bucket offsets are a table
-    of at most ``MAX_BUCKETS`` rows, so broadcasting it is bounded by design.
+    ``stats`` is :func:`key_stats` of ``rows`` when the caller has it already.
+    The bucket offsets are a table of at most ``MAX_BUCKETS`` rows, so
+    broadcasting it is bounded by design.
     """
-    stats = rows.agg(F.min(key_col).alias("lo"), F.max(key_col).alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
+    lo, hi, n = stats if stats is not None else key_stats(rows, key_col)
+    if n == 0:
         return rows.withColumn(out_col, F.lit(None).cast("bigint"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     buckets = max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
     width = max(1, -(-(hi - lo + 1) // buckets))
 
+    if buckets == 1:
+        # All new rows fit one bucket (at most ``rows_per_bucket``): no offsets needed.
+        within = F.row_number().over(Window.orderBy(key_col))
+        return rows.withColumn(out_col, F.lit(start) + within - F.lit(1))
+
     bucketed = rows.withColumn("_bucket", F.floor((F.col(key_col) - F.lit(lo)) / F.lit(width)))
     offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.sum("_n").over(

@@ -24,7 +24,7 @@ from remodel.actions import CI, RELEASE, TASK, Mapping, MappingError, prepared_e
 from remodel.functions.kernels import Step, rewrite_column
 from remodel.operators import documents as D
 from remodel.operators.entities import compose_renames, lookup_column
-from remodel.session import cut_lineage
+from remodel.session import cut_lineage, spread
 
 # (table, key column, document column, compressed, kernel shape)
 LIVE_RELEASES = ("release_docs", "ci_uid", "content", True, "release")
@@ -174,7 +174,7 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
         return cut_lineage(out) if materialize else out
 
     config_lookup = D.step_lookup(renames_of(configs))
-    cfg = tables["configurations"]
+    cfg = spread(tables["configurations"], "ci_uid")
     if config_lookup:
         cfg_steps = cfg.withColumn("_steps", F.try_element_at(D.lookup_map(config_lookup), F.col("ci_type")))
     else:

@@ -33,8 +33,8 @@ REPORT_SCHEMA = T.StructType([
 class _IdCounter:
     """Tracks ``max(id) + 1`` of a table across steps without rescanning it.
 
-    Inserts raise it by the rows added; a delete that removed the current
-    maximum forces one fresh aggregate.
+    Inserts raise it by the rows added; after a delete (which can lower the
+    maximum) the next insert takes one fresh aggregate.
     """
 
     def __init__(self):
@@ -49,12 +49,8 @@ class _IdCounter:
         if count:
             self.value = max(self.value or 0, start + count)
 
-    def deleted(self, removed: DataFrame):
-        if self.value is None:
-            return
-        top = removed.agg(F.max("id")).first()[0]
-        if top is not None and int(top) + 1 >= self.value:
-            self.value = None
+    def deleted(self):
+        self.value = None
 
 
 @dataclass
@@ -73,18 +69,36 @@ def _checked(mapping: Mapping) -> Mapping:
     return mapping.check()
 
 
+def _count_all(pending: list) -> list:
+    """Resolve the report in one job: every deferred count is one small aggregate
+    of the frame as it stood at its step, and all of them run together."""
+    frames = [(i, item[4]) for i, item in enumerate(pending) if item[4] is not None]
+    counted = {}
+    if frames:
+        parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+                 for i, df in frames]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        counted = {r["i"]: r["n"] for r in union.collect()}
+    return [(step, tbl, counted.get(i, n), message)
+            for i, (step, tbl, message, n, _df) in enumerate(pending)]
+
+
 def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapping,
                        materialize: bool = True) -> EntityRun:
     """Apply every action of a checked mapping; returns final tables and report.
 
-    With ``materialize`` the inserted rows are checkpointed to the shared folder
-    (``spark.checkpoint.dir``); the counts in the report come from one small
-    aggregate per step.
+    Renames and deletes stay lazy column expressions and joins. Inserted rows
+    (copies, property adds) are written as tables in the shared folder when
+    ``materialize`` is set, which keeps the plan linear in the number of steps.
+    The report's counts are taken on each step's own state and resolved
+    together in one job at the end.
     """
     mapping = _checked(mapping)
     ents, props = entities, properties
     ent_ids, prop_ids = _IdCounter(), _IdCounter()
-    report = []
+    pending = []   # (step, tbl, message, known count or None, frame to count or None)
 
     def keep(df):
         return cut_lineage(df) if materialize else df
@@ -93,51 +107,43 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
         kind = (act.type, act.action)
         if kind == (CI, "update"):
             old, new = act.arg("oldValue"), act.arg("newValue")
-            n = ents.filter(F.col("ci_type") == F.lit(old)).count()
+            pending.append((act.step, "entities", act.message, None,
+                            ents.filter(F.col("ci_type") == F.lit(old))))
             ents = ops.rename_type(ents, old, new)
-            report.append((act.step, "entities", n, act.message))
         elif kind == (CI, "copy"):
             start = ent_ids.next(ents)
             result = ops.copy_entities(ents, act.arg("oldValue"), act.arg("newValue"),
                                        act.arg("newNameSuffix"), start_id=start)
             copies = keep(result.entities.drop("source_id"))
-            n = copies.count()
-            ent_ids.inserted(start, n)
+            ent_ids.inserted(start, result.count)
             ents = ents.unionByName(copies)
-            report.append((act.step, "entities", n, act.message))
+            pending.append((act.step, "entities", act.message, result.count, None))
         elif kind == (CI, "delete"):
             kept, props_left, deleted, props_gone = ops.delete_entities(ents, props, act.arg("ciName"))
-            deleted = keep(deleted.select("id"))
-            props_gone = keep(props_gone.select("id"))
-            n_props, n_ents = props_gone.count(), deleted.count()
-            ent_ids.deleted(deleted)
-            prop_ids.deleted(props_gone)
+            pending.append((act.step, "ci_properties", act.message, None, props_gone))
+            pending.append((act.step, "entities", act.message, None, deleted))
+            ent_ids.deleted()
+            prop_ids.deleted()
             ents, props = kept, props_left
-            report.append((act.step, "ci_properties", n_props, act.message))
-            report.append((act.step, "entities", n_ents, act.message))
         elif kind == (PROPERTY, "create"):
             start = prop_ids.next(props)
-            added = keep(ops.property_rows_to_add(ents, props, act.arg("ciName"),
-                                                  act.arg("propertyName"), act.properties,
-                                                  start_id=start))
-            n = added.count()
+            added, n = ops.new_property_rows(ents, props, act.arg("ciName"), act.arg("propertyName"),
+                                             act.properties, start_id=start)
+            added = keep(added)
             prop_ids.inserted(start, n)
             props = props.unionByName(added, allowMissingColumns=True)
-            report.append((act.step, "ci_properties", n, act.message))
+            pending.append((act.step, "ci_properties", act.message, n, None))
         elif kind == (PROPERTY, "update"):
             renamed = ops.rename_property(props, ents, act.arg("ciName"), act.arg("oldValue"),
                                           act.arg("newValue"))
-            n = renamed.filter("_renamed").count()
+            pending.append((act.step, "ci_properties", act.message, None, renamed.filter("_renamed")))
             props = renamed.drop("_renamed")
-            report.append((act.step, "ci_properties", n, act.message))
         elif kind == (PROPERTY, "delete"):
             left, gone = ops.delete_property(props, ents, act.arg("ciName"), act.arg("propertyName"))
-            gone = keep(gone.select("id"))
-            n = gone.count()
-            prop_ids.deleted(gone)
+            pending.append((act.step, "ci_properties", act.message, None, gone))
+            prop_ids.deleted()
             props = left
-            report.append((act.step, "ci_properties", n, act.message))
-    return EntityRun(ents, props, report)
+    return EntityRun(ents, props, _count_all(pending))
 
 
 def preview_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapping

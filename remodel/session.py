@@ -47,10 +47,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise a frame in the shared checkpoint folder and drop its lineage.
+    """Write a frame as a Parquet table in the shared folder and read it back.
 
     Used between steps of long chained plans (inserts, iterative walks) so the
-    plan stays small and a lost executor recomputes from the checkpoint.
+    plan stays small and a lost executor re-reads the table instead of
+    recomputing the chain. Unlike an RDD checkpoint this computes the frame
+    once, and the table keeps Parquet's column pruning and filter pushdown.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/remodel-stage-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df, key: str | None = None):
+    """Give a frame at least one partition per core before Python-heavy work.
+
+    Large inputs already arrive in many partitions and are left alone; a table
+    stored as a few large files would otherwise run its kernel in a few tasks.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, key) if key else df.repartition(parallelism)
