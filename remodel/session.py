@@ -67,6 +67,6 @@ def spread(df, key: str | None = None):
     stored as a few large files would otherwise run its kernel in a few tasks.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if df.isStreaming or df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism, key) if key else df.repartition(parallelism)
