@@ -153,16 +153,26 @@ def new_property_rows(entities: DataFrame, properties: DataFrame, ci_type: str,
     in ``args``, parsed once here (a bad constant fails before any job runs).
     Adds are not idempotent: an item that already has the name gets another row.
     """
-    column, constant = values.property_constant(args)
+    value_cols = property_value_columns(name, args)
     start = next_id(properties) if start_id is None else start_id
     targets = ids_of_type(entities, ci_type)
     stats = key_stats(targets, "ci_id")
     numbered = assign_ids(targets, "ci_id", start, "id", stats=stats)
-    cols = [F.col("id"), F.col("ci_id"), F.lit(name).alias("name")]
+    return numbered.select("id", "ci_id", *value_cols), stats[2]
+
+
+def property_value_columns(name: str, args: dict) -> list:
+    """``name`` and the four value columns of an added property row, as literals.
+
+    The constant is the first of string, boolean, integer and date value given
+    in ``args``, parsed here once; the other three columns are NULL.
+    """
+    column, constant = values.property_constant(args)
+    cols = [F.lit(name).alias("name")]
     for c in PROPERTY_VALUE_COLUMNS:
         value = F.lit(constant) if c == column else F.lit(None)
         cols.append(value.cast(_VALUE_TYPES[c]).alias(c))
-    return numbered.select(*cols), stats[2]
+    return cols
 
 
 def add_property(entities: DataFrame, properties: DataFrame, ci_type: str, name: str,

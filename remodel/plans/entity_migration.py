@@ -1,15 +1,15 @@
 """Running an entity-layout mapping: items and their properties.
 
-Actions run in sorted order, each on the result of the earlier ones. The whole
-mapping is checked first, so a bad action or constant fails before any job.
-Type renames are plain column expressions; copies and property adds number
-their new rows with :func:`remodel.operators.ids.assign_ids` and the new rows
-are materialised in the shared checkpoint folder, so a chain of inserts keeps
-a plan that grows linearly, not geometrically, with the number of steps.
-
-The run also gives the exact per-step report (rows each step changes in each
-table, given all earlier steps) and the classic preview (each action counted on
-the unchanged tables, which misjudges steps that depend on earlier ones).
+Actions run in sorted order, each on the result of the earlier ones, and the
+whole mapping is checked first, so a bad action or constant fails before any
+job. The mapping is compiled rather than replayed table by table: since every
+action matches on a type (and a property name), the fate of every row follows
+from its starting type and name, so two grouped counts fix the exact per-step
+report and all id offsets, and the final tables are one pass each (see
+:func:`run_entity_mapping`).
+
+The classic preview, which counts each action on the unchanged tables and so
+misjudges steps that depend on earlier ones, is :func:`preview_entity_mapping`.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from remodel.actions import CI, DEPLOY, PROPERTY, Mapping, MappingError
 from remodel.operators import entities as ops
-from remodel.operators.ids import next_id
+from remodel.operators.ids import assign_ids
 from remodel.session import cut_lineage
 
 REPORT_SCHEMA = T.StructType([
@@ -30,27 +30,39 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rows_affected", T.LongType()), T.StructField("message", T.StringType())])
 
 
-class _IdCounter:
-    """Tracks ``max(id) + 1`` of a table across steps without rescanning it.
+@dataclass
+class _Items:
+    """A cohort of items that share one type history from their birth on.
 
-    Inserts raise it by the rows added; after a delete (which can lower the
-    maximum) the next insert takes one fresh aggregate.
+    Stored items form one cohort per starting type a mapping names (all other
+    items, and those without a type, form an inert cohort no action matches);
+    the copies made by one copy step form one more cohort.
     """
 
-    def __init__(self):
-        self.value = None
+    type: str | None
+    alive: bool
+    size: int
+    lo: int | None
+    hi: int | None
+    start_type: str | None = None      # stored items: the type they start with
+    rows: DataFrame | None = None      # copies: their rows, ids assigned
 
-    def next(self, table: DataFrame) -> int:
-        if self.value is None:
-            self.value = next_id(table)
-        return self.value
 
-    def inserted(self, start: int, count: int):
-        if count:
-            self.value = max(self.value or 0, start + count)
+@dataclass
+class _Props:
+    """Property rows that share an owner cohort and a current name.
 
-    def deleted(self):
-        self.value = None
+    ``name`` None stands for the names no action mentions; they never match.
+    """
+
+    owner: int | None                  # index into the cohorts; None: no action reaches them
+    name: str | None
+    alive: bool
+    size: int
+    lo: int | None
+    hi: int | None
+    key: tuple | None = None           # stored rows: (owner start type, original name)
+    added: int | None = None           # added rows: index into the added tables
 
 
 @dataclass
@@ -69,81 +81,233 @@ def _checked(mapping: Mapping) -> Mapping:
     return mapping.check()
 
 
-def _count_all(pending: list) -> list:
-    """Resolve the report in one job: every deferred count is one small aggregate
-    of the frame as it stood at its step, and all of them run together."""
-    frames = [(i, item[4]) for i, item in enumerate(pending) if item[4] is not None]
-    counted = {}
-    if frames:
-        parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-                 for i, df in frames]
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        counted = {r["i"]: r["n"] for r in union.collect()}
-    return [(step, tbl, counted.get(i, n), message)
-            for i, (step, tbl, message, n, _df) in enumerate(pending)]
+def _named(mapping: Mapping) -> tuple[list, list]:
+    types, names = set(), set()
+    for a in mapping.actions:
+        for key in ("oldValue", "newValue", "ciName"):
+            if a.type == CI and a.arg(key) is not None:
+                types.add(a.arg(key))
+        if a.type == PROPERTY:
+            types.add(a.arg("ciName"))
+            for key in ("oldValue", "newValue", "propertyName"):
+                if a.arg(key) is not None:
+                    names.add(a.arg(key))
+    return sorted(types), sorted(names)
+
+
+def _span(groups) -> tuple:
+    los = [g.lo for g in groups if g.lo is not None]
+    his = [g.hi for g in groups if g.hi is not None]
+    return (min(los) if los else None, max(his) if his else None)
+
+
+def _next(groups) -> int:
+    """``max(id) + 1`` over the live groups, 0 when there are none."""
+    his = [g.hi for g in groups if g.alive and g.hi is not None and g.size]
+    return max(his) + 1 if his else 0
 
 
 def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapping,
                        materialize: bool = True) -> EntityRun:
     """Apply every action of a checked mapping; returns final tables and report.
 
-    Renames and deletes stay lazy column expressions and joins. Inserted rows
-    (copies, property adds) are written as tables in the shared folder when
-    ``materialize`` is set, which keeps the plan linear in the number of steps.
-    The report's counts are taken on each step's own state and resolved
-    together in one job at the end.
+    Every action matches on a type, and an item's type after any number of
+    steps depends only on the type it started with (or, for a copy, on the
+    step that made it). So the mapping is first played on a small model: one
+    cohort per starting type the mapping names, one per copy step, and groups
+    of property rows per (owner cohort, name). Two grouped counts over the
+    tables size the cohorts; the report and every id offset follow from them
+    exactly, without touching the tables again.
+
+    The final tables are then one pass each: items take their final type by a
+    ``CASE`` on the starting type and deleted cohorts are filtered out;
+    property rows are joined once to their owner's starting type (only items
+    of named types take part) and renamed or dropped by ``CASE``. Copies and
+    added rows are numbered with :func:`assign_ids` and, with ``materialize``,
+    written as tables in the shared folder, so later steps and the final
+    union read them instead of recomputing them.
     """
     mapping = _checked(mapping)
-    ents, props = entities, properties
-    ent_ids, prop_ids = _IdCounter(), _IdCounter()
-    pending = []   # (step, tbl, message, known count or None, frame to count or None)
-
-    def keep(df):
-        return cut_lineage(df) if materialize else df
+    types, names = _named(mapping)
+    keep = cut_lineage if materialize else (lambda df: df)
+    ent_cols, prop_cols = entities.columns, properties.columns
+
+    start_class = F.when(F.col("ci_type").isin(types), F.col("ci_type"))
+    hist = (entities.groupBy(start_class.alias("t"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+            .collect())
+    items = [_Items(r["t"], True, r["n"], r["lo"], r["hi"], start_type=r["t"]) for r in hist]
+    cohort_of = {r["t"]: i for i, r in enumerate(hist) if r["t"] is not None}
+
+    owners = entities.filter(F.col("ci_type").isin(types)).select(
+        F.col("id").alias("ci_id"), F.col("ci_type").alias("_owner_type"))
+    needs_owner = any(a.type == PROPERTY and a.action != "create" or (a.type, a.action) == (CI, "delete")
+                      for a in mapping.actions)
+    props: list[_Props] = []
+    if needs_owner:
+        name_class = F.when(F.col("name").isin(names), F.col("name"))
+        phist = (properties.join(owners, "ci_id", "left")
+                 .groupBy("_owner_type", name_class.alias("nm"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+                 .collect())
+        for r in phist:
+            props.append(_Props(cohort_of.get(r["_owner_type"]), r["nm"], True, r["n"], r["lo"], r["hi"],
+                                key=(r["_owner_type"], r["nm"])))
+    elif any((a.type, a.action) == (PROPERTY, "create") for a in mapping.actions):
+        r = properties.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"),
+                           F.max("id").alias("hi")).first()
+        props.append(_Props(None, None, True, r["n"], r["lo"], r["hi"], key=(None, None)))
+
+    added_tables: list[DataFrame] = []
+    report = []
+
+    def of_type(t):
+        return [i for i, c in enumerate(items) if c.alive and c.type is not None and c.type == t]
+
+    def rows_of(i, cols):
+        c = items[i]
+        base = entities.filter(F.col("ci_type") == F.lit(c.start_type)) if c.rows is None else c.rows
+        return base.select(*cols)
+
+    def matching_props(ci_type, name):
+        hits = set(of_type(ci_type))
+        return [p for p in props if p.alive and p.owner in hits and p.name is not None and p.name == name]
 
     for act in mapping.actions:
         kind = (act.type, act.action)
         if kind == (CI, "update"):
-            old, new = act.arg("oldValue"), act.arg("newValue")
-            pending.append((act.step, "entities", act.message, None,
-                            ents.filter(F.col("ci_type") == F.lit(old))))
-            ents = ops.rename_type(ents, old, new)
+            src = of_type(act.arg("oldValue"))
+            for i in src:
+                items[i].type = act.arg("newValue")
+            report.append((act.step, "entities", sum(items[i].size for i in src), act.message))
         elif kind == (CI, "copy"):
-            start = ent_ids.next(ents)
-            result = ops.copy_entities(ents, act.arg("oldValue"), act.arg("newValue"),
-                                       act.arg("newNameSuffix"), start_id=start)
-            copies = keep(result.entities.drop("source_id"))
-            ent_ids.inserted(start, result.count)
-            ents = ents.unionByName(copies)
-            pending.append((act.step, "entities", act.message, result.count, None))
+            src = of_type(act.arg("oldValue"))
+            n = sum(items[i].size for i in src)
+            if n:
+                start = _next(items)
+                lo, hi = _span([items[i] for i in src])
+                union = rows_of(src[0], ent_cols)
+                for i in src[1:]:
+                    union = union.unionByName(rows_of(i, ent_cols))
+                suffix = act.arg("newNameSuffix")
+                numbered = assign_ids(union.withColumnRenamed("id", "source_id"), "source_id", start, "id",
+                                      stats=(lo, hi, n))
+                copies = keep(numbered
+                              .withColumn("name", F.concat(F.col("name"), F.lit(suffix)))
+                              .withColumn("path", F.concat(F.col("path"), F.lit(suffix)))
+                              .withColumn("ci_type", F.lit(act.arg("newValue")))
+                              .select(*ent_cols))
+                items.append(_Items(act.arg("newValue"), True, n, start, start + n - 1, rows=copies))
+            report.append((act.step, "entities", n, act.message))
         elif kind == (CI, "delete"):
-            kept, props_left, deleted, props_gone = ops.delete_entities(ents, props, act.arg("ciName"))
-            pending.append((act.step, "ci_properties", act.message, None, props_gone))
-            pending.append((act.step, "entities", act.message, None, deleted))
-            ent_ids.deleted()
-            prop_ids.deleted()
-            ents, props = kept, props_left
+            src = set(of_type(act.arg("ciName")))
+            n_props = 0
+            for p in props:
+                if p.alive and p.owner in src:
+                    p.alive = False
+                    n_props += p.size
+            for i in src:
+                items[i].alive = False
+            report.append((act.step, "ci_properties", n_props, act.message))
+            report.append((act.step, "entities", sum(items[i].size for i in src), act.message))
         elif kind == (PROPERTY, "create"):
-            start = prop_ids.next(props)
-            added, n = ops.new_property_rows(ents, props, act.arg("ciName"), act.arg("propertyName"),
-                                             act.properties, start_id=start)
-            added = keep(added)
-            prop_ids.inserted(start, n)
-            props = props.unionByName(added, allowMissingColumns=True)
-            pending.append((act.step, "ci_properties", act.message, n, None))
+            src = of_type(act.arg("ciName"))
+            n = sum(items[i].size for i in src)
+            if n:
+                start = _next(props)
+                lo, hi = _span([items[i] for i in src])
+                union = rows_of(src[0], [F.col("id").alias("ci_id")]).withColumn("_owner", F.lit(src[0]))
+                for i in src[1:]:
+                    union = union.unionByName(rows_of(i, [F.col("id").alias("ci_id")])
+                                              .withColumn("_owner", F.lit(i)))
+                numbered = assign_ids(union, "ci_id", start, "id", stats=(lo, hi, n))
+                added = keep(numbered.select(
+                    "id", "ci_id", "_owner",
+                    *ops.property_value_columns(act.arg("propertyName"), act.properties)))
+                added_tables.append(added)
+                spans = {src[0]: (start, start + n - 1)} if len(src) == 1 else {
+                    r["_owner"]: (r["lo"], r["hi"]) for r in
+                    added.groupBy("_owner").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()}
+                for i in src:
+                    lo_i, hi_i = spans.get(i, (None, None))
+                    props.append(_Props(i, act.arg("propertyName"), True, items[i].size, lo_i, hi_i,
+                                        added=len(added_tables) - 1))
+            report.append((act.step, "ci_properties", n, act.message))
         elif kind == (PROPERTY, "update"):
-            renamed = ops.rename_property(props, ents, act.arg("ciName"), act.arg("oldValue"),
-                                          act.arg("newValue"))
-            pending.append((act.step, "ci_properties", act.message, None, renamed.filter("_renamed")))
-            props = renamed.drop("_renamed")
+            hits = matching_props(act.arg("ciName"), act.arg("oldValue"))
+            for p in hits:
+                p.name = act.arg("newValue")
+            report.append((act.step, "ci_properties", sum(p.size for p in hits), act.message))
         elif kind == (PROPERTY, "delete"):
-            left, gone = ops.delete_property(props, ents, act.arg("ciName"), act.arg("propertyName"))
-            pending.append((act.step, "ci_properties", act.message, None, gone))
-            prop_ids.deleted()
-            props = left
-    return EntityRun(ents, props, _count_all(pending))
+            hits = matching_props(act.arg("ciName"), act.arg("propertyName"))
+            for p in hits:
+                p.alive = False
+            report.append((act.step, "ci_properties", sum(p.size for p in hits), act.message))
+
+    return EntityRun(_final_items(entities, items, ent_cols),
+                     _final_props(properties, owners, props, added_tables, prop_cols, names),
+                     report)
+
+
+def _final_items(entities: DataFrame, items: list, cols: list) -> DataFrame:
+    """Stored items retyped by a CASE on their starting type, deleted cohorts
+    filtered out, and the live copies appended."""
+    stored = [c for c in items if c.rows is None and c.start_type is not None]
+    moved = {c.start_type: c.type for c in stored if c.alive and c.type != c.start_type}
+    dead = [c.start_type for c in stored if not c.alive]
+    out = entities
+    if dead:
+        out = out.filter(~F.coalesce(F.col("ci_type").isin(dead), F.lit(False)))
+    out = out.withColumn("ci_type", ops.lookup_column(F.col("ci_type"), moved)).select(*cols)
+    for c in items:
+        if c.rows is not None and c.alive:
+            out = out.unionByName(c.rows.withColumn("ci_type", F.lit(c.type)).select(*cols))
+    return out
+
+
+def _final_props(properties: DataFrame, owners: DataFrame, props: list, added: list,
+                 cols: list, names: list) -> DataFrame:
+    """Stored rows renamed or dropped by their (owner start type, name) group,
+    and the live added rows appended.
+
+    Stored rows are joined to their owner's starting type only when some group
+    of them changes, and only items of named types take part in that join.
+    """
+    stored = [p for p in props if p.key is not None and p.key[0] is not None]
+    renamed = [p for p in stored if p.alive and p.name != p.key[1]]
+    dead = [p for p in stored if not p.alive]
+    out = properties
+    if renamed or dead:
+        owner_types = {p.key[0] for p in stored}
+        all_dead = sorted(t for t in owner_types
+                          if all(not p.alive for p in stored if p.key[0] == t))
+        pair_dead = [p.key for p in dead if p.key[0] not in all_dead]
+        out = properties.join(owners, "ci_id", "left")
+        gone = F.coalesce(F.col("_owner_type").isin(all_dead), F.lit(False)) if all_dead else F.lit(False)
+        for t, n in pair_dead:
+            gone = gone | F.coalesce((F.col("_owner_type") == F.lit(t)) & (F.col("name") == F.lit(n)),
+                                     F.lit(False))
+        name = None
+        for p in renamed:
+            hit = (F.col("_owner_type") == F.lit(p.key[0])) & (F.col("name") == F.lit(p.key[1]))
+            name = F.when(hit, F.lit(p.name)) if name is None else name.when(hit, F.lit(p.name))
+        out = out.filter(~gone)
+        if name is not None:
+            out = out.withColumn("name", name.otherwise(F.col("name")))
+    out = out.select(*cols)
+    for k, table in enumerate(added):
+        groups = [p for p in props if p.added == k]
+        alive = [p for p in groups if p.alive]
+        if not alive:
+            continue
+        rows = table.filter(F.col("_owner").isin([p.owner for p in alive]))
+        name = None
+        for p in alive:
+            hit = F.col("_owner") == F.lit(p.owner)
+            name = F.when(hit, F.lit(p.name)) if name is None else name.when(hit, F.lit(p.name))
+        rows = rows.withColumn("name", name.otherwise(F.col("name")))
+        out = out.unionByName(rows.select(*cols), allowMissingColumns=True)
+    return out
 
 
 def preview_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapping

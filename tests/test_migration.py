@@ -23,10 +23,10 @@ def _mapping(root, mapping_id):
     return Mapping.from_json(row["body"], row["system_type"])
 
 
-def sequential_entities(root, mapping):
+def sequential_entities(root, mapping, ents=None, props=None):
     """Apply a mapping to Python lists, one action after another."""
-    ents = brute.table(root, "entities")
-    props = brute.table(root, "ci_properties")
+    ents = brute.table(root, "entities") if ents is None else [dict(e) for e in ents]
+    props = brute.table(root, "ci_properties") if props is None else [dict(p) for p in props]
     report = []
     for a in mapping.actions:
         p = a.properties
@@ -245,3 +245,60 @@ def test_stream_restart_has_no_duplicates(spark, sf, scratch):
     assert got.count() == got.distinct().count()
     want = document_jobs.rewrite_nested_tasks(spark, sf)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def _random_case(rng):
+    types = ["A", "B", "C", "D"]
+    names = ["p", "q", "r"]
+    ents = []
+    for i, eid in enumerate(rng.sample(range(1, 60), 14)):
+        t = rng.choice(types + [None, "Z"])
+        ents.append({"id": eid, "ci_type": t, "name": f"n{eid}", "parent_id": None, "token": "t",
+                     "created_at": dt.datetime(2024, 1, 1), "created_by": "u", "modified_at": None,
+                     "modified_by": None, "path": f"/x/{eid}", "secured_ci": None})
+    ids = [e["id"] for e in ents] + [999]
+    props = []
+    for pid in rng.sample(range(100, 200), 20):
+        props.append({"id": pid, "ci_id": rng.choice(ids), "name": rng.choice(names + ["other"]),
+                      "string_value": "v", "boolean_value": None, "integer_value": None, "date_value": None})
+    actions = []
+    for _ in range(rng.randint(3, 8)):
+        kind = rng.choice(["update", "copy", "delete", "create", "pupdate", "pdelete"])
+        a, b = rng.choice(types), rng.choice(types)
+        if kind == "update":
+            actions.append({"type": "ci", "action": "update", "properties": {"oldValue": a, "newValue": b}})
+        elif kind == "copy":
+            actions.append({"type": "ci", "action": "copy",
+                            "properties": {"oldValue": a, "newValue": b, "newNameSuffix": "-c"}})
+        elif kind == "delete":
+            actions.append({"type": "ci", "action": "delete", "properties": {"ciName": a}})
+        elif kind == "create":
+            actions.append({"type": "ci_property", "action": "create",
+                            "properties": {"ciName": a, "propertyName": rng.choice(names),
+                                           "string_value": "s"}})
+        elif kind == "pupdate":
+            actions.append({"type": "ci_property", "action": "update",
+                            "properties": {"ciName": a, "oldValue": rng.choice(names),
+                                           "newValue": rng.choice(names)}})
+        else:
+            actions.append({"type": "ci_property", "action": "delete",
+                            "properties": {"ciName": a, "propertyName": rng.choice(names)}})
+    return ents, props, Mapping.from_json({"systemType": "deploy", "actions": actions})
+
+
+@pytest.mark.parametrize("seed", range(16))
+def test_random_mappings_match_sequential(spark, seed):
+    import random
+    from remodel.sources.tables import SCHEMAS
+    ents, props, mapping = _random_case(random.Random(seed))
+    e = spark.createDataFrame([tuple(x[f.name] for f in SCHEMAS["entities"].fields) for x in ents],
+                              SCHEMAS["entities"])
+    p = spark.createDataFrame([tuple(x[f.name] for f in SCHEMAS["ci_properties"].fields) for x in props],
+                              SCHEMAS["ci_properties"])
+    want_e, want_p, report = sequential_entities(None, mapping, ents, props)
+    run = em.run_entity_mapping(e, p, mapping, materialize=seed % 2 == 0)
+    assert sorted((s, t, n) for s, t, n, _m in run.report) == sorted(report)
+    got_e = sorted(tuple(r) for r in run.entities.select("id", "ci_type", "name", "path").collect())
+    assert got_e == sorted((x["id"], x["ci_type"], x["name"], x["path"]) for x in want_e)
+    got_p = sorted(tuple(r) for r in run.properties.select("id", "ci_id", "name", "string_value").collect())
+    assert got_p == sorted((x["id"], x["ci_id"], x["name"], x["string_value"]) for x in want_p)
