@@ -75,6 +75,17 @@ def _arrow(spark_type):
     return to_arrow_type(spark_type)
 
 
+def _once(kernel):
+    """Mark a kernel so Catalyst evaluates it once per row.
+
+    Without this, a filter or generator on one field of the kernel's struct
+    (e.g. the implicit ``size(...) > 0`` of ``inline``) is pushed below the
+    projection and the optimizer extracts a second copy of the UDF, opening
+    every document twice.
+    """
+    return kernel.asNondeterministic()
+
+
 # ----------------------------------------------------------- read kernels
 
 def decode_column(compressed: bool, check_object: bool):
@@ -105,7 +116,7 @@ def decode_column(compressed: bool, check_object: bool):
             rows.append({"json": None if (error and not check_object) else text, "error": error})
         return pa.array(rows, type=out_type)
 
-    return decode
+    return _once(decode)
 
 
 def encode_column(compressed: bool):
@@ -116,7 +127,7 @@ def encode_column(compressed: bool):
         return pa.array([None if t is None else J.text_to_blob(t, compressed)
                          for t in texts.to_pylist()], type=pa.binary())
 
-    return encode
+    return _once(encode)
 
 
 def health_column(compressed: bool):
@@ -134,7 +145,7 @@ def health_column(compressed: bool):
                 out.append(bad.reason)
         return pa.array(out, type=pa.string())
 
-    return health
+    return _once(health)
 
 
 def script_type_column(compressed: bool, parent: str = "pythonScript"):
@@ -155,7 +166,7 @@ def script_type_column(compressed: bool, parent: str = "pythonScript"):
             out.append(kind if isinstance(kind, str) else None)
         return pa.array(out, type=pa.string())
 
-    return script_type
+    return _once(script_type)
 
 
 def _text_or_none(value):
@@ -220,7 +231,7 @@ def tasks_column(compressed: bool, parent: str = "pythonScript"):
             rows.append({"error": None, "tasks": release_tasks(doc, parent)})
         return pa.array(rows, type=out_type)
 
-    return tasks
+    return _once(tasks)
 
 
 def root_fields_column(compressed: bool):
@@ -246,7 +257,7 @@ def root_fields_column(compressed: bool):
             })
         return pa.array(rows, type=out_type)
 
-    return root_fields
+    return _once(root_fields)
 
 
 # --------------------------------------------------------- rewrite kernels
@@ -400,4 +411,4 @@ def rewrite_column(program: dict, shape: str, compressed: bool):
                 for b, s in zip(blobs.to_pylist(), steps.to_pylist())]
         return pa.array(rows, type=out_type)
 
-    return rewrite_batch
+    return _once(rewrite_batch)
