@@ -189,3 +189,46 @@ def approx_releases_per_task_type(spark: SparkSession, root: str) -> DataFrame:
     return (read_table(spark, root, "task_index").groupBy("task_type")
             .agg(F.count(F.lit(1)).alias("index_rows"),
                  F.approx_count_distinct("release_uid", rsd=0.01).cast("double").alias("releases")))
+
+
+# Characters the JVM's trim removes: everything up to U+0020.
+_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+
+def _loose(col):
+    return F.lower(F.regexp_replace(col, _EDGE_BLANKS, ""))
+
+
+def near_miss_types(spark: SparkSession, root: str) -> DataFrame:
+    """Rows every stored mapping would silently skip: their type equals a rule's
+    old type only when letter case and edge blanks are ignored.
+
+    Matching is exact, so an upper-cased or blank-padded type is never
+    migrated. Each table is reduced to a small per-type count first; the rule
+    types of all mappings, read from the mapping bodies on the executors, are
+    joined to those counts on the loosened type.
+    """
+    from remodel.plans.mappings import sorted_actions
+    rules = sorted_actions(read_table(spark, root, "mapping_files")).select(
+        "mapping_id", "step", "type",
+        F.when(F.col("type") == "ci_property", F.col("properties")["ciName"])
+        .otherwise(F.coalesce(F.col("properties")["oldValue"], F.col("properties")["ciName"]))
+        .alias("old_type"))
+    rules = rules.filter(F.col("old_type").isNotNull())
+    parts = []
+    for tbl, col, rule_kind in (("entities", "ci_type", "ci"), ("configurations", "ci_type", "ci"),
+                                ("task_index", "task_type", "task"),
+                                ("archive_task_index", "tasktype", "task")):
+        counts = (read_table(spark, root, tbl).groupBy(F.col(col).alias("found_type"))
+                  .agg(F.count(F.lit(1)).alias("rows"))
+                  .filter(F.col("found_type").isNotNull())
+                  .withColumn("_key", _loose(F.col("found_type"))))
+        kinds = ["ci", "ci_property"] if rule_kind == "ci" else ["task"]
+        r = rules.filter(F.col("type").isin(kinds)).withColumn("_key", _loose(F.col("old_type")))
+        parts.append(r.join(counts, "_key")
+                     .filter(F.col("found_type") != F.col("old_type"))
+                     .select("mapping_id", "step", F.lit(tbl).alias("tbl"), "old_type", "found_type", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
