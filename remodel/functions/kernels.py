@@ -367,8 +367,13 @@ _WALKERS = {"release": edit_release, "backup": edit_backup, "root": retype_root}
 
 
 def rewrite(blob, steps, program: dict, shape: str, compressed: bool) -> dict:
-    """Apply the selected steps, in order, to one stored document."""
-    empty = {"content": blob, "changed": False, "root_type": None,
+    """Apply the selected steps, in order, to one stored document.
+
+    ``content`` is the new blob only when the document changed, else NULL:
+    callers keep the stored bytes on the JVM side, so unchanged documents are
+    not shipped back from Python.
+    """
+    empty = {"content": None, "changed": False, "root_type": None,
              "objects": [], "warnings": [], "rejects": []}
     if not steps:
         return empty
@@ -385,7 +390,7 @@ def rewrite(blob, steps, program: dict, shape: str, compressed: bool) -> dict:
             rejects.append({"step": s, "reason": reason})
     touched = shape == "root" or any(not o["rejected"] for o in objects)
     changed = touched and not rejects
-    content = blob
+    content = None
     if changed:
         try:
             content = J.text_to_blob(J.dumps(doc), compressed)
@@ -399,6 +404,9 @@ def rewrite(blob, steps, program: dict, shape: str, compressed: bool) -> dict:
 def rewrite_column(program: dict, shape: str, compressed: bool):
     """UDF: ``(blob, steps)`` -> ``REWRITE`` struct, for one document shape.
 
+    Pass the blob only for selected rows (``when(steps is not null, blob)``)
+    so unselected documents never leave the JVM.
+
     ``shape`` is ``release`` (tasks under phases), ``backup`` (one task) or
     ``root`` (a configuration's root type). ``program`` maps each step number
     to its :class:`Step`; it is small and shipped with the function.

@@ -142,7 +142,8 @@ def retype_configurations(spark: SparkSession, root: str) -> DataFrame:
     old, new = "legacy.BuildServer", "ci.BuildServer"
     program = {1: Step(1, old, new)}
     steps = F.when(F.col("ci_type") == F.lit(old), F.array(F.lit(1)))
-    out = cfg.withColumn("r", K.rewrite_column(program, "root", True)(F.col("content"), steps))
+    out = cfg.withColumn("r", K.rewrite_column(program, "root", True)(F.when(steps.isNotNull(), F.col("content")),
+                                                                      steps))
     changed = F.coalesce(F.col("ci_type") == F.lit(old), F.lit(False))
     return out.select("ci_uid", F.when(changed, F.lit(new)).otherwise(F.col("ci_type")).alias("ci_type"),
                       F.col("r.root_type").alias("root_type"), changed.alias("changed"))

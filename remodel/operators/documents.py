@@ -103,12 +103,15 @@ def rewrite_documents(docs: DataFrame, key: str, blob: str, steps: DataFrame | N
         framed = docs.join(steps.withColumnRenamed("steps", "_steps").withColumnRenamed(sk, key),
                            key, "left")
     kernel = K.rewrite_column(program, shape, compressed)
-    return framed.withColumn("r", kernel(F.col(blob), F.col("_steps")))
+    # Only selected documents are shipped to the Python workers.
+    selected_blob = F.when(F.col("_steps").isNotNull(), F.col(blob))
+    return framed.withColumn("r", kernel(selected_blob, F.col("_steps")))
 
 
 def rewritten_content(rewritten: DataFrame, blob: str) -> DataFrame:
-    """The table with its document column replaced by the kernel's output."""
-    cols = [F.col("r.content").alias(blob) if c == blob else F.col(c)
+    """The table with its document column replaced by the kernel's output
+    (the stored bytes wherever the document did not change)."""
+    cols = [F.coalesce(F.col("r.content"), F.col(blob)).alias(blob) if c == blob else F.col(c)
             for c in rewritten.columns if c not in ("r", "_steps")]
     return rewritten.select(*cols)
 

@@ -5,7 +5,7 @@ such a delete leaves behind, every item is walked upward to its nearest
 ancestor of that type. The walk runs top-down as a breadth-first search: level
 0 is the items of the type; level k+1 is the items of other types whose parent
 is on level k. Each level is one join of the frontier with the child links,
-which are hash-partitioned once by ``parent_id`` and kept for every level.
+which are kept in memory for every level.
 Since an item has one parent, every item is reached at most once; a cycle
 without an item of the type is never entered, and a cycle through one stops
 when the walk comes back to it. The number of levels is the tree's height, and
@@ -29,11 +29,13 @@ def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | Non
     is_type = F.coalesce(F.col("ci_type") == F.lit(ci_type), F.lit(False))
     roots = entities.filter(is_type).select(F.col("id").alias("ancestor_id"),
                                             F.col("id").alias("node"))
-    # Child links, hash-partitioned by parent once and kept for every level;
-    # if an executor is lost they are recomputed from the scan.
+    # Child links, kept for every level; if an executor is lost they are
+    # recomputed from the scan. They are not pre-partitioned by parent: a parent
+    # with a huge number of children would then sit in one task, while each
+    # level's join left to adaptive execution splits such a skewed key.
     links = (entities.filter(~is_type & F.col("parent_id").isNotNull())
              .select("id", F.col("parent_id").alias("node"))
-             .repartition("node").persist())
+             .persist())
     frontier = cut_lineage(roots)
     found = []
     depth = 0

@@ -179,7 +179,8 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
         cfg_steps = cfg.withColumn("_steps", F.try_element_at(D.lookup_map(config_lookup), F.col("ci_type")))
     else:
         cfg_steps = cfg.withColumn("_steps", F.lit(None).cast("array<int>"))
-    cfg_out = cfg_steps.withColumn("r", rewrite_column(configs, "root", True)(F.col("content"), F.col("_steps")))
+    cfg_out = cfg_steps.withColumn("r", rewrite_column(configs, "root", True)(
+        F.when(F.col("_steps").isNotNull(), F.col("content")), F.col("_steps")))
     if materialize:
         cfg_out = cut_lineage(cfg_out)
 
