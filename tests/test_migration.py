@@ -302,3 +302,34 @@ def test_random_mappings_match_sequential(spark, seed):
     assert got_e == sorted((x["id"], x["ci_type"], x["name"], x["path"]) for x in want_e)
     got_p = sorted(tuple(r) for r in run.properties.select("id", "ci_id", "name", "string_value").collect())
     assert got_p == sorted((x["id"], x["ci_id"], x["name"], x["string_value"]) for x in want_p)
+
+
+def test_document_report_matches_sequential(spark, sf):
+    from remodel.plans.migration import apply_migration
+    mapping = _mapping(sf, 201)
+    tables = {n: spark.read.parquet(f"{sf}/{n}.parquet") for n in
+              ("configurations", "release_docs", "task_index", "task_backups", "archive_releases",
+               "archive_task_index")}
+    result = apply_migration(tables, mapping, materialize=False)
+    got = {(r["step"], r["tbl"]): r["rows_affected"] for r in result.report.collect()}
+    actions = [(a.step, a.arg("oldValue"), a.arg("newValue"), list(a.edits))
+               for a in mapping.actions if a.type == "task"]
+    objects, rejected = brute.sequential_tasks(sf, actions)
+    bad = {u for u, _ in rejected}
+    per_step = {}
+    for (u, _p, _t, _tid), infos in objects.items():
+        for i in infos:
+            if not i[5] and u not in bad:
+                per_step.setdefault(i[0], set()).add(u)
+    for step, _old, _new, _e in actions:
+        assert got.get((step, "release_docs"), 0) == len(per_step.get(step, ())), step
+    index = [r["task_type"] for r in brute.table(sf, "task_index")]
+    for step, old, new, _e in actions:
+        assert got.get((step, "task_index"), 0) == sum(1 for t in index if t == old)
+        index = [new if t == old else t for t in index]
+    configs = [r["ci_type"] for r in brute.table(sf, "configurations")]
+    for a in mapping.actions:
+        if a.type == "ci":
+            n = sum(1 for t in configs if t == a.arg("oldValue"))
+            assert got.get((a.step, "configurations"), 0) == n
+            configs = [a.arg("newValue") if t == a.arg("oldValue") else t for t in configs]
