@@ -46,8 +46,6 @@ REQUIRED = {
     (TASK, "update"): ("taskParentType", "oldValue", "newValue"),
 }
 
-_SYSTEM_ALIASES = {"xld": DEPLOY, "deploy": DEPLOY, "xlr": RELEASE, "release": RELEASE}
-
 
 class MappingError(ValueError):
     """A mapping that cannot run: the step and the reason are in the message."""
@@ -88,7 +86,6 @@ class Mapping:
         if not isinstance(doc, dict):
             raise MappingError(None, "a mapping must be a JSON object")
         system = (system_type or doc.get("systemType") or "").strip().lower()
-        system = _SYSTEM_ALIASES.get(system, system)
         raw_actions = doc.get("actions") or []
         if not isinstance(raw_actions, list):
             raise MappingError(None, "actions must be a list")
@@ -104,7 +101,7 @@ class Mapping:
         keyed.sort(key=lambda item: item[0])  # stable: ties keep list order
         actions = []
         for step, (order, _pos, raw) in enumerate(keyed, start=1):
-            edit_list = raw.get("contentActions", raw.get("contentActionsXLR")) or []
+            edit_list = raw.get("contentActions") or []
             actions.append(Action(
                 step=step,
                 order=order,

@@ -19,7 +19,7 @@ def test_stable_sort_missing_order_is_position():
 
 
 def test_enum_words_ignore_case_keys_do_not():
-    m = Mapping.from_json({"systemType": "XLD", "actions": [
+    m = Mapping.from_json({"systemType": "Deploy", "actions": [
         {"type": "CI", "action": "Update", "properties": {"oldValue": "a", "newValue": "b"}}]})
     assert m.system_type == "deploy" and m.check()
     bad = Mapping.from_json({"systemType": "deploy", "actions": [
