@@ -333,3 +333,83 @@ def test_document_report_matches_sequential(spark, sf):
             n = sum(1 for t in configs if t == a.arg("oldValue"))
             assert got.get((a.step, "configurations"), 0) == n
             configs = [a.arg("newValue") if t == a.arg("oldValue") else t for t in configs]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_entity_jobs_publish_and_compare(spark, data_root, folder):
+    from collections import Counter
+    root = f"{data_root}/{folder}"
+    mapping = _mapping(root, 102)
+    ents, props, _report = sequential_entities(root, mapping)
+    owner = {e["id"]: e["ci_type"] for e in ents}
+    want = Counter(("entities", e["ci_type"], None) for e in ents)
+    want.update(("ci_properties", owner.get(p["ci_id"]), p["name"]) for p in props)
+    got = {(r["tbl"], r["ci_type"], r["name"]): r["rows"] for r in mapping_jobs.migrate_entities(spark, root).collect()}
+    assert got == dict(want)
+
+    before_e = {e["id"]: e for e in brute.table(root, "entities")}
+    before_p = {p["id"]: p for p in brute.table(root, "ci_properties")}
+    after_e = {e["id"]: e for e in ents}
+    after_p = {p["id"]: p for p in props}
+
+    def diff(before, after):
+        return (len(after.keys() - before.keys()), len(before.keys() - after.keys()),
+                sum(1 for k in before.keys() & after.keys() if before[k] != after[k]))
+
+    got = {r["tbl"]: (r["inserted"], r["deleted"], r["changed"]) for r in mapping_jobs.snapshot_diff(spark, root).collect()}
+    assert got == {"entities": diff(before_e, after_e), "ci_properties": diff(before_p, after_p)}
+
+    renames = _mapping(root, 101)
+    ents2, props2, _ = sequential_entities(root, renames)
+    got = {r["tbl"]: (r["rows"], r["renamed"]) for r in mapping_jobs.write_migrated_snapshot(spark, root).collect()}
+    renamed = sum(1 for e in ents2 if e["ci_type"] != before_e[e["id"]]["ci_type"])
+    assert got == {"entities": (len(ents2), renamed), "ci_properties": (len(props2), 0)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_edit_warnings_all_tables(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    mapping = _mapping(root, 201)
+    actions = [(a.step, a.arg("oldValue"), a.arg("newValue"), list(a.edits))
+               for a in mapping.actions if a.type == "task"]
+    got = sorted(tuple(r) for r in document_jobs.edit_warnings(spark, root).collect())
+    want = []
+    # Live and archive: sequential runs with their own index.
+    index = [[r["release_uid"], r["task_type"]] for r in brute.table(root, "task_index")]
+    aindex = [[r["releaseid"], r["tasktype"]] for r in brute.table(root, "archive_task_index")]
+    live = {r["ci_uid"]: brute.open_doc(r["content"]) for r in brute.table(root, "release_docs")}
+    arch = {r["releaseid"]: brute.open_doc(r["releasejson"], False) for r in brute.table(root, "archive_releases")}
+    backups = [(r, brute.open_doc(r["content"])) for r in brute.table(root, "task_backups")]
+    for step, old, new, edits in actions:
+        sel = {u for u, t in index if t == old}
+        asel = {u for u, t in aindex if t == old}
+        for tbl, docs, chosen in (("release_docs", live, sel), ("archive_releases", arch, asel)):
+            for key in chosen:
+                doc, err = docs.get(key, (None, "missing"))
+                if err:
+                    continue
+                tasks, _bad = brute.first_level(doc)
+                for _p, _t, task, ps in tasks:
+                    if isinstance(ps, dict) and ps.get("type") == old:
+                        edited, warns = brute.apply_edits(ps, new, edits)
+                        if edited is not None:
+                            task["pythonScript"] = edited
+                        for pos, field, reason in warns:
+                            want.append((tbl, str(key), task.get("id"), step, pos, field, reason))
+        for r, (doc, err) in backups:
+            if err or r["ci_uid"] not in sel:
+                continue
+            ps = doc.get("pythonScript")
+            if isinstance(ps, dict) and ps.get("type") == old:
+                edited, warns = brute.apply_edits(ps, new, edits)
+                if edited is not None:
+                    doc["pythonScript"] = edited
+                for pos, field, reason in warns:
+                    want.append(("task_backups", str(r["ci_uid"]), doc.get("id"), step, pos, field, reason))
+        for row in index:
+            if row[1] == old:
+                row[1] = new
+        for row in aindex:
+            if row[1] == old:
+                row[1] = new
+    assert got == sorted(want)
