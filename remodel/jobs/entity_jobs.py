@@ -132,7 +132,9 @@ FROM entities WHERE ci_type = 'app.Deployable'
 
 def copy_entities(spark: SparkSession, root: str) -> DataFrame:
     """Clone the database instances as replicas with fresh ids and a suffix."""
-    return ops.copy_entities(_ents(spark, root), DB_INSTANCE, DB_REPLICA, REPLICA_SUFFIX).entities
+    copies = ops.copy_entities(_ents(spark, root), DB_INSTANCE, DB_REPLICA, REPLICA_SUFFIX).entities
+    return copies.select("id", "source_id", "ci_type", "name", "path", "parent_id", "token",
+                         "created_at", "created_by", "modified_at", "modified_by", "secured_ci")
 
 
 COPY_ENTITIES_SQL = """

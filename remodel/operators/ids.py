@@ -53,7 +53,7 @@ def assign_ids(rows: DataFrame, key_col: str, start: int, out_col: str = "new_id
     if buckets == 1:
         # All new rows fit one bucket (at most ``rows_per_bucket``): no offsets needed.
         within = F.row_number().over(Window.orderBy(key_col))
-        return rows.withColumn(out_col, F.lit(start) + within - F.lit(1))
+        return rows.withColumn(out_col, F.lit(start).cast("bigint") + within - F.lit(1))
 
     bucketed = rows.withColumn("_bucket", F.floor((F.col(key_col) - F.lit(lo)) / F.lit(width)))
     offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -62,5 +62,5 @@ def assign_ids(rows: DataFrame, key_col: str, start: int, out_col: str = "new_id
                .select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset")))
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key_col))
     return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out_col, F.lit(start) + F.col("_offset") + within - F.lit(1))
+            .withColumn(out_col, F.lit(start).cast("bigint") + F.col("_offset") + within - F.lit(1))
             .drop("_bucket", "_offset"))
