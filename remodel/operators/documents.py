@@ -84,15 +84,36 @@ def retype_index(index: DataFrame, type_col: str, renames) -> DataFrame:
     return index.withColumn(type_col, lookup_column(F.col(type_col), compose_renames(list(renames))))
 
 
+# Largest selection (documents with at least one selecting step) that is
+# broadcast to the document scan; each row is a key and a few step numbers.
+BROADCAST_ROWS = 2_000_000
+
+
+def attach_steps(docs: DataFrame, key: str, steps: DataFrame,
+                 broadcast_rows: int | None = None) -> DataFrame:
+    """Left-join the selecting steps to the documents as column ``_steps``.
+
+    The selection is usually a small part of a huge document table. When its
+    row count is within ``broadcast_rows`` it is broadcast, so the document
+    blobs are never shuffled; beyond that both sides are shuffled by key
+    (adaptive execution still splits skewed keys). The selection is cached for
+    the count and the join, and recomputed from the index if an executor is lost.
+    """
+    limit = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+    selection = steps.withColumnRenamed("steps", "_steps").persist()
+    if selection.count() <= limit:
+        selection = F.broadcast(selection)
+    return docs.join(selection, key, "left")
+
+
 def rewrite_documents(docs: DataFrame, key: str, blob: str, steps: DataFrame | None,
                       program: dict, shape: str, compressed: bool,
                       steps_key: str | None = None) -> DataFrame:
     """Run the kernel over a document table; adds a ``r`` struct column.
 
-    ``steps`` gives the selecting steps per document key (left-joined; Catalyst
-    and adaptive execution pick broadcast or sort-merge from the actual sizes).
-    Without ``steps`` every row is selected by every step of ``program``.
-    Rows no step selects pass through unopened.
+    ``steps`` gives the selecting steps per document key (see
+    :func:`attach_steps`). Without ``steps`` every row is selected by every
+    step of ``program``. Rows no step selects pass through unopened.
     """
     docs = spread(docs, key)
     if steps is None:
@@ -100,8 +121,7 @@ def rewrite_documents(docs: DataFrame, key: str, blob: str, steps: DataFrame | N
         framed = docs.withColumn("_steps", all_steps)
     else:
         sk = steps_key or key
-        framed = docs.join(steps.withColumnRenamed("steps", "_steps").withColumnRenamed(sk, key),
-                           key, "left")
+        framed = attach_steps(docs, key, steps.withColumnRenamed(sk, key))
     kernel = K.rewrite_column(program, shape, compressed)
     # Only selected documents are shipped to the Python workers.
     selected_blob = F.when(F.col("_steps").isNotNull(), F.col(blob))
