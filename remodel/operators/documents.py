@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from remodel.functions import kernels as K
 from remodel.operators.entities import compose_renames, lookup_column
+from remodel import session
 from remodel.session import spread
 
 
@@ -84,11 +85,6 @@ def retype_index(index: DataFrame, type_col: str, renames) -> DataFrame:
     return index.withColumn(type_col, lookup_column(F.col(type_col), compose_renames(list(renames))))
 
 
-# Largest selection (documents with at least one selecting step) that is
-# broadcast to the document scan; each row is a key and a few step numbers.
-BROADCAST_ROWS = 2_000_000
-
-
 def attach_steps(docs: DataFrame, key: str, steps: DataFrame,
                  broadcast_rows: int | None = None) -> DataFrame:
     """Left-join the selecting steps to the documents as column ``_steps``.
@@ -99,7 +95,7 @@ def attach_steps(docs: DataFrame, key: str, steps: DataFrame,
     (adaptive execution still splits skewed keys). The selection is cached for
     the count and the join, and recomputed from the index if an executor is lost.
     """
-    limit = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+    limit = session.BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
     selection = steps.withColumnRenamed("steps", "_steps").persist()
     if selection.count() <= limit:
         selection = F.broadcast(selection)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from remodel.actions import CI, DEPLOY, PROPERTY, Mapping, MappingError
 from remodel.operators import entities as ops
 from remodel.operators.ids import assign_ids
-from remodel.session import cut_lineage
+from remodel.session import BROADCAST_ROWS, cut_lineage
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()), T.StructField("tbl", T.StringType()),
@@ -141,6 +141,10 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
 
     owners = entities.filter(F.col("ci_type").isin(types)).select(
         F.col("id").alias("ci_id"), F.col("ci_type").alias("_owner_type"))
+    # The grouped count tells exactly how many items of named types there are:
+    # broadcast them to the property scan only when that count is small.
+    if sum(c.size for c in items if c.start_type is not None) <= BROADCAST_ROWS:
+        owners = F.broadcast(owners)
     needs_owner = any(a.type == PROPERTY and a.action != "create" or (a.type, a.action) == (CI, "delete")
                       for a in mapping.actions)
     props: list[_Props] = []

@@ -19,6 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
+# Largest key table (one key and a few small columns per row, such as the
+# documents a mapping selects or the items of the types it names) that jobs
+# broadcast explicitly, after counting it; larger ones are joined by shuffle.
+BROADCAST_ROWS = 2_000_000
+
+
 def builder(master: str | None = None, app_name: str = "remodel") -> SparkSession.Builder:
     b = SparkSession.builder.appName(app_name)
     if master:
