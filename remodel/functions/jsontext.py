@@ -70,9 +70,10 @@ def loads(text: str):
 
 
 _encode_str = json.encoder.encode_basestring
+_encode_ascii = json.encoder.encode_basestring_ascii
 
 
-def _write_exact(value, out: list) -> None:
+def _write_exact(value, out: list, enc=_encode_str) -> None:
     if isinstance(value, dict):
         out.append("{")
         first = True
@@ -80,34 +81,52 @@ def _write_exact(value, out: list) -> None:
             if not first:
                 out.append(",")
             first = False
-            out.append(_encode_str(key))
+            out.append(enc(key))
             out.append(":")
-            _write_exact(item, out)
+            _write_exact(item, out, enc)
         out.append("}")
     elif isinstance(value, list):
         out.append("[")
         for i, item in enumerate(value):
             if i:
                 out.append(",")
-            _write_exact(item, out)
+            _write_exact(item, out, enc)
         out.append("]")
     elif isinstance(value, RawNumber):
         out.append(value.text)
     elif isinstance(value, str):
-        out.append(_encode_str(value))
+        out.append(enc(value))
     else:
         out.append(json.dumps(value, allow_nan=False))
 
 
-def dumps(value, exact: bool = False) -> str:
-    """Compact JSON text with non-ASCII characters written as they are."""
+def dumps(value, exact: bool = False, ascii_only: bool = False) -> str:
+    """Compact JSON text with non-ASCII characters written as they are.
+
+    ``ascii_only`` escapes them instead; it is needed only for text holding
+    unpaired surrogates (from ``\\ud800``-style escapes), which UTF-8 cannot carry.
+    """
     if not exact:
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+        return json.dumps(value, ensure_ascii=ascii_only, separators=(",", ":"), allow_nan=False)
     out: list[str] = []
-    _write_exact(value, out)
+    _write_exact(value, out, _encode_ascii if ascii_only else _encode_str)
     return "".join(out)
 
 
+def serialize(value, compressed: bool) -> bytes:
+    """A parsed document back to stored bytes, exact number text kept."""
+    for exact in (False, True):
+        try:
+            text = dumps(value, exact)
+        except TypeError:
+            continue
+        try:
+            return text_to_blob(text, compressed)
+        except UnicodeEncodeError:
+            return text_to_blob(dumps(value, exact, ascii_only=True), compressed)
+    raise TypeError("document holds a value JSON cannot carry")
+
+
 def kind(value) -> str:
     """The JSON kind of a parsed value."""
     if value is None:
@@ -171,10 +190,6 @@ def read_object(blob: bytes | None, compressed: bool):
     return value, exact
 
 
-def write_object(value, exact: bool, compressed: bool) -> bytes:
-    return text_to_blob(dumps(value, exact), compressed)
-
-
 def scalar_text(value) -> str:
     """The text of a JSON scalar: a string as is, a number or boolean as written."""
     if isinstance(value, str):

@@ -225,10 +225,9 @@ def tasks_column(compressed: bool, parent: str = "pythonScript"):
         for blob in blobs.to_pylist():
             try:
                 doc, _ = J.read_object(blob, compressed)
+                rows.append({"error": None, "tasks": release_tasks(doc, parent)})
             except J.BadDocument as bad:
                 rows.append({"error": bad.reason, "tasks": None})
-                continue
-            rows.append({"error": None, "tasks": release_tasks(doc, parent)})
         return pa.array(rows, type=out_type)
 
     return _once(tasks)
@@ -384,18 +383,20 @@ def rewrite(blob, steps, program: dict, shape: str, compressed: bool) -> dict:
         return empty
     walker = _WALKERS[shape]
     objects, warnings, rejects = [], [], []
-    for s in steps:
-        reason = walker(doc, program[s], objects, warnings)
-        if reason is not None:
-            rejects.append({"step": s, "reason": reason})
-    touched = shape == "root" or any(not o["rejected"] for o in objects)
-    changed = touched and not rejects
-    content = None
-    if changed:
-        try:
-            content = J.text_to_blob(J.dumps(doc), compressed)
-        except TypeError:
-            content = J.text_to_blob(J.dumps(doc, exact=True), compressed)
+    try:
+        for s in steps:
+            reason = walker(doc, program[s], objects, warnings)
+            if reason is not None:
+                rejects.append({"step": s, "reason": reason})
+        touched = shape == "root" or any(not o["rejected"] for o in objects)
+        changed = touched and not rejects
+        content = J.serialize(doc, compressed) if changed else None
+    except Exception as exc:
+        # One document that cannot be handled must not fail the task: it is
+        # reported as rejected at every step that selects it, which also
+        # stops the migration from publishing.
+        empty["rejects"] = [{"step": s, "reason": f"error: {type(exc).__name__}"} for s in steps]
+        return empty
     root_type = doc.get("type") if shape == "root" and not rejects else None
     return {"content": content, "changed": changed, "root_type": root_type,
             "objects": objects, "warnings": warnings, "rejects": rejects}
