@@ -240,19 +240,29 @@ def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
     """One task action across live releases, backups, index and archive.
 
     The five rewritten tables are published to a new run folder only when no
-    selected document is rejected; the result counts the rows each changed.
+    selected document is rejected; otherwise the folder receives only the list
+    of rejected documents. The result counts the rows each table changed.
     """
     from remodel.session import cut_lineage
     program = _single_retype()
     run = _task_action_run(spark, root, program)
     docs = {n: cut_lineage(run[n]) for n in ("release_docs", "task_backups", "archive_releases")}
-    rejected = any(not docs[n].filter(F.size("r.rejects") > 0).isEmpty() for n in docs)
-    if not rejected:
+    keys = {"release_docs": "ci_uid", "task_backups": "task_id", "archive_releases": "releaseid"}
+    rejects = None
+    for n, df in docs.items():
+        part = df.select(F.lit(n).alias("tbl"), F.col(keys[n]).cast("string").alias("doc_key"),
+                         F.explode("r.rejects").alias("x")).select("tbl", "doc_key", "x.step", "x.reason")
+        rejects = part if rejects is None else rejects.unionByName(part)
+    folder = new_run_dir(spark, "tasks")
+    rejects = cut_lineage(rejects)
+    if not rejects.isEmpty():
+        rejects.write.parquet(f"{folder}/rejected")
+    else:
         blobs = {"release_docs": "content", "task_backups": "content", "archive_releases": "releasejson"}
         tables = {n: D.rewritten_content(docs[n], blobs[n]) for n in docs}
         tables["task_index"] = run["task_index"]
         tables["archive_task_index"] = run["archive_task_index"]
-        snapshots.write_snapshot(tables, new_run_dir(spark, "tasks"))
+        snapshots.write_snapshot(tables, folder)
     counts = [docs[n].filter(F.col("r.changed")).select(F.lit(n).alias("tbl")) for n in docs]
     counts.append(run["_index"].filter(F.col("task_type") == F.lit(OLD_TASK)).select(F.lit("task_index").alias("tbl")))
     counts.append(run["_archive_index"].filter(F.col("tasktype") == F.lit(OLD_TASK))

@@ -279,3 +279,12 @@ def test_coercion_preflight_on_built_rows(spark, scratch):
                               "release", True)
     got = out.select(F.inline("r.objects")).filter("rejected").select("task_id", "before").collect()
     assert sorted(map(tuple, got)) == [("b", '"three"'), ("c", "[1,2]"), ("d", "true")]
+
+
+def test_read_keeps_unknown_columns(spark, scratch):
+    from pyspark.sql import functions as F
+    from remodel.sources.tables import read_table
+    src = spark.read.parquet(f"{__import__('os').environ['TEST_DATA_DIR']}/sf0.001/task_index.parquet")
+    src.withColumn("extra", F.lit("x")).write.parquet(f"{scratch}/task_index.parquet")
+    df = read_table(spark, scratch, "task_index")
+    assert df.columns == ["task_uid", "task_id", "release_uid", "task_type", "extra"]
