@@ -168,6 +168,9 @@ def property_value_columns(name: str, args: dict) -> list:
     in ``args``, parsed here once; the other three columns are NULL.
     """
     column, constant = values.property_constant(args)
+    if column == "date_value":
+        # Through text, so the wall-clock value never depends on a time zone.
+        constant = constant.isoformat(sep=" ")
     cols = [F.lit(name).alias("name")]
     for c in PROPERTY_VALUE_COLUMNS:
         value = F.lit(constant) if c == column else F.lit(None)
