@@ -406,3 +406,79 @@ def descendants_of_deleted(spark: SparkSession, root: str) -> DataFrame:
     """Items left behind, at any depth, under the brokers a delete removes."""
     from remodel.operators.hierarchy import descendants_of_type
     return descendants_of_type(_ents(spark, root), BROKER)
+
+
+# ------------------------------------------------------------- SQL statements
+# The statements below read the rename list straight from the stored mapping
+# bodies (JSON functions, sorted stably by order) and apply it with a
+# recursive walk, step by step; they state the results the jobs above compute.
+
+def _renames_sql(mapping_id: int) -> str:
+    return f"""
+acts AS (
+  SELECT m.mapping_id, t.pos, t.a
+  FROM mapping_files m, unnest(json_extract(m.body, '$.actions[*]')) WITH ORDINALITY AS t(a, pos)
+  WHERE m.mapping_id = {mapping_id}),
+steps AS (
+  SELECT row_number() OVER (ORDER BY coalesce(CAST(json_extract(a, '$.order') AS BIGINT), pos), pos) AS step,
+         lower(json_extract_string(a, '$.type')) AS typ, lower(json_extract_string(a, '$.action')) AS act,
+         json_extract_string(a, '$.properties.oldValue') AS old,
+         json_extract_string(a, '$.properties.newValue') AS new
+  FROM acts),
+renames AS (
+  SELECT row_number() OVER (ORDER BY step) AS k, step, old, new FROM steps
+  WHERE typ = 'ci' AND act = 'update')"""
+
+
+def _walk_sql(start_types: str) -> str:
+    return f"""
+walk(t0, t, k) AS (
+  SELECT DISTINCT t, t, 0 FROM ({start_types}) s(t) WHERE t IS NOT NULL
+  UNION ALL
+  SELECT w.t0, CASE WHEN w.t = r.old THEN r.new ELSE w.t END, r.k
+  FROM walk w JOIN renames r ON r.k = w.k + 1),
+final AS (SELECT t0, t FROM walk WHERE k = (SELECT coalesce(max(k), 0) FROM renames))"""
+
+
+REMAP_TYPES_SQL = f"""
+WITH RECURSIVE {_renames_sql(101)}, {_walk_sql("SELECT ci_type FROM entities")}
+SELECT e.id, coalesce(f.t, e.ci_type) AS ci_type FROM entities e LEFT JOIN final f ON e.ci_type = f.t0
+"""
+
+EXTRACT_CHANGED_ROWS_SQL = f"""
+WITH RECURSIVE {_renames_sql(101)}, {_walk_sql("SELECT ci_type FROM entities")}
+SELECT e.id, e.ci_type AS old_type, f.t AS new_type FROM entities e JOIN final f ON e.ci_type = f.t0
+WHERE f.t <> e.ci_type
+"""
+
+MERGE_CHANGES_SQL = REMAP_TYPES_SQL
+
+VERIFY_MIGRATION_SQL = f"""
+WITH RECURSIVE {_renames_sql(101)}, {_walk_sql("SELECT ci_type FROM entities")},
+after AS (SELECT coalesce(f.t, e.ci_type) AS t FROM entities e LEFT JOIN final f ON e.ci_type = f.t0)
+SELECT r.k AS step, r.old AS old_type, r.new AS new_type,
+  (SELECT count(*) FROM entities WHERE ci_type = r.old) AS before,
+  (SELECT count(*) FROM after WHERE t = r.old) AS remaining,
+  (SELECT count(*) FROM after WHERE t = r.new) AS new_rows,
+  (SELECT count(*) FROM after WHERE t = r.old) = 0 AS ok
+FROM renames r
+"""
+
+RENAME_CHAIN_LOOKUP_SQL = f"""
+WITH RECURSIVE {_renames_sql(104)},
+{_walk_sql("SELECT old FROM renames UNION SELECT new FROM renames")}
+SELECT t0 AS from_type, t AS to_type FROM final
+"""
+
+PREVIEW_ACCURACY_SQL = f"""
+WITH RECURSIVE {_renames_sql(104)}, {_walk_sql("SELECT ci_type FROM entities")},
+counts AS (SELECT ci_type, count(*) AS n FROM entities GROUP BY ci_type)
+SELECT r.k AS step, r.old AS old_type,
+  coalesce((SELECT n FROM counts WHERE ci_type = r.old), 0) AS preview_rows,
+  coalesce((SELECT sum(c.n) FROM walk w JOIN counts c ON c.ci_type = w.t0
+            WHERE w.k = r.k - 1 AND w.t = r.old), 0) AS applied_rows,
+  coalesce((SELECT n FROM counts WHERE ci_type = r.old), 0)
+    <> coalesce((SELECT sum(c.n) FROM walk w JOIN counts c ON c.ci_type = w.t0
+                 WHERE w.k = r.k - 1 AND w.t = r.old), 0) AS differs
+FROM renames r
+"""

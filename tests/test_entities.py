@@ -120,6 +120,12 @@ SQL_JOBS = [
     ("dangling_parents", entity_jobs.dangling_parents, entity_jobs.DANGLING_PARENTS_SQL),
     ("duplicate_properties", entity_jobs.duplicate_properties, entity_jobs.DUPLICATE_PROPERTIES_SQL),
     ("dedupe_properties", entity_jobs.dedupe_properties, entity_jobs.DEDUPE_PROPERTIES_SQL),
+    ("remap_types", entity_jobs.remap_types, entity_jobs.REMAP_TYPES_SQL),
+    ("extract_changed_rows", entity_jobs.extract_changed_rows, entity_jobs.EXTRACT_CHANGED_ROWS_SQL),
+    ("merge_changes", entity_jobs.merge_changes, entity_jobs.MERGE_CHANGES_SQL),
+    ("verify_migration", entity_jobs.verify_migration, entity_jobs.VERIFY_MIGRATION_SQL),
+    ("rename_chain_lookup", entity_jobs.rename_chain_lookup, entity_jobs.RENAME_CHAIN_LOOKUP_SQL),
+    ("preview_accuracy", entity_jobs.preview_accuracy, entity_jobs.PREVIEW_ACCURACY_SQL),
     ("affected_documents", document_jobs.affected_documents, document_jobs.AFFECTED_DOCUMENTS_SQL),
     ("retype_task_index", document_jobs.retype_task_index, document_jobs.RETYPE_TASK_INDEX_SQL),
     ("orphan_references", audit_jobs.orphan_references, audit_jobs.ORPHAN_REFERENCES_SQL),
