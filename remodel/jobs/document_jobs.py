@@ -335,3 +335,21 @@ def migrate_documents(spark: SparkSession, root: str) -> DataFrame:
     run = dm.run_document_mapping(_docs(spark, root), _mapping(spark, root), materialize=True)
     published = dm.publish_document_mapping(run, new_run_dir(spark, "documents"))
     return run.report().withColumn("published", F.lit(published))
+
+
+# Per-action counts on the unchanged tables, read from the stored mapping body.
+PREVIEW_DOCUMENT_MAPPING_SQL = """
+WITH acts AS (
+  SELECT t.pos, t.a
+  FROM mapping_files m, unnest(json_extract(m.body, '$.actions[*]')) WITH ORDINALITY AS t(a, pos)
+  WHERE m.mapping_id = 201),
+steps AS (
+  SELECT row_number() OVER (ORDER BY coalesce(CAST(json_extract(a, '$.order') AS BIGINT), pos), pos) AS step,
+         lower(json_extract_string(a, '$.type')) AS typ, lower(json_extract_string(a, '$.action')) AS act,
+         json_extract_string(a, '$.properties.oldValue') AS old
+  FROM acts)
+SELECT step, typ || '.' || act AS action, old AS old_type,
+  CASE WHEN typ = 'ci' THEN (SELECT count(*) FROM configurations WHERE ci_type = old)
+       ELSE (SELECT count(*) FROM task_index WHERE task_type = old) END AS rows
+FROM steps
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from remodel.jobs import audit_jobs, document_jobs, entity_jobs
+from remodel.jobs import audit_jobs, document_jobs, entity_jobs, mapping_jobs
 from remodel.operators import entities as ops
 from remodel.operators.hierarchy import descendants_of_type
 from remodel.operators.ids import assign_ids
@@ -126,6 +126,9 @@ SQL_JOBS = [
     ("verify_migration", entity_jobs.verify_migration, entity_jobs.VERIFY_MIGRATION_SQL),
     ("rename_chain_lookup", entity_jobs.rename_chain_lookup, entity_jobs.RENAME_CHAIN_LOOKUP_SQL),
     ("preview_accuracy", entity_jobs.preview_accuracy, entity_jobs.PREVIEW_ACCURACY_SQL),
+    ("preview_entity_mapping", mapping_jobs.preview_entity_mapping, mapping_jobs.PREVIEW_ENTITY_MAPPING_SQL),
+    ("preview_document_mapping", document_jobs.preview_document_mapping,
+     document_jobs.PREVIEW_DOCUMENT_MAPPING_SQL),
     ("affected_documents", document_jobs.affected_documents, document_jobs.AFFECTED_DOCUMENTS_SQL),
     ("retype_task_index", document_jobs.retype_task_index, document_jobs.RETYPE_TASK_INDEX_SQL),
     ("orphan_references", audit_jobs.orphan_references, audit_jobs.ORPHAN_REFERENCES_SQL),
