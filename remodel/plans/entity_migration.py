@@ -123,9 +123,9 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
     ``CASE`` on the starting type and deleted cohorts are filtered out;
     property rows are joined once to their owner's starting type (only items
     of named types take part) and renamed or dropped by ``CASE``. Copies and
-    added rows are numbered with :func:`assign_ids` and, with ``materialize``,
-    written as tables in the shared folder, so later steps and the final
-    union read them instead of recomputing them.
+    added rows are numbered with :func:`assign_ids`; with ``materialize`` the
+    copies, which later steps may read again, are written as tables in the
+    shared folder instead of being recomputed.
     """
     mapping = _checked(mapping)
     types, names = _named(mapping)
@@ -225,9 +225,11 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
                     union = union.unionByName(rows_of(i, [F.col("id").alias("ci_id")])
                                               .withColumn("_owner", F.lit(i)))
                 numbered = assign_ids(union, "ci_id", start, "id", stats=(lo, hi, n))
-                added = keep(numbered.select(
+                # Added rows are read once, by the final union, so they stay a
+                # plan: their numbering is deterministic if a task is retried.
+                added = numbered.select(
                     "id", "ci_id", "_owner",
-                    *ops.property_value_columns(act.arg("propertyName"), act.properties)))
+                    *ops.property_value_columns(act.arg("propertyName"), act.properties))
                 added_tables.append(added)
                 spans = {src[0]: (start, start + n - 1)} if len(src) == 1 else {
                     r["_owner"]: (r["lo"], r["hi"]) for r in
