@@ -254,7 +254,6 @@ def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
                          F.explode("r.rejects").alias("x")).select("tbl", "doc_key", "x.step", "x.reason")
         rejects = part if rejects is None else rejects.unionByName(part)
     folder = new_run_dir(spark, "tasks")
-    rejects = cut_lineage(rejects)
     if not rejects.isEmpty():
         rejects.write.parquet(f"{folder}/rejected")
     else:
