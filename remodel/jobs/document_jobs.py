@@ -46,77 +46,66 @@ def _mapping(spark, root, mapping_id=DOCUMENT_MAPPING):
 
 def decode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Inflate the live release blobs into JSON text, flagging undecodable rows."""
-    df = spread(_t(spark, root, "release_docs"), "ci_uid")
-    out = df.select("ci_uid", K.decode_column(True, check_object=False)(F.col("content")).alias("d"))
-    return out.select("ci_uid", "d.json", "d.error")
+    return D.decode_documents(_t(spark, root, "release_docs"), "ci_uid", "content", compressed=True)
 
 
 def decode_archive_documents(spark: SparkSession, root: str) -> DataFrame:
     """Decode the plain UTF-8 archived release documents, flagging bad rows."""
-    df = spread(_t(spark, root, "archive_releases"), "releaseid")
-    out = df.select("releaseid", K.decode_column(False, check_object=True)(F.col("releasejson")).alias("d"))
-    return out.select("releaseid", "d.json", "d.error")
+    return D.decode_documents(_t(spark, root, "archive_releases"), "releaseid", "releasejson",
+                              compressed=False, check_object=True)
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Compress decoded JSON text back into live-store blobs; decoding restores it."""
-    df = spread(_t(spark, root, "release_docs"), "ci_uid")
-    decoded = df.select("ci_uid", "content",
-                        K.decode_column(True, check_object=False)(F.col("content")).alias("d"))
-    encoded = K.encode_column(True)(F.col("d.json"))
-    return decoded.select("ci_uid", F.when(F.col("d.json").isNotNull(), encoded)
-                          .otherwise(F.col("content")).alias("content"))
+    docs = spread(_t(spark, root, "release_docs"), "ci_uid")
+    decoded = docs.withColumn("json", K.decode_column(True, check_object=False)(F.col("content"))["json"])
+    return D.encode_documents(decoded, "json", "content", compressed=True).select("ci_uid", "content")
 
 
 # ------------------------------------------------------- single field edits
 
-def _edit_backups(spark, root, task_type, edit_action, props, probe=None, new_type=None,
-                  edits=None):
-    program = {1: Step(1, task_type, new_type, PARENT,
-                       edits if edits is not None else (E.prepare_edit(edit_action, props),), probe)}
-    backups = _t(spark, root, "task_backups")
-    out = D.rewrite_documents(backups, "ci_uid", "content", None, program, "backup", True)
-    rows = out.select(F.col("task_id").alias("_row_task_id"), "ci_uid", F.inline("r.objects"))
+def _objects(rewritten: DataFrame) -> DataFrame:
+    """One row per edited object, with the backup row's own task id and release."""
+    rows = rewritten.select(F.col("task_id").alias("_row_task_id"), "ci_uid", F.inline("r.objects"))
     return rows.drop("task_id").withColumnRenamed("_row_task_id", "task_id")
 
 
+def _backups(spark, root):
+    return _t(spark, root, "task_backups")
+
+
 def add_field(spark: SparkSession, root: str) -> DataFrame:
     """Add a string field to matching script objects where it is absent."""
-    rows = _edit_backups(spark, root, SCRIPT_TASK, "create",
-                         {"name": "shell", "value": "/bin/sh", "valueDataType": "string_value"},
-                         probe="shell")
+    rows = _objects(D.add_field(_backups(spark, root), "ci_uid", "content", SCRIPT_TASK,
+                                "shell", "/bin/sh", "string_value"))
     return rows.select("task_id", "ci_uid", "status", F.col("probe").alias("value"))
 
 
 def drop_field(spark: SparkSession, root: str) -> DataFrame:
     """Remove a field from matching script objects, warning where it is absent."""
-    rows = _edit_backups(spark, root, OLD_TASK, "delete", {"name": "note"})
+    rows = _objects(D.drop_field(_backups(spark, root), "ci_uid", "content", OLD_TASK, "note"))
     return rows.select("task_id", "ci_uid", "status")
 
 
 def rename_field(spark: SparkSession, root: str) -> DataFrame:
     """Move retries to maxRetries as a 32-bit integer; reject what cannot be coerced."""
-    rows = _edit_backups(spark, root, SCRIPT_TASK, "updateName",
-                         {"name": "retries", "newName": "maxRetries", "valueDataType": "integer_value"},
-                         probe="maxRetries")
+    rows = _objects(D.rename_field(_backups(spark, root), "ci_uid", "content", SCRIPT_TASK,
+                                   "retries", "maxRetries", "integer_value"))
     return rows.select("task_id", "ci_uid", "status",
                        F.when(F.col("status") == "renamed", F.col("probe")).alias("value"))
 
 
 def set_field(spark: SparkSession, root: str) -> DataFrame:
     """Replace an existing field's value with a boolean constant; never insert."""
-    rows = _edit_backups(spark, root, OLD_TASK, "updateValue",
-                         {"name": "verbose", "newValue": "true", "valueDataType": "boolean_value"},
-                         probe="verbose")
+    rows = _objects(D.set_field(_backups(spark, root), "ci_uid", "content", OLD_TASK,
+                                "verbose", "true", "boolean_value"))
     return rows.select("task_id", "ci_uid", "status",
                        F.when(F.col("status") == "set", F.col("probe")).alias("value"))
 
 
 def field_to_list(spark: SparkSession, root: str) -> DataFrame:
     """Turn a text field into a list of text: blank gives an empty list."""
-    rows = _edit_backups(spark, root, OLD_TASK, "updateKind",
-                         {"name": "labels", "oldKindType": "string_value",
-                          "newKindType": "list_of_string_value"}, probe="labels")
+    rows = _objects(D.field_to_list(_backups(spark, root), "ci_uid", "content", OLD_TASK, "labels"))
     return rows.select("task_id", "ci_uid", "status",
                        F.when(F.col("status") == "converted", F.col("probe")).alias("value"))
 
@@ -127,10 +116,9 @@ def _action(mapping, step) -> Action:
 
 def edit_fields(spark: SparkSession, root: str) -> DataFrame:
     """Apply step 3's retype and field edits to the matching backup script objects."""
-    program = dm.task_program([_action(_mapping(spark, root), 3)])
-    step = program[3]
-    rows = _edit_backups(spark, root, step.old_type, None, None, new_type=step.new_type,
-                         edits=step.edits)
+    step = dm.task_program([_action(_mapping(spark, root), 3)])[3]
+    rows = _objects(D.edit_fields(_backups(spark, root), "ci_uid", "content", step.old_type, step.edits,
+                                  new_type=step.new_type, parent=step.parent))
     return rows.select("task_id", "ci_uid", "keys", "warnings", "rejected")
 
 

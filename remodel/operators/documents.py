@@ -137,3 +137,71 @@ def index_rows_by_step(index: DataFrame, type_col: str, lookup: dict) -> DataFra
     return (index.filter(F.col(type_col).isin(list(lookup)))
             .select(F.explode(F.try_element_at(lookup_map(lookup), F.col(type_col))).alias("step"))
             .groupBy("step").agg(F.count(F.lit(1)).alias("rows_affected")))
+
+
+# ------------------------------------------------------- table-level codecs
+
+def decode_documents(docs: DataFrame, key: str, blob: str, compressed: bool,
+                     check_object: bool = False) -> DataFrame:
+    """``(key, json, error)``: stored blobs as text; ``error`` is ``null``,
+    ``corrupt`` or (with ``check_object``) ``not_object``."""
+    decoded = spread(docs, key).select(key, K.decode_column(compressed, check_object)(F.col(blob)).alias("_d"))
+    return decoded.select(key, F.col("_d.json").alias("json"), F.col("_d.error").alias("error"))
+
+
+def encode_documents(docs: DataFrame, text: str, blob: str, compressed: bool) -> DataFrame:
+    """Replace ``blob`` by the encoding of ``text`` wherever ``text`` is not NULL."""
+    encoded = K.encode_column(compressed)(F.col(text))
+    return docs.withColumn(blob, F.when(F.col(text).isNotNull(), encoded).otherwise(F.col(blob)))
+
+
+# ---------------------------------------------------- table-level field edits
+
+def edit_fields(docs: DataFrame, key: str, blob: str, where_type: str, edits,
+                new_type: str | None = None, parent: str = "pythonScript", shape: str = "backup",
+                compressed: bool = True, probe: str | None = None) -> DataFrame:
+    """Retype (when ``new_type`` is given) and field-edit every ``parent`` object
+    of type ``where_type`` in a document table, edits in list order.
+
+    ``edits`` are field-edit mappings (``{"action", "properties"}``) or
+    prepared edits. ``shape`` is ``backup`` (the object at the top of each
+    document) or ``release`` (first-level tasks under phases). Adds the kernel's
+    ``r`` struct: the rewritten blob, one entry per edited object with its
+    status and keys, the skipped edits and any rejects.
+    """
+    from remodel.functions.edits import PreparedEdit, prepare_edit
+    prepared = tuple(e if isinstance(e, PreparedEdit) else prepare_edit(e["action"], e["properties"])
+                     for e in edits)
+    program = {1: K.Step(1, where_type, new_type, parent, prepared, probe)}
+    return rewrite_documents(docs, key, blob, None, program, shape, compressed)
+
+
+def add_field(docs, key, blob, where_type, name, value, value_type, **kw) -> DataFrame:
+    """Add a typed constant where the key is absent; an existing key (even null) is kept."""
+    return edit_fields(docs, key, blob, where_type, [{"action": "create", "properties": {
+        "name": name, "value": value, "valueDataType": value_type}}], probe=name, **kw)
+
+
+def drop_field(docs, key, blob, where_type, name, **kw) -> DataFrame:
+    """Remove a key; a missing key is a warning."""
+    return edit_fields(docs, key, blob, where_type,
+                       [{"action": "delete", "properties": {"name": name}}], **kw)
+
+
+def rename_field(docs, key, blob, where_type, name, new_name, value_type, **kw) -> DataFrame:
+    """Move a value to a new key, coercing it to ``value_type``; overwrites the target."""
+    return edit_fields(docs, key, blob, where_type, [{"action": "updateName", "properties": {
+        "name": name, "newName": new_name, "valueDataType": value_type}}], probe=new_name, **kw)
+
+
+def set_field(docs, key, blob, where_type, name, new_value, value_type, **kw) -> DataFrame:
+    """Replace an existing value with a typed constant; never inserts."""
+    return edit_fields(docs, key, blob, where_type, [{"action": "updateValue", "properties": {
+        "name": name, "newValue": new_value, "valueDataType": value_type}}], probe=name, **kw)
+
+
+def field_to_list(docs, key, blob, where_type, name, **kw) -> DataFrame:
+    """Wrap text in a one-element list (blank text gives an empty list)."""
+    return edit_fields(docs, key, blob, where_type, [{"action": "updateKind", "properties": {
+        "name": name, "oldKindType": "string_value", "newKindType": "list_of_string_value"}}],
+        probe=name, **kw)
