@@ -139,3 +139,7 @@ def stage_for_database(tables: dict[str, DataFrame], url: str, prefix: str = "st
         writer.mode("errorifexists").save()
         written.append(prefix + name)
     return written
+
+
+# The sink operator under its inventory name.
+write_tables = write_snapshot

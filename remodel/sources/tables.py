@@ -117,3 +117,7 @@ def load_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         union = union.unionByName(part)
     return union.groupBy("tbl").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# The source operator under its inventory name.
+read_tables = read_repository
