@@ -141,5 +141,5 @@ def stage_for_database(tables: dict[str, DataFrame], url: str, prefix: str = "st
     return written
 
 
-# The sink operator under its inventory name.
+# The writing side of a migration, under the name the jobs use for it.
 write_tables = write_snapshot
