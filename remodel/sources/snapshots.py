@@ -141,5 +141,5 @@ def stage_for_database(tables: dict[str, DataFrame], url: str, prefix: str = "st
     return written
 
 
-# The writing side of a migration, under the name the jobs use for it.
+# Short name for publishing a set of migrated tables.
 write_tables = write_snapshot

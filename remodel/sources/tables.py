@@ -119,5 +119,5 @@ def load_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union.groupBy("tbl").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# The reading side of a migration, under the name the jobs use for it.
+# Short name for reading every table of an export.
 read_tables = read_repository
