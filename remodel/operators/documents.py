@@ -92,11 +92,12 @@ def attach_steps(docs: DataFrame, key: str, steps: DataFrame,
     The selection is usually a small part of a huge document table. When its
     row count is within ``broadcast_rows`` it is broadcast, so the document
     blobs are never shuffled; beyond that both sides are shuffled by key
-    (adaptive execution still splits skewed keys). The selection is cached for
-    the count and the join, and recomputed from the index if an executor is lost.
+    (adaptive execution still splits skewed keys). The selection is written once
+    to the shared folder, so counting it and joining it do not compute it twice
+    and no cached data outlives the job.
     """
     limit = session.BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    selection = steps.withColumnRenamed("steps", "_steps").persist()
+    selection = session.cut_lineage(steps.withColumnRenamed("steps", "_steps"))
     if selection.count() <= limit:
         selection = F.broadcast(selection)
     return docs.join(selection, key, "left")
