@@ -208,8 +208,8 @@ def _task_action_run(spark, root, program):
     """One-pass run of task steps over the live and archive tables."""
     tables = _docs(spark, root)
     lookup = D.step_lookup(dm.renames_of(program))
-    live = D.steps_by_key(tables["task_index"], "release_uid", "task_type", lookup).withColumnRenamed(
-        "release_uid", "ci_uid")
+    live = D.select_steps(D.steps_by_key(tables["task_index"], "release_uid", "task_type", lookup)
+                          .withColumnRenamed("release_uid", "ci_uid"))
     arch = D.steps_by_key(tables["archive_task_index"], "releaseid", "tasktype", lookup)
     releases = D.rewrite_documents(tables["release_docs"], "ci_uid", "content", live, program,
                                    "release", True)

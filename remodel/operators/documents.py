@@ -17,6 +17,8 @@ one decode and one encode per document.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,40 +87,57 @@ def retype_index(index: DataFrame, type_col: str, renames) -> DataFrame:
     return index.withColumn(type_col, lookup_column(F.col(type_col), compose_renames(list(renames))))
 
 
-def attach_steps(docs: DataFrame, key: str, steps: DataFrame,
-                 broadcast_rows: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Selection:
+    """The sorted selecting steps per document key (column ``_steps``), written
+    once to the shared folder, with its row count."""
+
+    frame: DataFrame
+    rows: int
+
+
+def select_steps(steps: DataFrame) -> Selection:
+    """Write a ``(key, steps)`` table once so that counting it and joining it
+    (possibly to several document tables) never compute it again, and no cached
+    data outlives the job."""
+    written = session.cut_lineage(steps.withColumnRenamed("steps", "_steps"))
+    return Selection(written, written.count())
+
+
+def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None = None,
+                 steps_key: str | None = None) -> DataFrame:
     """Left-join the selecting steps to the documents as column ``_steps``.
 
     The selection is usually a small part of a huge document table. When its
     row count is within ``broadcast_rows`` it is broadcast, so the document
     blobs are never shuffled; beyond that both sides are shuffled by key
-    (adaptive execution still splits skewed keys). The selection is written once
-    to the shared folder, so counting it and joining it do not compute it twice
-    and no cached data outlives the job.
+    (adaptive execution still splits skewed keys).
     """
+    sel = steps if isinstance(steps, Selection) else select_steps(steps)
     limit = session.BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    selection = session.cut_lineage(steps.withColumnRenamed("steps", "_steps"))
-    if selection.count() <= limit:
-        selection = F.broadcast(selection)
-    return docs.join(selection, key, "left")
+    side = sel.frame.withColumnRenamed(steps_key or key, key)
+    if sel.rows <= limit:
+        side = F.broadcast(side)
+    return docs.join(side, key, "left")
 
 
-def rewrite_documents(docs: DataFrame, key: str, blob: str, steps: DataFrame | None,
+def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,
                       program: dict, shape: str, compressed: bool,
                       steps_key: str | None = None) -> DataFrame:
     """Run the kernel over a document table; adds a ``r`` struct column.
 
-    ``steps`` gives the selecting steps per document key (see
-    :func:`attach_steps`). Without ``steps`` every row is selected by every
-    step of ``program``. Rows no step selects pass through unopened.
+    ``steps`` gives the selecting steps per document key, as a frame or a
+    :class:`Selection` (see :func:`attach_steps`); ``steps_key`` names its key
+    column when it differs from ``key``. Without ``steps`` every row is
+    selected by every step of ``program``. Rows no step selects pass through
+    unopened.
     """
     docs = spread(docs, key)
     if steps is None:
         all_steps = F.array(*[F.lit(s) for s in sorted(program)])
         framed = docs.withColumn("_steps", all_steps)
     else:
-        sk = steps_key or key
-        framed = attach_steps(docs, key, steps.withColumnRenamed(sk, key))
+        framed = attach_steps(docs, key, steps, steps_key=steps_key)
     kernel = K.rewrite_column(program, shape, compressed)
     # Only selected documents are shipped to the Python workers.
     selected_blob = F.when(F.col("_steps").isNotNull(), F.col(blob))

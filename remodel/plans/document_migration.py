@@ -165,8 +165,10 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
     tasks = task_program(mapping, with_edits)
     configs = config_program(mapping)
     lookup = D.step_lookup(renames_of(tasks))
-    live_steps = D.steps_by_key(tables["task_index"], "release_uid", "task_type", lookup)
-    archive_steps = D.steps_by_key(tables["archive_task_index"], "releaseid", "tasktype", lookup)
+    # Each selection is written once; releases and backups share the live one.
+    live_steps = D.select_steps(D.steps_by_key(tables["task_index"], "release_uid", "task_type", lookup))
+    archive_steps = D.select_steps(D.steps_by_key(tables["archive_task_index"], "releaseid", "tasktype",
+                                                  lookup))
 
     def kernel(df, spec, steps, program, steps_key=None):
         _name, key, blob, compressed, shape = spec
@@ -187,9 +189,9 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
     run = DocumentRun(
         configurations=cfg_out,
         release_docs=kernel(tables["release_docs"], LIVE_RELEASES,
-                            live_steps.withColumnRenamed("release_uid", "ci_uid"), tasks),
+                            live_steps, tasks, steps_key="release_uid"),
         task_backups=kernel(tables["task_backups"], BACKUPS,
-                            live_steps.withColumnRenamed("release_uid", "ci_uid"), tasks),
+                            live_steps, tasks, steps_key="release_uid"),
         archive_releases=kernel(tables["archive_releases"], ARCHIVE, archive_steps, tasks),
         task_index=D.retype_index(tables["task_index"], "task_type",
                                   [(p.old_type, p.new_type) for _, p in sorted(tasks.items())]),
