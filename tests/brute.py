@@ -239,12 +239,14 @@ def flatten_release_tasks(root):
     return out
 
 
-def sequential_tasks(root, actions, parent="pythonScript"):
+def sequential_tasks(root, actions, parent="pythonScript", docs_out=None):
     """Run task actions one by one over the live releases with the live index.
 
     ``actions`` is a list of (step, old, new, edits). Returns
     (objects, rejected) where objects maps (ci_uid, phase, task) ->
-    list of (step, old_type, new_type, keys, warnings, rejected).
+    list of (step, old_type, new_type, keys, warnings, rejected). With
+    ``docs_out`` the documents opened, as left after all actions, are added
+    to it by release key.
     """
     index = [[r["release_uid"], r["task_type"]] for r in table(root, "task_index")]
     docs = {r["ci_uid"]: r["content"] for r in table(root, "release_docs")}
@@ -277,4 +279,6 @@ def sequential_tasks(root, actions, parent="pythonScript"):
         for row in index:
             if row[1] == old:
                 row[1] = new
+    if docs_out is not None:
+        docs_out.update({u: d for u, (d, e) in parsed.items() if not e})
     return objects, rejected

@@ -413,3 +413,72 @@ def test_edit_warnings_all_tables(spark, data_root, folder):
             if row[1] == old:
                 row[1] = new
     assert got == sorted(want)
+
+
+def _random_releases(rng):
+    # Made-up releases, index and task actions for the test.
+    types = ["t.A", "t.B", "t.C", "t.D"]
+    docs, index = [], []
+    for uid in range(1, 13):
+        phases = []
+        for p in range(rng.randint(0, 2)):
+            tasks = []
+            for t in range(rng.randint(0, 4)):
+                tid = f"R{uid}/P{p}/T{t}"
+                script = {"type": rng.choice(types), "n": rng.choice([1, "2", " x ", [3], None, 1.5])}
+                if rng.random() < 0.5:
+                    script["labels"] = rng.choice(["a", "", ["b"], 7])
+                tasks.append({"id": tid, "type": "rel.Script", "pythonScript": script})
+                if rng.random() < 0.9:
+                    index.append((len(index) + 1, tid, uid, script["type"]))
+            phases.append({"tasks": tasks})
+        docs.append((uid, json.dumps({"id": uid, "phases": phases}).encode()))
+    index.append((len(index) + 1, "ghost", 99, "t.A"))
+    edits_pool = [
+        {"action": "create", "properties": {"name": "m", "value": "1", "valueDataType": "integer_value"}},
+        {"action": "delete", "properties": {"name": "n"}},
+        {"action": "updateName", "properties": {"name": "n", "newName": "k", "valueDataType": "string_value"}},
+        {"action": "updateValue", "properties": {"name": "labels", "newValue": " ",
+                                                 "valueDataType": "list_of_string_value"}},
+        {"action": "updateKind", "properties": {"name": "labels", "oldKindType": "string_value",
+                                                "newKindType": "list_of_string_value"}},
+    ]
+    actions = []
+    for _ in range(rng.randint(2, 5)):
+        actions.append({"type": "task", "action": "update",
+                        "properties": {"taskParentType": "pythonScript", "oldValue": rng.choice(types),
+                                       "newValue": rng.choice(types)},
+                        "contentActions": rng.sample(edits_pool, rng.randint(0, 3))})
+    return docs, index, Mapping.from_json({"systemType": "release", "actions": actions})
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_fused_documents_equal_sequential(spark, scratch, seed):
+    import random
+    import zlib
+    docs, index, mapping = _random_releases(random.Random(seed))
+    root = os.path.join(scratch, "export")
+    spark.createDataFrame([(u, zlib.compress(b)) for u, b in docs], "ci_uid bigint, content binary") \
+        .write.parquet(f"{root}/release_docs.parquet")
+    spark.createDataFrame(index, "task_uid bigint, task_id string, release_uid bigint, task_type string") \
+        .write.parquet(f"{root}/task_index.parquet")
+    final = {}
+    actions = [(a.step, a.arg("oldValue"), a.arg("newValue"), list(a.edits)) for a in mapping.actions]
+    _objects, rejected = brute.sequential_tasks(root, actions, docs_out=final)
+    tables = {"release_docs": spark.read.parquet(f"{root}/release_docs.parquet"),
+              "task_index": spark.read.parquet(f"{root}/task_index.parquet"),
+              "configurations": spark.createDataFrame([], "ci_uid bigint, ci_type string, content binary"),
+              "task_backups": spark.createDataFrame([], "task_id string, ci_uid bigint, content binary"),
+              "archive_releases": spark.createDataFrame([], "releaseid string, releasejson binary"),
+              "archive_task_index": spark.createDataFrame([], "releaseid string, task_id string, tasktype string")}
+    run = dm.run_document_mapping(tables, mapping)
+    got = {r["ci_uid"]: r["content"] for r in run.tables()["release_docs"].collect()}
+    bad = {u for u, _ in rejected}
+    for uid, blob in docs:
+        if uid in bad:
+            continue
+        doc = json.loads(zlib.decompress(got[uid]), parse_float=lambda s: ("num", s))
+        want = final.get(uid, json.loads(blob, parse_float=lambda s: ("num", s)))
+        # Same JSON value with the same key order everywhere.
+        assert json.dumps(doc) == json.dumps(want), uid
+    assert {(int(k), s) for t, k, s in map(tuple, run.rejected_documents().collect())} == rejected
