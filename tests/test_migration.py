@@ -205,10 +205,11 @@ def test_document_publish_when_clean(spark, scratch):
     import zlib
     release = {"id": "R1", "phases": [{"tasks": [
         {"id": "T1", "pythonScript": {"type": "a.Old", "n": 1.50, "big": 123456789012345678901234567890}},
-        {"id": "T2", "pythonScript": {"type": "b.Other"}}]}]}
+        {"id": "T2", "pythonScript": {"type": "b.Other"}},
+        {"id": "G", "type": "rel.ParallelGroup", "tasks": [{"id": "N1", "pythonScript": {"type": "a.Old"}}]}]}]}
     text = json.dumps(release).replace("1.5", "1.50")
     docs = spark.createDataFrame([(1, zlib.compress(text.encode())), (2, None)], "ci_uid bigint, content binary")
-    idx = spark.createDataFrame([(1, "T1", 1, "a.Old"), (2, "X", 2, "z.Z")],
+    idx = spark.createDataFrame([(1, "T1", 1, "a.Old"), (2, "X", 2, "z.Z"), (3, "N1", 1, "a.Old")],
                                 "task_uid bigint, task_id string, release_uid bigint, task_type string")
     empty_cfg = spark.createDataFrame([], "ci_uid bigint, ci_type string, content binary")
     backups = spark.createDataFrame([], "task_id string, ci_uid bigint, content binary")
@@ -228,8 +229,11 @@ def test_document_publish_when_clean(spark, scratch):
     assert zlib.decompress(rel[1]).decode() == (
         '{"id":"R1","phases":[{"tasks":[{"id":"T1","pythonScript":{"n":1.50,'
         '"big":123456789012345678901234567890,"type":"a.New"}},'
-        '{"id":"T2","pythonScript":{"type":"b.Other"}}]}]}')
-    assert {r["task_type"] for r in out["task_index"].collect()} == {"a.New", "z.Z"}
+        '{"id":"T2","pythonScript":{"type":"b.Other"}},'
+        '{"id":"G","type":"rel.ParallelGroup","tasks":[{"id":"N1","pythonScript":{"type":"a.Old"}}]}]}]}')
+    # The nested task keeps its type in the document while its index row is retyped.
+    assert {r["task_id"]: r["task_type"] for r in out["task_index"].collect()} == \
+        {"T1": "a.New", "X": "z.Z", "N1": "a.New"}
 
 
 def test_stream_restart_has_no_duplicates(spark, sf, scratch):
