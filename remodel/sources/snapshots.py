@@ -52,6 +52,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return _read_marker(spark, folder) is not None
 
 
+def _write_all(tables: dict[str, DataFrame], base: str) -> None:
+    """Write the tables as concurrent Spark jobs, so small tables do not leave
+    the cluster idle while a large one finishes; any failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+        for _ in pool.map(write, tables.items()):
+            pass
+
+
 def write_snapshot(tables: dict[str, DataFrame], folder: str, info: dict | None = None) -> str:
     """Write every table under a new folder, then the completion marker.
 
@@ -61,8 +75,7 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str, info: dict | None
     spark = next(iter(tables.values())).sparkSession
     if path_exists(spark, folder):
         raise FileExistsError(f"snapshot folder already exists: {folder}")
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    _write_all(tables, folder)
     _write_marker(spark, folder, {"tables": sorted(tables), **(info or {})})
     return folder
 
@@ -87,8 +100,7 @@ def run_resumable(spark: SparkSession, run_folder: str, build) -> dict[str, Data
         return read_snapshot(spark, run_folder)
     tables = build()
     attempt = f"attempt-{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{run_folder}/{attempt}/{name}")
+    _write_all(tables, f"{run_folder}/{attempt}")
     _write_marker(spark, run_folder, {"tables": sorted(tables), "attempt": attempt})
     return read_snapshot(spark, run_folder)
 
