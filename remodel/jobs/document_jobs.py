@@ -231,10 +231,10 @@ def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
     selected document is rejected; otherwise the folder receives only the list
     of rejected documents. The result counts the rows each table changed.
     """
-    from remodel.session import cut_lineage
+    from remodel.session import cut_lineage_all
     program = _single_retype()
     run = _task_action_run(spark, root, program)
-    docs = {n: cut_lineage(run[n]) for n in ("release_docs", "task_backups", "archive_releases")}
+    docs = cut_lineage_all({n: run[n] for n in ("release_docs", "task_backups", "archive_releases")})
     keys = {"release_docs": "ci_uid", "task_backups": "task_id", "archive_releases": "releaseid"}
     rejects = None
     for n, df in docs.items():

@@ -24,7 +24,7 @@ from remodel.actions import CI, RELEASE, TASK, Mapping, MappingError, prepared_e
 from remodel.functions.kernels import Step, rewrite_column
 from remodel.operators import documents as D
 from remodel.operators.entities import compose_renames, lookup_column
-from remodel.session import cut_lineage, spread
+from remodel.session import cut_lineage_all, spread
 
 # (table, key column, document column, compressed, kernel shape)
 LIVE_RELEASES = ("release_docs", "ci_uid", "content", True, "release")
@@ -172,8 +172,7 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
 
     def kernel(df, spec, steps, program, steps_key=None):
         _name, key, blob, compressed, shape = spec
-        out = D.rewrite_documents(df, key, blob, steps, program, shape, compressed, steps_key)
-        return cut_lineage(out) if materialize else out
+        return D.rewrite_documents(df, key, blob, steps, program, shape, compressed, steps_key)
 
     config_lookup = D.step_lookup(renames_of(configs))
     cfg = spread(tables["configurations"], "ci_uid")
@@ -183,16 +182,19 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
         cfg_steps = cfg.withColumn("_steps", F.lit(None).cast("array<int>"))
     cfg_out = cfg_steps.withColumn("r", rewrite_column(configs, "root", True)(
         F.when(F.col("_steps").isNotNull(), F.col("content")), F.col("_steps")))
-    if materialize:
-        cfg_out = cut_lineage(cfg_out)
 
+    outputs = {
+        "configurations": cfg_out,
+        "release_docs": kernel(tables["release_docs"], LIVE_RELEASES, live_steps, tasks,
+                               steps_key="release_uid"),
+        "task_backups": kernel(tables["task_backups"], BACKUPS, live_steps, tasks,
+                               steps_key="release_uid"),
+        "archive_releases": kernel(tables["archive_releases"], ARCHIVE, archive_steps, tasks),
+    }
+    if materialize:
+        outputs = cut_lineage_all(outputs)
     run = DocumentRun(
-        configurations=cfg_out,
-        release_docs=kernel(tables["release_docs"], LIVE_RELEASES,
-                            live_steps, tasks, steps_key="release_uid"),
-        task_backups=kernel(tables["task_backups"], BACKUPS,
-                            live_steps, tasks, steps_key="release_uid"),
-        archive_releases=kernel(tables["archive_releases"], ARCHIVE, archive_steps, tasks),
+        **outputs,
         task_index=D.retype_index(tables["task_index"], "task_type",
                                   [(p.old_type, p.new_type) for _, p in sorted(tasks.items())]),
         archive_task_index=D.retype_index(tables["archive_task_index"], "tasktype",

@@ -66,6 +66,15 @@ def cut_lineage(df):
     return spark.read.parquet(path)
 
 
+def cut_lineage_all(frames: dict) -> dict:
+    """:func:`cut_lineage` for several frames, written as concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+    names = list(frames)
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(names)))) as pool:
+        written = list(pool.map(lambda n: cut_lineage(frames[n]), names))
+    return dict(zip(names, written))
+
+
 def spread(df, key: str | None = None):
     """Give a frame at least one partition per core before Python-heavy work.
 
