@@ -100,8 +100,8 @@ def select_steps(steps: DataFrame) -> Selection:
     """Write a ``(key, steps)`` table once so that counting it and joining it
     (possibly to several document tables) never compute it again, and no cached
     data outlives the job."""
-    written = session.cut_lineage(steps.withColumnRenamed("steps", "_steps"))
-    return Selection(written, written.count())
+    written, rows = session.cut_lineage_counted(steps.withColumnRenamed("steps", "_steps"))
+    return Selection(written, rows)
 
 
 def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None = None,

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remodel.session import cut_lineage
+from remodel.session import cut_lineage, cut_lineage_counted
 
 
 def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | None = None
@@ -41,10 +41,10 @@ def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | Non
     depth = 0
     while max_levels is None or depth < max_levels:
         depth += 1
-        level = cut_lineage(
+        level, rows = cut_lineage_counted(
             frontier.join(links, "node")
             .select("id", "ancestor_id", F.lit(depth).alias("depth")))
-        if level.isEmpty():
+        if rows == 0:
             break
         found.append(level)
         frontier = level.select(F.col("id").alias("node"), "ancestor_id")

@@ -66,6 +66,21 @@ def cut_lineage(df):
     return spark.read.parquet(path)
 
 
+def cut_lineage_counted(df):
+    """:func:`cut_lineage` that also returns the number of rows written.
+
+    The count is observed while the table is written, so it costs no second
+    job over the data.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/remodel-stage-{uuid.uuid4().hex}"
+    seen = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
+
+
 def cut_lineage_all(frames: dict) -> dict:
     """:func:`cut_lineage` for several frames, written as concurrent jobs."""
     from concurrent.futures import ThreadPoolExecutor
