@@ -209,10 +209,14 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
 def publish_document_mapping(run: DocumentRun, folder: str) -> bool:
     """Publish the migrated tables only when no selected document is rejected.
 
-    Returns True when the snapshot was written.
+    Otherwise only the list of rejected documents is written, to
+    ``<folder>/rejected``, and the folder gets no completion marker. Returns
+    True when the snapshot was published.
     """
     from remodel.sources.snapshots import write_snapshot
-    if not run.rejected_documents().isEmpty():
+    rejected = run.rejected_documents()
+    if not rejected.isEmpty():
+        rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
         return False
     write_snapshot(run.tables(), folder, {"mapping": run.mapping.name})
     return True
