@@ -32,12 +32,13 @@ def flatten_release_tasks(spark: SparkSession, root: str) -> DataFrame:
                        "has_script")
 
 
-def rebuilt_index(releases: DataFrame) -> DataFrame:
-    """The live task index as the documents state it: one row per (release, task id),
+def rebuilt_index(releases: DataFrame, compressed: bool = True, key: str = "ci_uid",
+                  blob: str = "content", out_key: str = "release_uid") -> DataFrame:
+    """A task index as the documents state it: one row per (release, task id),
     the first occurrence in document order winning."""
-    rows = flattened_tasks(releases).filter(F.col("task_id").isNotNull())
+    rows = flattened_tasks(releases, compressed, key, blob).filter(F.col("task_id").isNotNull())
     order = F.struct("phase_pos", "task_pos", F.coalesce("sub_pos", F.lit(0)).alias("s"))
-    return (rows.groupBy(F.col("ci_uid").alias("release_uid"), "task_id")
+    return (rows.groupBy(F.col(key).alias(out_key), "task_id")
             .agg(F.min_by("task_type", order).alias("task_type")))
 
 
@@ -46,18 +47,37 @@ def rebuild_task_index(spark: SparkSession, root: str) -> DataFrame:
     return rebuilt_index(read_table(spark, root, "release_docs"))
 
 
-def index_document_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    """Where the live index and the release documents disagree."""
-    docs = rebuilt_index(read_table(spark, root, "release_docs")).withColumnRenamed(
-        "task_type", "doc_type")
-    index = (read_table(spark, root, "task_index").groupBy("release_uid", "task_id")
-             .agg(F.min("task_type").alias("index_type")))
-    joined = docs.join(index, ["release_uid", "task_id"], "full_outer")
+def _mismatch(docs: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """Full comparison of an index with the index the documents state."""
+    docs = docs.withColumnRenamed("task_type", "doc_type")
+    joined = docs.join(index, [key, "task_id"], "full_outer")
     problem = (F.when(F.col("index_type").isNull(), F.lit("unindexed"))
                .when(F.col("doc_type").isNull(), F.lit("no_document"))
                .when(F.col("index_type") != F.col("doc_type"), F.lit("type_differs")))
     return (joined.withColumn("problem", problem).filter(F.col("problem").isNotNull())
-            .select("release_uid", "task_id", "problem", "index_type", "doc_type"))
+            .select(key, "task_id", "problem", "index_type", "doc_type"))
+
+
+def index_document_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Where the live index and the release documents disagree."""
+    docs = rebuilt_index(read_table(spark, root, "release_docs"))
+    index = (read_table(spark, root, "task_index").groupBy("release_uid", "task_id")
+             .agg(F.min("task_type").alias("index_type")))
+    return _mismatch(docs, index, "release_uid")
+
+
+def archive_index_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Where the archive index and the archived release documents disagree.
+
+    The archive index alone decides which archived releases a task action
+    rewrites, exactly as the live index does for live releases; repeated index
+    rows count once.
+    """
+    docs = rebuilt_index(read_table(spark, root, "archive_releases"), compressed=False,
+                         key="releaseid", blob="releasejson", out_key="releaseid")
+    index = (read_table(spark, root, "archive_task_index").groupBy("releaseid", "task_id")
+             .agg(F.min("tasktype").alias("index_type")))
+    return _mismatch(docs, index, "releaseid")
 
 
 def nested_task_audit(spark: SparkSession, root: str) -> DataFrame:

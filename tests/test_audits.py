@@ -288,3 +288,31 @@ def test_read_keeps_unknown_columns(spark, scratch):
     src.withColumn("extra", F.lit("x")).write.parquet(f"{scratch}/task_index.parquet")
     df = read_table(spark, scratch, "task_index")
     assert df.columns == ["task_uid", "task_id", "release_uid", "task_type", "extra"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_archive_index_mismatch(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    docs = {}
+    for r in brute.table(root, "archive_releases"):
+        doc, err = brute.open_doc(r["releasejson"], compressed=False)
+        if err:
+            continue
+        rows = sorted(brute.flatten(doc), key=lambda x: (x[0], x[1], x[2] or 0))
+        for _p, _t, _s, tid, typ, _has in rows:
+            if tid is not None and (r["releaseid"], tid) not in docs:
+                docs[(r["releaseid"], tid)] = typ
+    index = {}
+    for r in brute.table(root, "archive_task_index"):
+        key = (r["releaseid"], r["task_id"])
+        index[key] = min(index.get(key, r["tasktype"]), r["tasktype"])
+    want = []
+    for key in set(docs) | set(index):
+        d, i = docs.get(key), index.get(key)
+        if key not in index:
+            want.append(key + ("unindexed", None, d))
+        elif key not in docs:
+            want.append(key + ("no_document", i, None))
+        elif d != i:
+            want.append(key + ("type_differs", i, d))
+    assert _rows(audit_jobs.archive_index_mismatch(spark, root)) == sorted(want, key=repr)
