@@ -265,12 +265,19 @@ WHERE NOT (name = 'os' AND ci_id IN (SELECT id FROM entities WHERE ci_type = 'in
 # ------------------------------------------------------------- flagship
 
 def rename_then_count_properties(spark: SparkSession, root: str) -> DataFrame:
-    """Rename a type, rename a property on the new type, count rows per (type, name)."""
+    """Rename a type, rename a property on the new type, count rows per (type, name).
+
+    The count needs each property row's owner type anyway, so the property
+    rename is decided on that same join (a ``CASE`` on the owner's type and the
+    name) instead of a second join to the renamed items: one shuffle of the
+    property table, or none when the items are broadcast.
+    """
     ents, props = _ents(spark, root), _props(spark, root)
     ents = ops.rename_type(ents, WEB_SERVER, HTTP_SERVER)
-    props = ops.rename_property(props, ents, HTTP_SERVER, "address", "hostAddress").drop("_renamed")
-    return (props.join(ents.select(F.col("id").alias("ci_id"), "ci_type"), "ci_id")
-            .groupBy("ci_type", "name").agg(F.count(F.lit(1)).alias("rows")))
+    owned = props.select("ci_id", "name").join(ents.select(F.col("id").alias("ci_id"), "ci_type"), "ci_id")
+    renamed = (F.col("ci_type") == F.lit(HTTP_SERVER)) & (F.col("name") == F.lit("address"))
+    owned = owned.withColumn("name", F.when(renamed, F.lit("hostAddress")).otherwise(F.col("name")))
+    return owned.groupBy("ci_type", "name").agg(F.count(F.lit(1)).alias("rows"))
 
 
 RENAME_THEN_COUNT_PROPERTIES_SQL = """
