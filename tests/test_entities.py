@@ -4,7 +4,6 @@ import datetime as dt
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from remodel.jobs import audit_jobs, document_jobs, entity_jobs, mapping_jobs
 from remodel.operators import entities as ops
