@@ -39,9 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts and run folders live there, never on a machine-local disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no cluster: its own scratch folder is shared by all tasks.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="remodel-local-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
