@@ -58,6 +58,8 @@ class MappingError(ValueError):
 
 @dataclass(frozen=True)
 class Action:
+    """One action of a mapping, with its 1-based ``step`` after sorting."""
+
     step: int
     order: int
     type: str
@@ -76,6 +78,8 @@ class Action:
 
 @dataclass(frozen=True)
 class Mapping:
+    """A mapping: its layout (``deploy`` or ``release``) and sorted actions."""
+
     system_type: str
     name: str | None
     actions: tuple = field(default_factory=tuple)

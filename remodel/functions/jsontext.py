@@ -155,6 +155,7 @@ def inflate(blob: bytes) -> bytes:
 
 
 def deflate(data: bytes, level: int = 6) -> bytes:
+    """A complete zlib stream."""
     return zlib.compress(data, level)
 
 
@@ -170,6 +171,7 @@ def blob_to_text(blob: bytes | None, compressed: bool) -> str:
 
 
 def text_to_blob(text: str, compressed: bool) -> bytes:
+    """Text to stored bytes: UTF-8, deflated when ``compressed``."""
     data = text.encode("utf-8")
     return deflate(data) if compressed else data
 

@@ -1,0 +1 @@
+"""Ready-to-run jobs ``(spark, root) -> DataFrame`` over an export folder."""

@@ -1,0 +1 @@
+"""Table-level operators on items, properties and document tables."""

@@ -49,6 +49,7 @@ def step_lookup(renames) -> dict[str, list[int]]:
 
 
 def lookup_map(lookup: dict[str, list[int]]) -> Column:
+    """A literal ``map<string, array<int>>`` column of a step lookup."""
     pairs = []
     for t, steps in sorted(lookup.items()):
         pairs += [F.lit(t), F.array(*[F.lit(s) for s in steps])]

@@ -84,6 +84,8 @@ def _mark_type(properties: DataFrame, entities: DataFrame, ci_type: str) -> Data
 
 @dataclass
 class CopyResult:
+    """The copies made by :func:`copy_entities`."""
+
     entities: DataFrame      # the new item rows only, with ``source_id``
     id_map: DataFrame        # (source_id, id) for every copied item
     count: int               # number of copies

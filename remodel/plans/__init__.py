@@ -1,0 +1 @@
+"""Whole-mapping runs: checks, previews, exact reports, fused execution."""

@@ -59,11 +59,13 @@ def task_program(mapping_or_actions, with_edits: bool = True, probe: str | None
 
 
 def config_program(mapping: Mapping) -> dict[int, Step]:
+    """Step number -> :class:`Step` for every configuration retype."""
     return {a.step: Step(a.step, a.arg("oldValue"), a.arg("newValue"))
             for a in mapping.actions if a.type == CI}
 
 
 def renames_of(program: dict[int, Step]):
+    """The ``(step, old, new)`` renames of a program, in step order."""
     return [(s, p.old_type, p.new_type) for s, p in sorted(program.items())]
 
 

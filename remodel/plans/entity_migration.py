@@ -67,6 +67,8 @@ class _Props:
 
 @dataclass
 class EntityRun:
+    """The migrated items and properties and the exact per-step report."""
+
     entities: DataFrame
     properties: DataFrame
     report: list = field(default_factory=list)   # (step, tbl, rows_affected, message)

@@ -19,6 +19,8 @@ from remodel.plans import entity_migration as em
 
 @dataclass
 class MigrationResult:
+    """The migrated tables of either layout, with report, warnings and rejects."""
+
     tables: dict[str, DataFrame]      # migrated tables, by name
     report: DataFrame                 # (step, tbl, rows_affected, message)
     warnings: DataFrame | None        # skipped field edits (document layout)

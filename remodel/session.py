@@ -26,6 +26,7 @@ BROADCAST_ROWS = 2_000_000
 
 
 def builder(master: str | None = None, app_name: str = "remodel") -> SparkSession.Builder:
+    """A session builder with :data:`RECOMMENDED_CONF` and the web UI off."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)

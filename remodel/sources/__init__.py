@@ -1,0 +1 @@
+"""Reading exports with fixed schemas and publishing migrated tables."""

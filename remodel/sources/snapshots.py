@@ -32,6 +32,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system Spark is configured for."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -49,6 +50,7 @@ def _read_marker(spark: SparkSession, folder: str) -> dict | None:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a snapshot or run folder carries its completion marker."""
     return _read_marker(spark, folder) is not None
 
 

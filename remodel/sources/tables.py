@@ -46,7 +46,7 @@ REPOSITORY_TABLES = ENTITY_TABLES + LIVE_TABLES + ARCHIVE_TABLES
 
 
 class SchemaMismatch(ValueError):
-    pass
+    """A table whose declared columns are missing or typed differently."""
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -65,6 +65,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_path(root: str, name: str) -> str:
+    """Where an export keeps one table."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -74,6 +75,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    """Several tables of one store, each checked against its schema."""
     return {name: read_table(spark, root, name) for name in names}
 
 
