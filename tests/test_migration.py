@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from remodel.actions import Mapping
@@ -485,3 +486,39 @@ def test_fused_documents_equal_sequential(spark, scratch, seed):
         # Same JSON value with the same key order everywhere.
         assert json.dumps(doc) == json.dumps(want), uid
     assert {(int(k), s) for t, k, s in map(tuple, run.rejected_documents().collect())} == rejected
+
+
+def test_single_action_preview_equals_applied(spark, sf):
+    e, p = _tables(spark, sf)
+    mapping = _mapping(sf, 102)
+    for act in mapping.actions:
+        alone = Mapping("deploy", None, (act.__class__(1, 1, act.type, act.action, act.properties,
+                                                        act.message, act.edits),))
+        preview = {r["step"]: r["rows"] for r in em.preview_entity_mapping(e, p, alone).collect()}
+        report = em.run_entity_mapping(e, p, alone, materialize=False).report
+        # A delete changes two tables; its preview counts the items.
+        applied = [n for _s, t, n, _m in report if t == "entities" or act.type == "ci_property"]
+        if act.type == "ci_property" and act.action == "create":
+            applied = [n for _s, t, n, _m in report]
+        assert preview[1] == applied[-1], act
+
+
+def test_unselected_documents_keep_their_bytes(spark, sf):
+    mapping = _mapping(sf, 201)
+    tables = {n: spark.read.parquet(f"{sf}/{n}.parquet") for n in
+              ("configurations", "release_docs", "task_index", "task_backups", "archive_releases",
+               "archive_task_index")}
+    run = dm.run_document_mapping(tables, mapping)
+    out = run.tables()
+    for name, keys, blob in (("release_docs", ["ci_uid"], "content"),
+                             ("task_backups", ["task_id", "ci_uid"], "content"),
+                             ("archive_releases", ["releaseid"], "releasejson"),
+                             ("configurations", ["ci_uid"], "content")):
+        # Every row the run did not change is published with its stored bytes.
+        from remodel.operators.documents import rewritten_content
+        unchanged = rewritten_content(getattr(run, name).filter(~F.col("r.changed")), blob)
+        assert unchanged.select(*keys, blob).exceptAll(tables[name].select(*keys, blob)).count() == 0, name
+        changed = rewritten_content(getattr(run, name).filter(F.col("r.changed")), blob)
+        assert changed.select(*keys, blob).exceptAll(tables[name].select(*keys, blob)).count() == \
+            changed.count(), name
+        assert out[name].count() == tables[name].count(), name
