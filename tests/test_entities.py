@@ -126,6 +126,8 @@ SQL_JOBS = [
     ("rename_chain_lookup", entity_jobs.rename_chain_lookup, entity_jobs.RENAME_CHAIN_LOOKUP_SQL),
     ("preview_accuracy", entity_jobs.preview_accuracy, entity_jobs.PREVIEW_ACCURACY_SQL),
     ("preview_entity_mapping", mapping_jobs.preview_entity_mapping, mapping_jobs.PREVIEW_ENTITY_MAPPING_SQL),
+    ("migrate_entities", mapping_jobs.migrate_entities, mapping_jobs.MIGRATE_ENTITIES_SQL),
+    ("migration_report", mapping_jobs.migration_report, mapping_jobs.MIGRATION_REPORT_SQL),
     ("preview_document_mapping", document_jobs.preview_document_mapping,
      document_jobs.PREVIEW_DOCUMENT_MAPPING_SQL),
     ("affected_documents", document_jobs.affected_documents, document_jobs.AFFECTED_DOCUMENTS_SQL),
