@@ -128,6 +128,9 @@ SQL_JOBS = [
     ("preview_entity_mapping", mapping_jobs.preview_entity_mapping, mapping_jobs.PREVIEW_ENTITY_MAPPING_SQL),
     ("migrate_entities", mapping_jobs.migrate_entities, mapping_jobs.MIGRATE_ENTITIES_SQL),
     ("migration_report", mapping_jobs.migration_report, mapping_jobs.MIGRATION_REPORT_SQL),
+    ("resume_migration", mapping_jobs.resume_migration, mapping_jobs.RESUME_MIGRATION_SQL),
+    ("write_migrated_snapshot", mapping_jobs.write_migrated_snapshot, mapping_jobs.WRITE_MIGRATED_SNAPSHOT_SQL),
+    ("snapshot_diff", mapping_jobs.snapshot_diff, mapping_jobs.SNAPSHOT_DIFF_SQL),
     ("preview_document_mapping", document_jobs.preview_document_mapping,
      document_jobs.PREVIEW_DOCUMENT_MAPPING_SQL),
     ("affected_documents", document_jobs.affected_documents, document_jobs.AFFECTED_DOCUMENTS_SQL),
