@@ -19,11 +19,13 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def ents(spark, rows):
+    """Items made up for the test: (id, type, parent) with filler columns."""
     return spark.createDataFrame([(i, t, f"n{i}", p, "tok", T0, "u", None, None, f"/p/{i}", None)
                                   for i, t, p in rows], ENT_SCHEMA)
 
 
 def props(spark, rows):
+    """Property rows made up for the test: (id, item, name, string value)."""
     return spark.createDataFrame([(i, c, n, v, None, None, None) for i, c, n, v in rows], PROP_SCHEMA)
 
 

@@ -203,6 +203,7 @@ def test_document_publish_gate(spark, sf, scratch):
 
 def test_document_publish_when_clean(spark, scratch):
     import zlib
+    # A release made up for the test.
     release = {"id": "R1", "phases": [{"tasks": [
         {"id": "T1", "pythonScript": {"type": "a.Old", "n": 1.50, "big": 123456789012345678901234567890}},
         {"id": "T2", "pythonScript": {"type": "b.Other"}},
@@ -252,6 +253,7 @@ def test_stream_restart_has_no_duplicates(spark, sf, scratch):
 
 
 def _random_case(rng):
+    # Items, properties and a mapping made up for the test.
     types = ["A", "B", "C", "D"]
     names = ["p", "q", "r"]
     ents = []
