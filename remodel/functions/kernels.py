@@ -75,6 +75,26 @@ def _arrow(spark_type):
     return to_arrow_type(spark_type)
 
 
+def _clean(value):
+    """Replace unpaired surrogates (legal in JSON escapes, not in UTF-8) by U+FFFD."""
+    if isinstance(value, str):
+        return value.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
+    if isinstance(value, list):
+        return [_clean(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _clean(v) for k, v in value.items()}
+    return value
+
+
+def _to_arrow(rows: list, arrow_type):
+    """Rows to an Arrow array; text Arrow cannot carry is cleaned rather than
+    failing the whole batch."""
+    try:
+        return pa.array(rows, type=arrow_type)
+    except (UnicodeEncodeError, pa.ArrowInvalid):
+        return pa.array([_clean(r) for r in rows], type=arrow_type)
+
+
 def _once(kernel):
     """Mark a kernel so Catalyst evaluates it once per row.
 
@@ -114,7 +134,7 @@ def decode_column(compressed: bool, check_object: bool):
                 except (ValueError, RecursionError):
                     error = J.CORRUPT
             rows.append({"json": None if (error and not check_object) else text, "error": error})
-        return pa.array(rows, type=out_type)
+        return _to_arrow(rows, out_type)
 
     return _once(decode)
 
@@ -143,7 +163,7 @@ def health_column(compressed: bool):
                 out.append(None)
             except J.BadDocument as bad:
                 out.append(bad.reason)
-        return pa.array(out, type=pa.string())
+        return _to_arrow(out, pa.string())
 
     return _once(health)
 
@@ -164,7 +184,7 @@ def script_type_column(compressed: bool, parent: str = "pythonScript"):
             script = doc.get(parent)
             kind = script.get("type") if isinstance(script, dict) else None
             out.append(kind if isinstance(kind, str) else None)
-        return pa.array(out, type=pa.string())
+        return _to_arrow(out, pa.string())
 
     return _once(script_type)
 
@@ -228,7 +248,7 @@ def tasks_column(compressed: bool, parent: str = "pythonScript"):
                 rows.append({"error": None, "tasks": release_tasks(doc, parent)})
             except J.BadDocument as bad:
                 rows.append({"error": bad.reason, "tasks": None})
-        return pa.array(rows, type=out_type)
+        return _to_arrow(rows, out_type)
 
     return _once(tasks)
 
@@ -254,7 +274,7 @@ def root_fields_column(compressed: bool):
                 "root_type_kind": J.kind(root_type) if "type" in doc else None,
                 "fields": [{"field": k, "kind": J.kind(v)} for k, v in doc.items()],
             })
-        return pa.array(rows, type=out_type)
+        return _to_arrow(rows, out_type)
 
     return _once(root_fields)
 
@@ -418,6 +438,6 @@ def rewrite_column(program: dict, shape: str, compressed: bool):
     def rewrite_batch(blobs: pa.Array, steps: pa.Array) -> pa.Array:
         rows = [rewrite(b, s, program, shape, compressed)
                 for b, s in zip(blobs.to_pylist(), steps.to_pylist())]
-        return pa.array(rows, type=out_type)
+        return _to_arrow(rows, out_type)
 
     return _once(rewrite_batch)
