@@ -154,3 +154,16 @@ def test_edit_object_in_list_order_and_atomic():
 def test_bad_edit_constants(action, props):
     with pytest.raises(V.BadValue):
         E.prepare_edit(action, props)
+
+
+def test_unpaired_surrogates_survive_a_rewrite():
+    import zlib
+    from remodel.functions import kernels as K
+    # A made-up release whose text holds an escaped unpaired surrogate.
+    text = '{"phases":[{"tasks":[{"id":"t\\ud800","pythonScript":{"type":"a","s":"\\udc00x"}}]}]}'
+    out = K.rewrite(zlib.compress(text.encode()), [1], {1: K.Step(1, "a", "b")}, "release", True)
+    assert out["changed"] and not out["rejects"]
+    value, _ = J.loads(zlib.decompress(out["content"]).decode("utf-8"))
+    assert value["phases"][0]["tasks"][0]["pythonScript"] == {"s": "\udc00x", "type": "b"}
+    arrow = K._to_arrow([out], K._arrow(K.REWRITE))
+    assert arrow[0]["objects"][0]["task_id"].as_py() == "t���"
