@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remodel.session import cut_lineage, cut_lineage_counted
+from remodel.session import cut_lineage_counted
 
 
 def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | None = None
@@ -36,7 +36,7 @@ def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | Non
     links = (entities.filter(~is_type & F.col("parent_id").isNotNull())
              .select("id", F.col("parent_id").alias("node"))
              .persist())
-    frontier = cut_lineage(roots)
+    frontier = roots
     found = []
     depth = 0
     while max_levels is None or depth < max_levels:
