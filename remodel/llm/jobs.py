@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remodel.llm import identifiers, langid, lexicon, mixing, repeats, tokenfiles, toxicity
+from remodel.llm import (identifiers, langid, lexicon, mixing, neardup, repeats, tokenfiles, topk, toxicity,
+                         veclinks, vectors)
 from remodel.session import new_run_dir
 
 END_OF_DOCUMENT = 1
@@ -84,3 +85,21 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(identifiers.KINDS, 1)),
         F.sha2(identifiers.spans_text(F.col("seeds")).cast("binary"), 256).alias("base_sha256"),
         identifiers.spans_text(F.sort_array(F.concat("seeds", "found"))).alias("spans"))
+
+
+def search_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest whole-number inner products of every hundredth vector with all others."""
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double"))
+    # floor would turn a value that is not a number into one
+    table = spark.read.parquet(f"{root}/embeddings.parquet").where(vectors.usable("embedding"))
+    return topk.top_products(table.withColumn("v", whole), F.col("vec_id") % 100 == 0)
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near or exact copies that each document belongs to."""
+    return neardup.near_duplicates(_documents(spark, root)).select("doc_id", "class_id", "kept")
+
+
+def link_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of vectors that point nearly the same way."""
+    return veclinks.near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
