@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import textbuf
+from remodel.llm.shared import bound_batches
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -127,6 +128,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> By
     Up to about ``texts_per_language`` texts of each language, picked by a hash
     of the text, give ``WINDOWS_PER_TEXT`` windows each from all over the text.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null and length(text) > 0").select("text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
@@ -163,6 +165,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -
     unknown = F.lit("und"), F.lit(0.0)
     if network is None:
         return docs.withColumns(dict(zip(("lang_pred", "score"), unknown)))
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.arrow_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))

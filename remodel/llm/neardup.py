@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from remodel.llm import textbuf
 from remodel.llm.components import components
+from remodel.llm.shared import bound_batches
 from remodel.session import cut_lineage
 
 WORDS = 5
@@ -203,6 +204,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     its row; ``copy`` identifies the text. Null texts and texts without words
     are classes of their own. Rows that agree in id and text are kept or left together.
     """
+    bound_batches(docs.sparkSession)
     words = F.col(text).rlike("[^\\x20\\x09-\\x0D]")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.when(words, F.xxhash64(text)).alias("copy"),
                        F.col(text).alias("text"))

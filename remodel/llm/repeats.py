@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import textbuf
+from remodel.llm.shared import bound_batches
 from remodel.session import cut_lineage
 
 WINDOW = 3
@@ -88,6 +89,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Rows that agree in id and text are one document and are treated alike;
     rows without an id come first.
     """
+    bound_batches(docs.sparkSession)
     kept = docs.drop("lines_removed")
     marked = kept.withColumns({
         "_doc": F.col(doc_id).cast("long"), "_copy": F.xxhash64(doc_id, text)})

@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 from remodel.session import new_run_dir
 
 
+ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+                 "spark.sql.execution.arrow.maxBytesPerBatch": "16777216"}
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, so that a task's memory does not depend on how long they are."""
+    for key, most in ARROW_BATCHES.items():
+        spark.conf.set(key, most)
+
+
 def share_file(spark: SparkSession, label: str, data: bytes) -> str:
     """Put a small file where every task gets a local copy; returns its name for SparkFiles.
 

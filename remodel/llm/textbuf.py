@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -66,7 +66,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(22, int(n).bit_length()))
+    return _powers(1 << max(21, int(n).bit_length()))
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remodel.llm import bpe, textbuf
+from remodel.llm.shared import bound_batches
 
 IDS_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
@@ -94,6 +95,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
     table of files: ``file``, ``part`` (their order), ``docs``, ``tokens``.
     Null texts count as empty; null ids come first; repeated ids all stay.
     """
+    bound_batches(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = bpe.load(tokenizer)
