@@ -49,7 +49,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _documents(spark, root).select("doc_id", "text", held_out.alias("held_out"))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.labelled_texts(docs, labels.where(~held_out)))
     return toxicity.score_documents(docs, model).select(
         "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -3,8 +3,7 @@
 A linear classifier over the n-grams a text contains. Each n-gram counts with
 its naive Bayes log-count ratio, how much likelier it is in toxic texts than
 in clean ones, and logistic regression on those scaled features learns how far
-to trust each. The ratios come from every training text; the regression is fitted on a
-bounded sample of them.
+to trust each. The model is fitted on a bounded number of labelled texts.
 """
 
 from __future__ import annotations
@@ -19,35 +18,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import textbuf
+from remodel.llm.shared import bound_batches
+from remodel.session import cut_lineage
 
 SIZES = (4, 5, 6)
 BUCKET_BITS = 18
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 20_000
+LEAST_RATIO = 1.0
 
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += 32
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gram_buckets(s: textbuf.Slice, wanted: np.ndarray | None = None) -> np.ndarray:
-    """Distinct ``document << BUCKET_BITS | bucket`` numbers of a slice's n-grams, ascending.
+def _grams(s: textbuf.Slice) -> Iterator[tuple[int, np.ndarray]]:
+    """For each n-gram size, the bucket of the n-gram that begins at each byte.
 
-    N-grams are runs of bytes, ASCII letters folded to lower case, and never
-    span two documents. ``wanted`` marks the buckets to look for, all by default.
+    N-grams are runs of bytes with ASCII letters folded to lower case. Those
+    that would run into the next document are for the caller to leave out.
     """
     data = _FOLD[s.data]
-    last = np.repeat(s.bounds[1:], np.diff(s.bounds))
-    found = []
-    gram = data.copy()
+    gram = data
     for size in range(2, max(SIZES) + 1):
         gram = gram[:-1] | data[size - 1:] << np.uint64(8 * (size - 1))
-        if size not in SIZES or not len(gram):
-            continue
-        bucket = (textbuf.mix(gram * _SPREAD + np.uint64(size)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-        inside = np.arange(len(gram)) + size <= last[:len(gram)]
-        at = np.flatnonzero(inside if wanted is None else inside & wanted[bucket])
-        found.append((np.searchsorted(s.bounds, at, "right") - 1) << BUCKET_BITS | bucket[at])
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        if size in SIZES:
+            yield size, ((gram + np.uint64(size)) * _SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+
+
+def gram_buckets(s: textbuf.Slice, wanted: np.ndarray) -> np.ndarray:
+    """Distinct ``document << BUCKET_BITS | bucket`` numbers, ascending, of the wanted buckets' n-grams."""
+    found = [np.zeros(0, np.int64)]
+    for size, bucket in _grams(s):
+        at = np.flatnonzero(wanted[bucket])
+        doc = np.searchsorted(s.bounds, at, "right") - 1
+        inside = at + size <= s.bounds[doc + 1]
+        found.append(doc[inside] << BUCKET_BITS | bucket[at[inside]])
+    return np.unique(np.concatenate(found))
 
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
@@ -58,11 +64,12 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             label = batch.column(1).to_numpy(zero_copy_only=False)
             for s in textbuf.text_slices(batch.column(0)):
-                pairs = gram_buckets(s)
-                toxic = label[s.first + (pairs >> BUCKET_BITS)] == 1
-                bucket = pairs & (1 << BUCKET_BITS) - 1
-                for k, of in enumerate((~toxic, toxic)):
-                    counts[k] += np.bincount(bucket[of], minlength=counts.shape[1])
+                grams = list(_grams(s))
+                for k in range(len(s)):
+                    present = np.zeros(1 << BUCKET_BITS, bool)
+                    for size, bucket in grams:
+                        present[bucket[s.bounds[k]:max(s.bounds[k], s.bounds[k + 1] - size + 1)]] = True
+                    counts[int(label[s.first + k])][np.flatnonzero(present)] += 1
         at = np.flatnonzero(counts.any(0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(at), pa.array(counts[0, at]), pa.array(counts[1, at])], ["bucket", "clean", "toxic"])
@@ -85,12 +92,15 @@ class Model:
 
 
 def _ratios(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:
-    """Log-count ratios, 0 where a likelihood-ratio test puts the difference down to chance."""
+    """Log-count ratios, 0 where they are below ``LEAST_RATIO`` or may be due to chance.
+
+    A likelihood-ratio test tells chance apart.
+    """
     ratio = np.log((toxic + 0.5) / (all_toxic + 1)) - np.log((clean + 0.5) / (all_clean + 1))
     share = all_toxic / (all_toxic + all_clean)
     expected = (clean + toxic) * share, (clean + toxic) * (1 - share)
     surprise = 2 * sum(n * np.log(np.maximum(n, 1e-9) / e) for n, e in zip((toxic, clean), expected))
-    return np.where(surprise >= 2 * np.log(len(ratio)), ratio, 0.0)
+    return np.where((surprise >= 2 * np.log(len(ratio))) & (abs(ratio) >= LEAST_RATIO), ratio, 0.0)
 
 
 def _regress(doc: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, columns: int,
@@ -110,14 +120,24 @@ def _regress(doc: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.n
     return w, b
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Learn from all rows of ``text`` and ``label`` (0 or 1).
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` and ``label`` of up to ``rows`` labelled documents, picked by a hash of ``doc_id``.
+
+    The bound lets the labels go to every task, so no text is shuffled.
+    """
+    chosen = labels.where("label is not null and doc_id is not null").select("doc_id", "label") \
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def fit(labelled: DataFrame) -> Model:
+    """Learn from rows of ``text`` and ``label`` (0 or 1), as :func:`labelled_texts` gives them.
 
-    Ratios use every row. The regression uses up to ``sample_rows`` rows,
-    picked by a hash of the text. Rows without a label are left out; with a
-    single label, or none, every text scores that label's share.
+    Rows without a label are left out; with a single label, or none, every
+    text scores that label's share.
     """
-    labelled = labelled.where(F.col("label").isNotNull()).select("text", "label")
+    bound_batches(labelled.sparkSession)
+    labelled = cut_lineage(labelled.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int")))
     totals = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     rows, toxic = int(totals[0]), int(totals[1])
     weights = np.zeros(1 << BUCKET_BITS)
@@ -134,17 +154,15 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
             for s in textbuf.text_slices(batch.column(0)):
                 pairs = gram_buckets(s, scale != 0)
                 edge = np.searchsorted(pairs, np.arange(len(s) + 1) << BUCKET_BITS)
-                lists = pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)),
-                                                 pa.array(pairs & (1 << BUCKET_BITS) - 1))
+                buckets = pa.py_buffer((pairs & (1 << BUCKET_BITS) - 1).astype("<i4"))
+                lists = pa.Array.from_buffers(pa.binary(), len(s), [
+                    None, pa.py_buffer((4 * edge).astype(np.int32)), buckets])
                 yield pa.RecordBatch.from_arrays([lists, batch.column(1).slice(s.first, len(s))],
                                                  ["buckets", "label"])
 
-    share = min(1.0, sample_rows / rows)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = chosen.select("text", F.col("label").cast("int")).mapInArrow(
-        entries, "buckets array<long>, label int").limit(2 * sample_rows).toPandas()
-    size = sample.buckets.map(len).to_numpy()
-    bucket = np.concatenate([*sample.buckets, np.zeros(0, np.int64)]).astype(np.int64)
+    sample = labelled.mapInArrow(entries, "buckets binary, label int").toPandas()
+    size = sample.buckets.map(len).to_numpy(int) // 4
+    bucket = np.frombuffer(b"".join(sample.buckets), "<i4")
     doc = np.repeat(np.arange(len(sample)), size)
     used, column = np.unique(bucket, return_inverse=True)
     w, constant = _regress(doc, column, scale[bucket], sample.label.to_numpy(float), len(used))
@@ -157,6 +175,7 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text", score: st
 
     All other columns stay; null and empty texts score as texts without any n-gram.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(T.DoubleType())
