@@ -24,7 +24,7 @@ HAS_WORDS = "[^\\x20\\x09-\\x0D]"
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that a classifier trained on the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.labelled_texts(docs, labels))
     return toxicity.score_documents(docs, model, score="_score").where("_score < 0.5").drop("_score")
 
 
