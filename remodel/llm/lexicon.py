@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import bpe, textbuf
-from remodel.llm.shared import share_file
+from remodel.llm.shared import bound_batches, share_file
+from remodel.session import cut_lineage
 
 LEXICON_WORDS = 1 << 16
 
@@ -32,7 +33,7 @@ def word_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = bpe.load(tokenizer)
         for batch in batches:
-            for s in textbuf.text_slices(batch.column(0), 4 * textbuf.SLICE_BYTES):
+            for s in textbuf.text_slices(batch.column(0)):
                 s, _, special = pairs.segments(s)
                 starts, ends = bpe.split_words(s, pairs.keep_blanks)
                 keys = textbuf.span_hashes(textbuf.prefix_sums(s.data), starts, ends)
@@ -179,7 +180,9 @@ def decoder(tokenizer: str):
 def share_lexicon(docs: DataFrame, tokenizer: str, text: str = "text",
                   words: int = LEXICON_WORDS) -> str:
     """Compile the ``words`` most frequent words of all texts and give the file to every task."""
-    top = word_counts(docs, tokenizer, text).orderBy(F.desc("n"), "word").limit(words)
+    bound_batches(docs.sparkSession)
+    # written first: collecting an ordered limit would send every task's own top words to the driver
+    top = cut_lineage(word_counts(docs, tokenizer, text).orderBy(F.desc("n"), "word").limit(words))
     data = compile_lexicon((bytes(r.word) for r in top.collect()), bpe.load(tokenizer))
     return share_file(docs.sparkSession, "lexicon", data)
 
