@@ -67,6 +67,7 @@ class Action:
     properties: dict
     message: str | None = None
     edits: tuple = ()
+    shaped: bool = True
 
     @property
     def kind(self) -> str:
@@ -105,15 +106,17 @@ class Mapping:
         keyed.sort(key=lambda item: item[0])  # stable: ties keep list order
         actions = []
         for step, (order, _pos, raw) in enumerate(keyed, start=1):
-            edit_list = raw.get("contentActions") or []
+            edit_list, arguments = raw.get("contentActions") or [], raw.get("properties") or {}
+            shaped = isinstance(edit_list, list) and isinstance(arguments, dict)
             actions.append(Action(
                 step=step,
                 order=order,
                 type=str(raw.get("type") or "").strip().lower(),
                 action=str(raw.get("action") or "").strip().lower(),
-                properties=dict(raw.get("properties") or {}),
+                properties=dict(arguments) if shaped else {},
                 message=values.as_text(raw.get("message")),
-                edits=tuple(e if isinstance(e, dict) else {} for e in edit_list),
+                edits=tuple(e if isinstance(e, dict) else {} for e in edit_list) if shaped else (),
+                shaped=shaped,
             ))
         return Mapping(system, doc.get("name"), tuple(actions))
 
@@ -149,6 +152,8 @@ def prepared_edits(act: Action) -> tuple:
     """The task action's field edits, parsed; raises MappingError on the first bad one."""
     out = []
     for pos, raw in enumerate(act.edits, start=1):
+        if not isinstance(raw.get("properties") or {}, dict):
+            raise MappingError(act.step, f"field edit {pos}: properties must be an object")
         try:
             out.append(_edits.prepare_edit(values.as_text(raw.get("action")) or "",
                                            dict(raw.get("properties") or {})))
@@ -158,7 +163,9 @@ def prepared_edits(act: Action) -> tuple:
 
 
 def check_action(act: Action, system_type: str) -> None:
-    """Check one action's pair, required arguments and constants."""
+    """Check one action's shape, pair, required arguments and constants."""
+    if not act.shaped:
+        raise MappingError(act.step, "properties must be an object and contentActions a list")
     if (act.type, act.action) not in VALID_PAIRS[system_type]:
         raise MappingError(act.step, f"{act.kind} is not supported for {system_type}")
     for key in REQUIRED[(act.type, act.action)]:

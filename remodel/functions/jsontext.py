@@ -65,7 +65,14 @@ def loads(text: str):
         raw.append(True)
         return RawNumber(literal)
 
-    value = json.loads(text, parse_float=keep_float, parse_constant=_reject_constant)
+    def keep_int(literal):
+        # Python reads -0 as 0 and refuses integers of more than a few thousand digits
+        if literal != "-0" and len(literal) < 1000:
+            return int(literal)
+        raw.append(True)
+        return RawNumber(literal)
+
+    value = json.loads(text, parse_float=keep_float, parse_int=keep_int, parse_constant=_reject_constant)
     return value, bool(raw)
 
 

@@ -21,7 +21,7 @@ SERVER_PATTERN = r"^Configuration/Custom/Configuration([0-9]+)$"
 def flattened_tasks(releases: DataFrame, compressed: bool = True, key: str = "ci_uid",
                     blob: str = "content") -> DataFrame:
     """One row per task of every decodable release, first level and one below."""
-    listed = spread(releases, key).select(key, K.tasks_column(compressed)(F.col(blob)).alias("t"))
+    listed = spread(releases).select(key, K.tasks_column(compressed)(F.col(blob)).alias("t"))
     return listed.select(key, F.inline("t.tasks"))
 
 
@@ -49,11 +49,12 @@ def rebuild_task_index(spark: SparkSession, root: str) -> DataFrame:
 
 def _mismatch(docs: DataFrame, index: DataFrame, key: str) -> DataFrame:
     """Full comparison of an index with the index the documents state."""
-    docs = docs.withColumnRenamed("task_type", "doc_type")
-    joined = docs.join(index, [key, "task_id"], "full_outer")
-    problem = (F.when(F.col("index_type").isNull(), F.lit("unindexed"))
-               .when(F.col("doc_type").isNull(), F.lit("no_document"))
-               .when(F.col("index_type") != F.col("doc_type"), F.lit("type_differs")))
+    # a task or an index row may be there without a type, so presence is marked apart
+    docs = docs.withColumnRenamed("task_type", "doc_type").withColumn("in_doc", F.lit(True))
+    joined = docs.join(index.withColumn("in_index", F.lit(True)), [key, "task_id"], "full_outer")
+    problem = (F.when(F.col("in_index").isNull(), F.lit("unindexed"))
+               .when(F.col("in_doc").isNull(), F.lit("no_document"))
+               .when(~F.col("index_type").eqNullSafe(F.col("doc_type")), F.lit("type_differs")))
     return (joined.withColumn("problem", problem).filter(F.col("problem").isNotNull())
             .select(key, "task_id", "problem", "index_type", "doc_type"))
 
@@ -96,7 +97,7 @@ def document_field_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _root_fields(spark, root):
-    cfg = spread(read_table(spark, root, "configurations"), "ci_uid")
+    cfg = spread(read_table(spark, root, "configurations"))
     return cfg.select("ci_uid", "ci_type", K.root_fields_column(True)(F.col("content")).alias("f"))
 
 
@@ -129,7 +130,7 @@ def server_references(spark: SparkSession, root: str) -> DataFrame:
 
 def backup_drift(spark: SparkSession, root: str) -> DataFrame:
     """Task backups whose script type no longer matches the live task."""
-    backups = spread(read_table(spark, root, "task_backups"), "ci_uid")
+    backups = spread(read_table(spark, root, "task_backups"))
     typed = backups.select("task_id", "ci_uid",
                            K.script_type_column(True)(F.col("content")).alias("backup_type"))
     live = (flattened_tasks(read_table(spark, root, "release_docs")).filter(F.col("has_script"))
@@ -147,7 +148,7 @@ def undecodable_documents(spark: SparkSession, root: str) -> DataFrame:
                                        ("release_docs", "ci_uid", "content", True),
                                        ("task_backups", "task_id", "content", True),
                                        ("archive_releases", "releaseid", "releasejson", False)):
-        df = spread(read_table(spark, root, tbl), key)
+        df = spread(read_table(spark, root, tbl))
         parts.append(df.select(F.lit(tbl).alias("tbl"), F.col(key).cast("string").alias("doc_key"),
                                K.health_column(compressed)(F.col(blob)).alias("reason"))
                      .filter(F.col("reason").isNotNull()))

@@ -57,7 +57,7 @@ def decode_archive_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Compress decoded JSON text back into live-store blobs; decoding restores it."""
-    docs = spread(_t(spark, root, "release_docs"), "ci_uid")
+    docs = spread(_t(spark, root, "release_docs"))
     decoded = docs.withColumn("json", K.decode_column(True, check_object=False)(F.col("content"))["json"])
     return D.encode_documents(decoded, "json", "content", compressed=True).select("ci_uid", "content")
 
@@ -126,7 +126,7 @@ def edit_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def retype_configurations(spark: SparkSession, root: str) -> DataFrame:
     """Rename a configuration type in the type column and the document root."""
-    cfg = spread(_t(spark, root, "configurations"), "ci_uid")
+    cfg = spread(_t(spark, root, "configurations"))
     old, new = "legacy.BuildServer", "ci.BuildServer"
     program = {1: Step(1, old, new)}
     steps = F.when(F.col("ci_type") == F.lit(old), F.array(F.lit(1)))

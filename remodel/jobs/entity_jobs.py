@@ -215,14 +215,16 @@ def delete_entities(spark: SparkSession, root: str) -> DataFrame:
     """Delete the brokers and their property rows; report removed and kept rows."""
     ents, props = _ents(spark, root), _props(spark, root)
     kept, props_left, deleted, props_gone = ops.delete_entities(ents, props, BROKER)
-    flag = ents.select(F.lit("entities").alias("tbl"),
-                       F.coalesce(F.col("ci_type") == F.lit(BROKER), F.lit(False)).alias("gone"))
+    flag = ents.select(F.coalesce(F.col("ci_type") == F.lit(BROKER), F.lit(False)).alias("gone"))
     gone_ids = deleted.select(F.col("id").alias("ci_id"), F.lit(True).alias("gone")).distinct()
     pflag = (props.select("ci_id").join(gone_ids, "ci_id", "left")
-             .select(F.lit("ci_properties").alias("tbl"),
-                     F.coalesce("gone", F.lit(False)).alias("gone")))
-    return (flag.unionByName(pflag).groupBy("tbl")
-            .agg(F.count_if("gone").alias("rows_deleted"), F.count_if(~F.col("gone")).alias("rows_left")))
+             .select(F.coalesce("gone", F.lit(False)).alias("gone")))
+
+    def counts(flags: DataFrame, tbl: str) -> DataFrame:
+        return flags.agg(F.count_if("gone").alias("rows_deleted"), F.count_if(~F.col("gone")).alias("rows_left")) \
+            .select(F.lit(tbl).alias("tbl"), "rows_deleted", "rows_left")
+
+    return counts(flag, "entities").unionByName(counts(pflag, "ci_properties"))
 
 
 DELETE_ENTITIES_SQL = """

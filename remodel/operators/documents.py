@@ -133,7 +133,7 @@ def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,
     selected by every step of ``program``. Rows no step selects pass through
     unopened.
     """
-    docs = spread(docs, key)
+    docs = spread(docs)
     if steps is None:
         all_steps = F.array(*[F.lit(s) for s in sorted(program)])
         framed = docs.withColumn("_steps", all_steps)
@@ -166,7 +166,7 @@ def decode_documents(docs: DataFrame, key: str, blob: str, compressed: bool,
                      check_object: bool = False) -> DataFrame:
     """``(key, json, error)``: stored blobs as text; ``error`` is ``null``,
     ``corrupt`` or (with ``check_object``) ``not_object``."""
-    decoded = spread(docs, key).select(key, K.decode_column(compressed, check_object)(F.col(blob)).alias("_d"))
+    decoded = spread(docs).select(key, K.decode_column(compressed, check_object)(F.col(blob)).alias("_d"))
     return decoded.select(key, F.col("_d.json").alias("json"), F.col("_d.error").alias("error"))
 
 

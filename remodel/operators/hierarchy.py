@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remodel.session import cut_lineage_counted
+from remodel.session import cut_lineage, cut_lineage_counted
 
 
-def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | None = None
-                        ) -> DataFrame:
+def descendants_of_type(entities: DataFrame, ci_type: str) -> DataFrame:
     """``(id, ancestor_id, depth)`` for every item of another type below an item of ``ci_type``.
 
     ``depth`` counts parent steps to the nearest such ancestor (1 for a child).
@@ -29,17 +28,15 @@ def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | Non
     is_type = F.coalesce(F.col("ci_type") == F.lit(ci_type), F.lit(False))
     roots = entities.filter(is_type).select(F.col("id").alias("ancestor_id"),
                                             F.col("id").alias("node"))
-    # Child links, kept for every level; if an executor is lost they are
-    # recomputed from the scan. They are not pre-partitioned by parent: a parent
+    # Child links, written once for all levels. They are not pre-partitioned by parent: a parent
     # with a huge number of children would then sit in one task, while each
     # level's join left to adaptive execution splits such a skewed key.
-    links = (entities.filter(~is_type & F.col("parent_id").isNotNull())
-             .select("id", F.col("parent_id").alias("node"))
-             .persist())
+    links = cut_lineage(entities.filter(~is_type & F.col("parent_id").isNotNull())
+                        .select("id", F.col("parent_id").alias("node")))
     frontier = roots
     found = []
     depth = 0
-    while max_levels is None or depth < max_levels:
+    while True:
         depth += 1
         level, rows = cut_lineage_counted(
             frontier.join(links, "node")
@@ -48,7 +45,6 @@ def descendants_of_type(entities: DataFrame, ci_type: str, max_levels: int | Non
             break
         found.append(level)
         frontier = level.select(F.col("id").alias("node"), "ancestor_id")
-    links.unpersist()
     if not found:
         return entities.sparkSession.createDataFrame([], "id bigint, ancestor_id bigint, depth int")
     out = found[0]

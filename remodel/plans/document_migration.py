@@ -177,7 +177,7 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
         return D.rewrite_documents(df, key, blob, steps, program, shape, compressed, steps_key)
 
     config_lookup = D.step_lookup(renames_of(configs))
-    cfg = spread(tables["configurations"], "ci_uid")
+    cfg = spread(tables["configurations"])
     if config_lookup:
         cfg_steps = cfg.withColumn("_steps", F.try_element_at(D.lookup_map(config_lookup), F.col("ci_type")))
     else:

@@ -96,7 +96,7 @@ def cut_lineage_all(frames: dict) -> dict:
     return dict(zip(names, written))
 
 
-def spread(df, key: str | None = None):
+def spread(df):
     """Give a frame at least one partition per core before Python-heavy work.
 
     Large inputs already arrive in many partitions and are left alone; a table
@@ -105,4 +105,4 @@ def spread(df, key: str | None = None):
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism, key) if key else df.repartition(parallelism)
+    return df.repartition(parallelism)

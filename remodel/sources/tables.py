@@ -114,11 +114,12 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
 
 def load_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table, without opening any document column."""
-    parts = [df.select(F.lit(name).alias("tbl")) for name, df in tables.items()]
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("tbl"), "rows")
+             for name, df in tables.items()]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return union.groupBy("tbl").agg(F.count(F.lit(1)).alias("rows"))
+    return union
 
 
 # Short name for reading every table of an export.
