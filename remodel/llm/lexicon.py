@@ -177,12 +177,27 @@ def decoder(tokenizer: str):
     return decode
 
 
+def frequent_words(counts: DataFrame, words: int) -> DataFrame:
+    """The ``words`` most frequent words of a count table; words that occur once are never frequent.
+
+    Words are first cut at a power of two that leaves enough of them, so only
+    about as many rows as are wanted come together to be sorted.
+    """
+    level = F.floor(F.log2("n")).cast("int")
+    levels = counts.where("n > 1").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    least, found = 2, 0
+    for r in levels:  # one row for each power of two
+        least, found = 2 ** r["level"], found + r["count"]
+        if found >= words:
+            break
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(words)
+
+
 def share_lexicon(docs: DataFrame, tokenizer: str, text: str = "text",
                   words: int = LEXICON_WORDS) -> str:
     """Compile the ``words`` most frequent words of all texts and give the file to every task."""
     bound_batches(docs.sparkSession)
-    # written first: collecting an ordered limit would send every task's own top words to the driver
-    top = cut_lineage(word_counts(docs, tokenizer, text).orderBy(F.desc("n"), "word").limit(words))
+    top = frequent_words(cut_lineage(word_counts(docs, tokenizer, text)), words)
     data = compile_lexicon((bytes(r.word) for r in top.collect()), bpe.load(tokenizer))
     return share_file(docs.sparkSession, "lexicon", data)
 

@@ -73,3 +73,11 @@ def test_damaged_frame_is_refused(scratch):
         writer.finish()
     with pytest.raises(ValueError):
         list(tokenfiles.read_token_file(fs.LocalFileSystem().open_input_file(path)))
+
+
+def test_frequent_words_are_the_most_frequent(spark):
+    counts = {f"w{k}".encode(): 1 + k * k % 97 for k in range(300)}
+    table = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
+    best = sorted((w for w, n in counts.items() if n > 1), key=lambda w: (-counts[w], w))
+    for words in (1, 40, 1000):
+        assert [bytes(r.word) for r in lexicon.frequent_words(table, words).collect()] == best[:words]
