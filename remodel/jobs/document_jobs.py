@@ -266,7 +266,8 @@ def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
 def fused_task_migration(spark: SparkSession, root: str) -> DataFrame:
     """All task actions of the mapping, types only, in one pass per release."""
     program = dm.task_program(_mapping(spark, root), with_edits=False)
-    out = _rewrite_live(spark, root, program)
+    # a rejected release is not rewritten, so none of its tasks change
+    out = _rewrite_live(spark, root, program).filter(F.size("r.rejects") == 0)
     objs = out.select("ci_uid", F.inline("r.objects")).filter(~F.col("rejected"))
     per_obj = objs.groupBy("ci_uid", "phase_pos", "task_pos").agg(
         F.min_by("task_id", "step").alias("task_id"),
