@@ -177,23 +177,42 @@ def _block_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": copies[at], "b": copies[first[at]]})
 
 
+def _mixed_buckets(grouped: DataFrame) -> DataFrame:
+    """Buckets whose members are in several groups: their size ``n``, largest group and its ``bulk_n`` members."""
+    parts = grouped.groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("copy").cast("decimal(38,0)")).alias("members"))
+    largest = F.max(F.struct("n", "component"))
+    buckets = parts.groupBy("key").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), largest["component"].alias("bulk"),
+        largest["n"].alias("bulk_n"), F.sum("members").alias("members")).where("groups > 1 and n > 2")
+    # buckets with the same members are compared once
+    return buckets.groupBy("members", "n").agg(F.min(F.struct("key", "bulk", "bulk_n")).alias("b")).select("b.*", "n")
+
+
 def _leftover_links(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Links inside buckets whose members are still in different groups after the first comparison.
 
-    Buckets are compared whole, in blocks of up to about ``BLOCK`` texts. A
-    larger bucket is dealt over several blocks by a hash of its own, so texts
-    that meet in many buckets are dealt together in most cases.
+    A bucket of up to ``BLOCK`` texts is compared whole. A larger one is dealt
+    over blocks of half that size, and blocks meet in pairs. Texts of its largest
+    group are connected already, so blocks of them only meet the blocks of the
+    other texts: every two texts of different groups are compared.
     """
     grouped = members.join(groups, members["copy"] == groups["node"], "left").select(
         "key", "copy", F.coalesce("component", "copy").alias("component"))
-    mixed = grouped.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.sum(F.xxhash64("copy").cast("decimal(38,0)")).alias("members")).where("n > 2 and low <> high")
-    # buckets with the same members are compared once
-    chosen = mixed.groupBy("members", "n").agg(F.min("key").alias("key")).select("key", "n")
-    dealt = members.select("key", "copy").join(chosen, "key").select(
-        "key", "copy", F.pmod(F.xxhash64("copy", "key"), F.ceil(F.col("n") / BLOCK)).alias("block"))
-    return dealt.join(texts, "copy").groupBy("key", "block").applyInArrow(_block_links, "a long, b long").distinct()
+    half = BLOCK // 2
+    rest, bulk = F.ceil((F.col("n") - F.col("bulk_n")) / half), F.ceil(F.col("bulk_n") / half)
+    hashed, in_bulk = F.xxhash64("copy", "key"), F.col("component") == F.col("bulk")
+    dealt = grouped.join(_mixed_buckets(grouped), "key").select(
+        "key", "copy", "n", rest.alias("rest"), (rest + bulk).alias("blocks"),
+        F.when(in_bulk, rest + F.pmod(hashed, bulk)).otherwise(F.pmod(hashed, rest)).alias("own"))
+    partners = F.sequence(F.lit(0), F.when(F.col("own") < F.col("rest"), F.col("blocks")).otherwise(F.col("rest")) - 1)
+    whole = F.col("n") <= BLOCK
+    met = F.when(whole, F.array("own")).otherwise(F.array_remove(partners, F.col("own")))
+    cells = dealt.select("key", "copy", "n", "own", F.explode(met).alias("other")).select(
+        "key", "copy", F.when(whole, 0).otherwise(F.least("own", "other")).alias("low"),
+        F.when(whole, 0).otherwise(F.greatest("own", "other")).alias("high"))
+    return cells.join(texts, "copy").groupBy("key", "low", "high").applyInArrow(
+        _block_links, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from remodel.llm import identifiers, langid, mixing, neardup, repeats, textbuf, toxicity
+from remodel.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, row long, key string, n_links long"
 
@@ -62,6 +63,32 @@ def test_near_duplicate_classes(spark):
     assert neardup.near_duplicates(_frame(spark, [])).count() == 0
 
 
+def test_every_link_of_a_large_bucket_is_found(spark, monkeypatch):
+    """Texts of one bucket that form chains, dealt over blocks of four, with some of them grouped before."""
+    monkeypatch.setattr(neardup, "BLOCK", 8)
+    rng, texts = random.Random(8), []
+    for _ in range(6):
+        words = _words(rng, 100).split()
+        for _ in range(7):
+            words = words[6:] + _words(rng, 6).split()
+            texts.append(" ".join(words))
+    texts += ["alone " + _words(rng, 50) for _ in range(5)]
+    members = spark.createDataFrame([(1, k, 0) for k in range(len(texts))], "key long, copy long, pivot long")
+    groups = spark.createDataFrame([(k, 0) for k in range(7)], "node long, component long")
+    rows = spark.createDataFrame(list(enumerate(texts)), "copy long, text string")
+    links = neardup._leftover_links(members, groups, rows)
+    got = {r.node: r.component for r in components(links).collect()}
+    shingles = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    want = list(range(len(texts)))
+    for j in range(len(texts)):
+        for i in range(j):
+            if (shingles[i] & shingles[j]).total() >= 0.8 * (shingles[i] | shingles[j]).total():
+                want = [want[i] if w == want[j] else w for w in want]
+    # the first seven texts were connected before and need no further links
+    assert [got.get(k, k) for k in range(7, len(texts))] == want[7:]
+    assert len(set(want)) == 11
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(5)
     rows = [(k, _words(rng, rng.randint(0, 30)), rng.choice(["a", "b", "c", "d", None])) for k in range(300)]
