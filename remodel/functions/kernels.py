@@ -385,12 +385,13 @@ def retype_root(doc: dict, step: Step, objects: list, warnings: list) -> str | N
 _WALKERS = {"release": edit_release, "backup": edit_backup, "root": retype_root}
 
 
-def rewrite(blob, steps, program: dict, shape: str, compressed: bool) -> dict:
+def rewrite(blob, steps, program: dict, shape: str, compressed: bool, content: bool = True) -> dict:
     """Apply the selected steps, in order, to one stored document.
 
     ``content`` is the new blob only when the document changed, else NULL:
     callers keep the stored bytes on the JVM side, so unchanged documents are
-    not shipped back from Python.
+    not shipped back from Python. Without ``content`` it is always NULL; the
+    document is still written out as text, so the same ones are rejected.
     """
     empty = {"content": None, "changed": False, "root_type": None,
              "objects": [], "warnings": [], "rejects": []}
@@ -410,7 +411,7 @@ def rewrite(blob, steps, program: dict, shape: str, compressed: bool) -> dict:
                 rejects.append({"step": s, "reason": reason})
         touched = shape == "root" or any(not o["rejected"] for o in objects)
         changed = touched and not rejects
-        content = J.serialize(doc, compressed) if changed else None
+        new_blob = J.serialize(doc, compressed and content) if changed else None
     except Exception as exc:
         # One document that cannot be handled must not fail the task: it is
         # reported as rejected at every step that selects it, which also
@@ -418,11 +419,11 @@ def rewrite(blob, steps, program: dict, shape: str, compressed: bool) -> dict:
         empty["rejects"] = [{"step": s, "reason": f"error: {type(exc).__name__}"} for s in steps]
         return empty
     root_type = doc.get("type") if shape == "root" and not rejects else None
-    return {"content": content, "changed": changed, "root_type": root_type,
+    return {"content": new_blob if content else None, "changed": changed, "root_type": root_type,
             "objects": objects, "warnings": warnings, "rejects": rejects}
 
 
-def rewrite_column(program: dict, shape: str, compressed: bool):
+def rewrite_column(program: dict, shape: str, compressed: bool, content: bool = True):
     """UDF: ``(blob, steps)`` -> ``REWRITE`` struct, for one document shape.
 
     Pass the blob only for selected rows (``when(steps is not null, blob)``)
@@ -436,7 +437,7 @@ def rewrite_column(program: dict, shape: str, compressed: bool):
 
     @F.arrow_udf(REWRITE)
     def rewrite_batch(blobs: pa.Array, steps: pa.Array) -> pa.Array:
-        rows = [rewrite(b, s, program, shape, compressed)
+        rows = [rewrite(b, s, program, shape, compressed, content)
                 for b, s in zip(blobs.to_pylist(), steps.to_pylist())]
         return _to_arrow(rows, out_type)
 

@@ -19,7 +19,7 @@ from remodel.functions.kernels import Step
 from remodel.operators import documents as D
 from remodel.plans import document_migration as dm
 from remodel.plans import mappings
-from remodel.session import new_run_dir, spread
+from remodel.session import cut_lineage_all, new_run_dir, spread
 from remodel.sources import snapshots
 from remodel.sources.tables import read_table
 
@@ -77,20 +77,20 @@ def _backups(spark, root):
 def add_field(spark: SparkSession, root: str) -> DataFrame:
     """Add a string field to matching script objects where it is absent."""
     rows = _objects(D.add_field(_backups(spark, root), "ci_uid", "content", SCRIPT_TASK,
-                                "shell", "/bin/sh", "string_value"))
+                                "shell", "/bin/sh", "string_value", content=False))
     return rows.select("task_id", "ci_uid", "status", F.col("probe").alias("value"))
 
 
 def drop_field(spark: SparkSession, root: str) -> DataFrame:
     """Remove a field from matching script objects, warning where it is absent."""
-    rows = _objects(D.drop_field(_backups(spark, root), "ci_uid", "content", OLD_TASK, "note"))
+    rows = _objects(D.drop_field(_backups(spark, root), "ci_uid", "content", OLD_TASK, "note", content=False))
     return rows.select("task_id", "ci_uid", "status")
 
 
 def rename_field(spark: SparkSession, root: str) -> DataFrame:
     """Move retries to maxRetries as a 32-bit integer; reject what cannot be coerced."""
     rows = _objects(D.rename_field(_backups(spark, root), "ci_uid", "content", SCRIPT_TASK,
-                                   "retries", "maxRetries", "integer_value"))
+                                   "retries", "maxRetries", "integer_value", content=False))
     return rows.select("task_id", "ci_uid", "status",
                        F.when(F.col("status") == "renamed", F.col("probe")).alias("value"))
 
@@ -98,14 +98,14 @@ def rename_field(spark: SparkSession, root: str) -> DataFrame:
 def set_field(spark: SparkSession, root: str) -> DataFrame:
     """Replace an existing field's value with a boolean constant; never insert."""
     rows = _objects(D.set_field(_backups(spark, root), "ci_uid", "content", OLD_TASK,
-                                "verbose", "true", "boolean_value"))
+                                "verbose", "true", "boolean_value", content=False))
     return rows.select("task_id", "ci_uid", "status",
                        F.when(F.col("status") == "set", F.col("probe")).alias("value"))
 
 
 def field_to_list(spark: SparkSession, root: str) -> DataFrame:
     """Turn a text field into a list of text: blank gives an empty list."""
-    rows = _objects(D.field_to_list(_backups(spark, root), "ci_uid", "content", OLD_TASK, "labels"))
+    rows = _objects(D.field_to_list(_backups(spark, root), "ci_uid", "content", OLD_TASK, "labels", content=False))
     return rows.select("task_id", "ci_uid", "status",
                        F.when(F.col("status") == "converted", F.col("probe")).alias("value"))
 
@@ -118,7 +118,7 @@ def edit_fields(spark: SparkSession, root: str) -> DataFrame:
     """Apply step 3's retype and field edits to the matching backup script objects."""
     step = dm.task_program([_action(_mapping(spark, root), 3)])[3]
     rows = _objects(D.edit_fields(_backups(spark, root), "ci_uid", "content", step.old_type, step.edits,
-                                  new_type=step.new_type, parent=step.parent))
+                                  new_type=step.new_type, parent=step.parent, content=False))
     return rows.select("task_id", "ci_uid", "keys", "warnings", "rejected")
 
 
@@ -157,7 +157,7 @@ def _rewrite_live(spark, root, program):
     steps = D.steps_by_key(_t(spark, root, "task_index"), "release_uid", "task_type", lookup)
     return D.rewrite_documents(_t(spark, root, "release_docs"), "ci_uid", "content",
                                steps.withColumnRenamed("release_uid", "ci_uid"), program,
-                               "release", True)
+                               "release", True, content=False)
 
 
 def rewrite_nested_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +173,8 @@ def rewrite_task_backups(spark: SparkSession, root: str) -> DataFrame:
     lookup = D.step_lookup(dm.renames_of(program))
     steps = D.steps_by_key(_t(spark, root, "task_index"), "release_uid", "task_type", lookup)
     out = D.rewrite_documents(_t(spark, root, "task_backups"), "ci_uid", "content",
-                              steps.withColumnRenamed("release_uid", "ci_uid"), program, "backup", True)
+                              steps.withColumnRenamed("release_uid", "ci_uid"), program, "backup", True,
+                              content=False)
     return out.filter(F.col("r.changed")).select("task_id", "ci_uid")
 
 
@@ -196,45 +197,39 @@ def migrate_archive(spark: SparkSession, root: str) -> DataFrame:
     aidx = _t(spark, root, "archive_task_index")
     steps = D.steps_by_key(aidx, "releaseid", "tasktype", lookup)
     out = D.rewrite_documents(_t(spark, root, "archive_releases"), "releaseid", "releasejson",
-                              steps, program, "release", False)
+                              steps, program, "release", False, content=False)
     index_rows = aidx.filter(F.col("tasktype") == F.lit(OLD_TASK)).count()
-    return (out.filter(F.col("_steps").isNotNull() & (F.size("r.rejects") == 0))
+    return (out.filter(F.size("r.rejects") == 0)
             .select("releaseid",
                     F.size(F.filter("r.objects", lambda o: ~o["rejected"])).alias("tasks_retyped"),
                     F.lit(index_rows).cast("bigint").alias("index_rows")))
 
 
-def _task_action_run(spark, root, program):
-    """One-pass run of task steps over the live and archive tables."""
-    tables = _docs(spark, root)
-    lookup = D.step_lookup(dm.renames_of(program))
-    live = D.select_steps(D.steps_by_key(tables["task_index"], "release_uid", "task_type", lookup)
-                          .withColumnRenamed("release_uid", "ci_uid"))
-    arch = D.steps_by_key(tables["archive_task_index"], "releaseid", "tasktype", lookup)
-    releases = D.rewrite_documents(tables["release_docs"], "ci_uid", "content", live, program,
-                                   "release", True)
-    backups = D.rewrite_documents(tables["task_backups"], "ci_uid", "content", live, program,
-                                  "backup", True)
-    archive = D.rewrite_documents(tables["archive_releases"], "releaseid", "releasejson", arch,
-                                  program, "release", False)
-    pairs = [(p.old_type, p.new_type) for _, p in sorted(program.items())]
-    return {"release_docs": releases, "task_backups": backups, "archive_releases": archive,
-            "task_index": D.retype_index(tables["task_index"], "task_type", pairs),
-            "archive_task_index": D.retype_index(tables["archive_task_index"], "tasktype", pairs),
-            "_index": tables["task_index"], "_archive_index": tables["archive_task_index"]}
+TASK_DOCUMENTS = {"release_docs": dm.LIVE_RELEASES, "task_backups": dm.BACKUPS, "archive_releases": dm.ARCHIVE}
 
 
 def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
     """One task action across live releases, backups, index and archive.
 
-    The five rewritten tables are published to a new run folder only when no
-    selected document is rejected; otherwise the folder receives only the list
-    of rejected documents. The result counts the rows each table changed.
+    A first pass over the selected documents finds those that are rejected. Only
+    when there are none, the five rewritten tables are published to a new run
+    folder; otherwise the folder receives only the list of rejected documents.
+    The result counts the rows each table changed.
     """
-    from remodel.session import cut_lineage_all
     program = _single_retype()
-    run = _task_action_run(spark, root, program)
-    docs = cut_lineage_all({n: run[n] for n in ("release_docs", "task_backups", "archive_releases")})
+    tables = _docs(spark, root)
+    index, archive_index = tables["task_index"], tables["archive_task_index"]
+    lookup = D.step_lookup(dm.renames_of(program))
+    live = D.select_steps(D.steps_by_key(index, "release_uid", "task_type", lookup)
+                          .withColumnRenamed("release_uid", "ci_uid"))
+    archived = D.select_steps(D.steps_by_key(archive_index, "releaseid", "tasktype", lookup))
+
+    def rewritten(content):
+        return {name: D.rewrite_documents(tables[name], key, blob, archived if name == "archive_releases" else live,
+                                          program, shape, compressed, content=content)
+                for name, key, blob, compressed, shape in TASK_DOCUMENTS.values()}
+
+    docs = cut_lineage_all(rewritten(content=False))
     keys = {"release_docs": "ci_uid", "task_backups": "task_id", "archive_releases": "releaseid"}
     rejects = None
     for n, df in docs.items():
@@ -245,14 +240,14 @@ def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
     if not rejects.isEmpty():
         rejects.write.parquet(f"{folder}/rejected")
     else:
-        blobs = {"release_docs": "content", "task_backups": "content", "archive_releases": "releasejson"}
-        tables = {n: D.rewritten_content(docs[n], blobs[n]) for n in docs}
-        tables["task_index"] = run["task_index"]
-        tables["archive_task_index"] = run["archive_task_index"]
-        snapshots.write_snapshot(tables, folder)
+        pairs = [(OLD_TASK, NEW_TASK)]
+        snapshots.write_snapshot(
+            {n: D.rewritten_content(df, TASK_DOCUMENTS[n][2]) for n, df in rewritten(content=True).items()}
+            | {"task_index": D.retype_index(index, "task_type", pairs),
+               "archive_task_index": D.retype_index(archive_index, "tasktype", pairs)}, folder)
     counts = [docs[n].filter(F.col("r.changed")).select(F.lit(n).alias("tbl")) for n in docs]
-    counts.append(run["_index"].filter(F.col("task_type") == F.lit(OLD_TASK)).select(F.lit("task_index").alias("tbl")))
-    counts.append(run["_archive_index"].filter(F.col("tasktype") == F.lit(OLD_TASK))
+    counts.append(index.filter(F.col("task_type") == F.lit(OLD_TASK)).select(F.lit("task_index").alias("tbl")))
+    counts.append(archive_index.filter(F.col("tasktype") == F.lit(OLD_TASK))
                   .select(F.lit("archive_task_index").alias("tbl")))
     out = counts[0]
     for c in counts[1:]:
@@ -299,13 +294,15 @@ def coercion_preflight(spark: SparkSession, root: str) -> DataFrame:
 
 def edit_warnings(spark: SparkSession, root: str) -> DataFrame:
     """Every field edit of the document mapping skipped for an existing or missing key."""
-    run = dm.run_document_mapping(_docs(spark, root), _mapping(spark, root))
+    mapping = _mapping(spark, root)
+    run = dm.run_document_mapping(_docs(spark, root), mapping, content=False)
     return run.edit_warnings()
 
 
 def rejected_documents(spark: SparkSession, root: str) -> DataFrame:
     """Selected documents the document mapping cannot rewrite, per step."""
-    run = dm.run_document_mapping(_docs(spark, root), _mapping(spark, root))
+    mapping = _mapping(spark, root)
+    run = dm.run_document_mapping(_docs(spark, root), mapping, content=False)
     return run.rejected_documents()
 
 
@@ -320,8 +317,10 @@ def migrate_documents(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the per-step report with a ``published`` flag.
     """
-    run = dm.run_document_mapping(_docs(spark, root), _mapping(spark, root), materialize=True)
-    published = dm.publish_document_mapping(run, new_run_dir(spark, "documents"))
+    mapping = _mapping(spark, root)
+    tables = _docs(spark, root)
+    run = dm.run_document_mapping(tables, mapping, materialize=True, content=False)
+    published = dm.publish_document_mapping(run, new_run_dir(spark, "documents"), tables)
     return run.report().withColumn("published", F.lit(published))
 
 

@@ -106,8 +106,10 @@ def select_steps(steps: DataFrame) -> Selection:
 
 
 def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None = None,
-                 steps_key: str | None = None) -> DataFrame:
-    """Left-join the selecting steps to the documents as column ``_steps``.
+                 steps_key: str | None = None, selected_only: bool = False) -> DataFrame:
+    """Join the selecting steps to the documents as column ``_steps``.
+
+    Documents that no step selects stay, without steps, unless ``selected_only``.
 
     The selection is usually a small part of a huge document table. When its
     row count is within ``broadcast_rows`` it is broadcast, so the document
@@ -119,30 +121,32 @@ def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None =
     side = sel.frame.withColumnRenamed(steps_key or key, key)
     if sel.rows <= limit:
         side = F.broadcast(side)
-    return docs.join(side, key, "left")
+    return docs.join(side, key, "inner" if selected_only else "left")
 
 
 def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,
                       program: dict, shape: str, compressed: bool,
-                      steps_key: str | None = None) -> DataFrame:
+                      steps_key: str | None = None, content: bool = True) -> DataFrame:
     """Run the kernel over a document table; adds a ``r`` struct column.
 
     ``steps`` gives the selecting steps per document key, as a frame or a
     :class:`Selection` (see :func:`attach_steps`); ``steps_key`` names its key
     column when it differs from ``key``. Without ``steps`` every row is
     selected by every step of ``program``. Rows no step selects pass through
-    unopened.
+    unopened. Without ``content`` only selected rows are returned, with what
+    happens to them but neither their old nor their new document.
     """
     docs = spread(docs)
     if steps is None:
         all_steps = F.array(*[F.lit(s) for s in sorted(program)])
         framed = docs.withColumn("_steps", all_steps)
     else:
-        framed = attach_steps(docs, key, steps, steps_key=steps_key)
-    kernel = K.rewrite_column(program, shape, compressed)
+        framed = attach_steps(docs, key, steps, steps_key=steps_key, selected_only=not content)
+    kernel = K.rewrite_column(program, shape, compressed, content)
     # Only selected documents are shipped to the Python workers.
     selected_blob = F.when(F.col("_steps").isNotNull(), F.col(blob))
-    return framed.withColumn("r", kernel(selected_blob, F.col("_steps")))
+    out = framed.withColumn("r", kernel(selected_blob, F.col("_steps")))
+    return out if content else out.drop(blob)
 
 
 def rewritten_content(rewritten: DataFrame, blob: str) -> DataFrame:
@@ -180,7 +184,7 @@ def encode_documents(docs: DataFrame, text: str, blob: str, compressed: bool) ->
 
 def edit_fields(docs: DataFrame, key: str, blob: str, where_type: str, edits,
                 new_type: str | None = None, parent: str = "pythonScript", shape: str = "backup",
-                compressed: bool = True, probe: str | None = None) -> DataFrame:
+                compressed: bool = True, probe: str | None = None, content: bool = True) -> DataFrame:
     """Retype (when ``new_type`` is given) and field-edit every ``parent`` object
     of type ``where_type`` in a document table, edits in list order.
 
@@ -188,13 +192,14 @@ def edit_fields(docs: DataFrame, key: str, blob: str, where_type: str, edits,
     prepared edits. ``shape`` is ``backup`` (the object at the top of each
     document) or ``release`` (first-level tasks under phases). Adds the kernel's
     ``r`` struct: the rewritten blob, one entry per edited object with its
-    status and keys, the skipped edits and any rejects.
+    status and keys, the skipped edits and any rejects. Without ``content``
+    the documents themselves are left out.
     """
     from remodel.functions.edits import PreparedEdit, prepare_edit
     prepared = tuple(e if isinstance(e, PreparedEdit) else prepare_edit(e["action"], e["properties"])
                      for e in edits)
     program = {1: K.Step(1, where_type, new_type, parent, prepared, probe)}
-    return rewrite_documents(docs, key, blob, None, program, shape, compressed)
+    return rewrite_documents(docs, key, blob, None, program, shape, compressed, content=content)
 
 
 def add_field(docs, key, blob, where_type, name, value, value_type, **kw) -> DataFrame:

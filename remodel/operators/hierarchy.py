@@ -2,52 +2,45 @@
 
 Deleting the items of a type does not cascade to their children. To see what
 such a delete leaves behind, every item is walked upward to its nearest
-ancestor of that type. The walk runs top-down as a breadth-first search: level
-0 is the items of the type; level k+1 is the items of other types whose parent
-is on level k. Each level is one join of the frontier with the child links,
-which are kept in memory for every level.
-Since an item has one parent, every item is reached at most once; a cycle
-without an item of the type is never entered, and a cycle through one stops
-when the walk comes back to it. The number of levels is the tree's height, and
-each level is checkpointed so the plan does not grow with depth.
+ancestor of that type. All items climb at once, and each round doubles the
+distance: an item that has reached another takes over where that one has got
+to. The number of rounds grows with the logarithm of the tree's height, and
+items that have arrived, or whose walk has ended, take no further part.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remodel.session import cut_lineage, cut_lineage_counted
+from remodel.session import cut_lineage
 
 
 def descendants_of_type(entities: DataFrame, ci_type: str) -> DataFrame:
     """``(id, ancestor_id, depth)`` for every item of another type below an item of ``ci_type``.
 
     ``depth`` counts parent steps to the nearest such ancestor (1 for a child).
+    A parent that does not exist ends the walk, and so does a cycle.
     """
     is_type = F.coalesce(F.col("ci_type") == F.lit(ci_type), F.lit(False))
-    roots = entities.filter(is_type).select(F.col("id").alias("ancestor_id"),
-                                            F.col("id").alias("node"))
-    # Child links, written once for all levels. They are not pre-partitioned by parent: a parent
-    # with a huge number of children would then sit in one task, while each
-    # level's join left to adaptive execution splits such a skewed key.
-    links = cut_lineage(entities.filter(~is_type & F.col("parent_id").isNotNull())
-                        .select("id", F.col("parent_id").alias("node")))
-    frontier = roots
-    found = []
-    depth = 0
+    start = cut_lineage(entities.where(is_type | F.col("parent_id").isNotNull()).select(
+        "id", F.when(is_type, F.col("id")).otherwise(F.col("parent_id")).alias("ancestor_id"),
+        F.when(is_type, 0).otherwise(1).alias("depth"), is_type.alias("arrived")))
+    targets, climbing = [start.where("arrived")], start.where("not arrived")
+    left = None
     while True:
-        depth += 1
-        level, rows = cut_lineage_counted(
-            frontier.join(links, "node")
-            .select("id", "ancestor_id", F.lit(depth).alias("depth")))
-        if rows == 0:
+        reached = reduce(DataFrame.unionByName, targets, climbing).select(
+            F.col("id").alias("ancestor_id"), F.col("ancestor_id").alias("_next"),
+            F.col("depth").alias("_more"), F.col("arrived").alias("_arrived"))
+        moved = cut_lineage(climbing.drop("arrived").join(reached, "ancestor_id").select(
+            "id", F.col("_next").alias("ancestor_id"), (F.col("depth") + F.col("_more")).alias("depth"),
+            F.col("_arrived").alias("arrived")))
+        targets.append(moved.where("arrived"))
+        climbing = moved.where("not arrived")
+        before, left = left, climbing.count()
+        # every round ends some walk of finite length, so only cycles are left when none has ended
+        if left in (0, before):
             break
-        found.append(level)
-        frontier = level.select(F.col("id").alias("node"), "ancestor_id")
-    if not found:
-        return entities.sparkSession.createDataFrame([], "id bigint, ancestor_id bigint, depth int")
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, targets[1:]).select("id", "ancestor_id", "depth")

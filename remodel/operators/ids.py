@@ -2,13 +2,11 @@
 
 New rows get consecutive ids from ``max(id) + 1`` of the target table (0 for
 an empty table), numbered in ascending order of a unique source key. A global
-``row_number()`` would pull every row into one task, so the numbering is done
-in key-range buckets instead: count the rows per bucket, turn the counts into
-offsets with a running sum over the (small) bucket table, and number rows
-within each bucket. Buckets are ``floor((key - min) / width)`` with the width
-chosen from the key range and the row count, so each bucket holds about
-``rows_per_bucket`` rows when keys are spread evenly; since keys are unique, no
-bucket can ever hold more than ``width`` rows.
+``row_number()`` would pull every row into one task, so the rows are dealt over
+ranges of the key whose bounds Spark samples: each range holds about as many
+rows as any other, however unevenly the keys lie. The rows are written with
+their range number, so counting and numbering see the same ranges. The counts
+become offsets with a running sum over the small table of ranges.
 """
 
 from __future__ import annotations
@@ -16,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
+from remodel.session import cut_lineage
+
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 20_000
 
 
 def next_id(table: DataFrame, id_col: str = "id") -> int:
@@ -36,26 +36,27 @@ def key_stats(rows: DataFrame, key_col: str) -> tuple[int | None, int | None, in
     return int(stats["lo"]), int(stats["hi"]), n
 
 
+def deal_by_key(rows: DataFrame, key_col: str, buckets: int) -> DataFrame:
+    """The rows with ``_bucket``, the number of their key range, written once."""
+    return cut_lineage(rows.repartitionByRange(buckets, key_col).withColumn("_bucket", F.spark_partition_id()))
+
+
 def assign_ids(rows: DataFrame, key_col: str, start: int, out_col: str = "new_id",
                rows_per_bucket: int = ROWS_PER_BUCKET, stats=None) -> DataFrame:
     """Number ``rows`` from ``start`` in ascending ``key_col`` (which must be unique).
 
     ``stats`` is :func:`key_stats` of ``rows`` when the caller has it already.
-    The bucket offsets are a table of at most ``MAX_BUCKETS`` rows, so
-    broadcasting it is bounded by design.
+    There are at most ``MAX_BUCKETS`` ranges, which grow with larger inputs, so
+    broadcasting their offsets is bounded.
     """
-    lo, hi, n = stats if stats is not None else key_stats(rows, key_col)
+    n = (stats if stats is not None else key_stats(rows, key_col))[2]
     if n == 0:
         return rows.withColumn(out_col, F.lit(None).cast("bigint"))
-    buckets = max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-
-    if buckets == 1:
-        # All new rows fit one bucket (at most ``rows_per_bucket``): no offsets needed.
+    if n <= rows_per_bucket:
         within = F.row_number().over(Window.orderBy(key_col))
         return rows.withColumn(out_col, F.lit(start).cast("bigint") + within - F.lit(1))
 
-    bucketed = rows.withColumn("_bucket", F.floor((F.col(key_col) - F.lit(lo)) / F.lit(width)))
+    bucketed = deal_by_key(rows, key_col, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
     offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.sum("_n").over(
                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))

@@ -124,12 +124,12 @@ class DocumentRun:
         return _union(parts)
 
     def report(self) -> DataFrame:
-        """Rows each step changes per table: documents rewritten, index rows retyped."""
+        """Rows each step changes in each of its tables, 0 included: documents rewritten, index rows retyped."""
         spark = self.release_docs.sparkSession
         parts = []
         for name, (df, _spec) in self.rewritten().items():
             if name == "configurations":
-                steps = df.select(F.explode("_steps").alias("step"))
+                steps = df.filter(F.size("r.rejects") == 0).select(F.explode("_steps").alias("step"))
             else:
                 steps = (df.filter(F.size("r.rejects") == 0)
                          .select(F.explode(F.array_distinct(F.transform(
@@ -142,10 +142,13 @@ class DocumentRun:
                                ("archive_task_index", "tasktype", self.archive_before)):
             if lookup:
                 parts.append(D.index_rows_by_step(idx, col, lookup).withColumn("tbl", F.lit(name)))
-        messages = spark.createDataFrame([(a.step, a.message) for a in self.mapping.actions],
-                                         "step int, message string")
-        return _union(parts).join(F.broadcast(messages), "step", "left").select(
-            "step", "tbl", "rows_affected", "message")
+        task_tables = ("release_docs", "task_backups", "archive_releases", "task_index", "archive_task_index")
+        steps = spark.createDataFrame(
+            [(a.step, tbl, a.message) for a in self.mapping.actions
+             for tbl in (task_tables if a.type == TASK else ("configurations",))],
+            "step int, tbl string, message string")
+        return steps.join(_union(parts), ["step", "tbl"], "left").select(
+            "step", "tbl", F.coalesce("rows_affected", F.lit(0)).alias("rows_affected"), "message")
 
 
 def _union(parts):
@@ -156,12 +159,13 @@ def _union(parts):
 
 
 def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_edits: bool = True,
-                         materialize: bool = False) -> DocumentRun:
+                         materialize: bool = False, content: bool = True) -> DocumentRun:
     """Fuse every action of a checked mapping into one kernel pass per table.
 
     ``tables`` holds the six document-layout tables. With ``materialize`` the
     kernel outputs are checkpointed, so the tables, report, warnings and
-    rejects derived from them do not run the kernels again.
+    rejects derived from them do not run the kernels again. Without ``content``
+    the run serves for reports only and holds no documents.
     """
     mapping = _checked(mapping)
     tasks = task_program(mapping, with_edits)
@@ -174,7 +178,7 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
 
     def kernel(df, spec, steps, program, steps_key=None):
         _name, key, blob, compressed, shape = spec
-        return D.rewrite_documents(df, key, blob, steps, program, shape, compressed, steps_key)
+        return D.rewrite_documents(df, key, blob, steps, program, shape, compressed, steps_key, content)
 
     config_lookup = D.step_lookup(renames_of(configs))
     cfg = spread(tables["configurations"])
@@ -182,8 +186,12 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
         cfg_steps = cfg.withColumn("_steps", F.try_element_at(D.lookup_map(config_lookup), F.col("ci_type")))
     else:
         cfg_steps = cfg.withColumn("_steps", F.lit(None).cast("array<int>"))
-    cfg_out = cfg_steps.withColumn("r", rewrite_column(configs, "root", True)(
+    if not content:
+        cfg_steps = cfg_steps.filter(F.col("_steps").isNotNull())
+    cfg_out = cfg_steps.withColumn("r", rewrite_column(configs, "root", True, content)(
         F.when(F.col("_steps").isNotNull(), F.col("content")), F.col("_steps")))
+    if not content:
+        cfg_out = cfg_out.drop("content")
 
     outputs = {
         "configurations": cfg_out,
@@ -208,8 +216,11 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
     return run
 
 
-def publish_document_mapping(run: DocumentRun, folder: str) -> bool:
-    """Publish the migrated tables only when no selected document is rejected.
+def publish_document_mapping(run: DocumentRun, folder: str, tables: dict[str, DataFrame] | None = None) -> bool:
+    """Publish the migrated tables and the report only when no selected document is rejected.
+
+    For a run without content, ``tables`` are the tables it was made from. They
+    are then rewritten straight into the snapshot, so documents are written once.
 
     Otherwise only the list of rejected documents is written, to
     ``<folder>/rejected``, and the folder gets no completion marker. Returns
@@ -220,7 +231,8 @@ def publish_document_mapping(run: DocumentRun, folder: str) -> bool:
     if not rejected.isEmpty():
         rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
         return False
-    write_snapshot(run.tables(), folder, {"mapping": run.mapping.name})
+    migrated = (run if tables is None else run_document_mapping(tables, run.mapping)).tables()
+    write_snapshot(migrated | {"report": run.report()}, folder, {"mapping": run.mapping.name})
     return True
 
 

@@ -97,12 +97,15 @@ def cut_lineage_all(frames: dict) -> dict:
 
 
 def spread(df):
-    """Give a frame at least one partition per core before Python-heavy work.
+    """Give a small frame one partition per core before Python-heavy work.
 
-    Large inputs already arrive in many partitions and are left alone; a table
-    stored as a few large files would otherwise run its kernel in a few tasks.
+    A table too small for one scan partition per core would otherwise run its
+    kernel in a few tasks. Larger tables are split by the scan and never moved.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= parallelism:
+    if df.isStreaming:
         return df
-    return df.repartition(parallelism)
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df if size >= cores * split else df.repartition(cores)

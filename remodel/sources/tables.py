@@ -90,11 +90,13 @@ def read_repository(spark: SparkSession, live_root: str, archive_root: str | Non
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
                     properties: dict | None = None, partition_column: str | None = None,
                     lower_bound: int | None = None, upper_bound: int | None = None,
-                    num_partitions: int | None = None) -> DataFrame:
-    """One table straight from the repository database, read in parallel ranges.
+                    num_partitions: int | None = None, predicates: list[str] | None = None) -> DataFrame:
+    """One table straight from the repository database, read in parallel parts.
 
     Large tables need a numeric ``partition_column`` with bounds so that the
-    scan is split across executors instead of running as one query.
+    scan is split across executors instead of running as one query. Tables with
+    a text key, such as the archive's, take ``predicates``: SQL conditions that
+    each select one part and together select every row once.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
@@ -103,7 +105,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions))
-    df = reader.load()
+    df = reader.load() if predicates is None else spark.read.jdbc(
+        url, table, predicates=predicates, properties=properties)
     renamed = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
     declared = SCHEMAS[name]
     casts = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in renamed.columns

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remodel import actions
 from remodel.functions import edits, jsontext
 from remodel.jobs import audit_jobs
-from remodel.operators import hierarchy
+from remodel.operators import hierarchy, ids
 from remodel.sources import tables
 
 
@@ -52,7 +52,20 @@ def test_tasks_without_a_type_are_not_missing(spark):
 
 
 def test_descendants_at_any_depth(spark):
-    items = spark.range(12).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent_id"),
+    items = spark.range(300).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent_id"),
                                    F.when(F.col("id") == 0, "gone").otherwise("other").alias("ci_type"))
     got = hierarchy.descendants_of_type(items, "gone").collect()
-    assert {r.id: r.depth for r in got} == {k: k for k in range(1, 12)}
+    assert {r.id: r.depth for r in got} == {k: k for k in range(1, 300)}
+
+
+def test_descendants_beside_cycles_and_missing_parents(spark):
+    rows = [(1, None, "gone"), (2, 1, "a"), (3, 2, "gone"), (4, 3, "a"), (5, 4, None), (6, 7, "a"), (7, 6, "a"),
+            (8, 6, "a"), (9, 99, "a"), (10, 9, "a"), (11, None, "a"), (12, 11, "a"), (13, 14, "gone"), (14, 13, "a")]
+    got = hierarchy.descendants_of_type(spark.createDataFrame(rows, "id long, parent_id long, ci_type string"), "gone")
+    assert {tuple(r) for r in got.collect()} == {(2, 1, 1), (4, 3, 1), (5, 3, 2), (14, 13, 1)}
+
+
+def test_key_ranges_stay_balanced_beside_an_outlier(spark):
+    rows = spark.range(2000).union(spark.createDataFrame([(10 ** 15,)], "id long"))
+    sizes = [r["count"] for r in ids.deal_by_key(rows, "id", 10).groupBy("_bucket").count().collect()]
+    assert sum(sizes) == 2001 and max(sizes) < 600

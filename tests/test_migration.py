@@ -201,7 +201,8 @@ def test_document_publish_gate(spark, sf, scratch):
     assert snapshots.is_complete(spark, folder) == published
 
 
-def test_document_publish_when_clean(spark, scratch):
+@pytest.mark.parametrize("checked_first", [False, True])
+def test_document_publish_when_clean(spark, scratch, checked_first):
     import zlib
     # A release made up for the test.
     release = {"id": "R1", "phases": [{"tasks": [
@@ -219,12 +220,14 @@ def test_document_publish_when_clean(spark, scratch):
     mapping = Mapping.from_json({"systemType": "release", "actions": [
         {"type": "task", "action": "update",
          "properties": {"oldValue": "a.Old", "newValue": "a.New", "taskParentType": "pythonScript"}}]})
-    run = dm.run_document_mapping({"configurations": empty_cfg, "release_docs": docs, "task_index": idx,
-                                   "task_backups": backups, "archive_releases": arch,
-                                   "archive_task_index": aidx}, mapping)
+    tables = {"configurations": empty_cfg, "release_docs": docs, "task_index": idx, "task_backups": backups,
+              "archive_releases": arch, "archive_task_index": aidx}
+    run = dm.run_document_mapping(tables, mapping, materialize=checked_first, content=not checked_first)
     folder = os.path.join(scratch, "clean")
-    assert dm.publish_document_mapping(run, folder)
+    assert dm.publish_document_mapping(run, folder, tables if checked_first else None)
     out = snapshots.read_snapshot(spark, folder)
+    assert {r.tbl: r.rows_affected for r in out["report"].collect()} == {
+        "release_docs": 1, "task_backups": 0, "archive_releases": 0, "task_index": 2, "archive_task_index": 0}
     rel = {r["ci_uid"]: r["content"] for r in out["release_docs"].collect()}
     assert rel[2] is None
     assert zlib.decompress(rel[1]).decode() == (
@@ -333,7 +336,8 @@ def test_document_report_matches_sequential(spark, sf):
     for step, old, new, _e in actions:
         assert got.get((step, "task_index"), 0) == sum(1 for t in index if t == old)
         index = [new if t == old else t for t in index]
-    configs = [r["ci_type"] for r in brute.table(sf, "configurations")]
+    # as in the other tables, documents that cannot be opened are not counted
+    configs = [r["ci_type"] for r in brute.table(sf, "configurations") if brute.open_doc(r["content"])[1] is None]
     for a in mapping.actions:
         if a.type == "ci":
             n = sum(1 for t in configs if t == a.arg("oldValue"))
