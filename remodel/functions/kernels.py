@@ -54,6 +54,7 @@ EDITED_OBJECT = T.StructType([
     T.StructField("keys", T.ArrayType(T.StringType())), T.StructField("warnings", T.IntegerType()),
     T.StructField("rejected", T.BooleanType()), T.StructField("status", T.StringType()),
     T.StructField("probe", T.StringType()), T.StructField("before", T.StringType()),
+    T.StructField("path", T.StringType()),
 ])
 EDIT_WARNING = T.StructType([
     T.StructField("step", T.IntegerType()), T.StructField("phase_pos", T.IntegerType()),
@@ -62,6 +63,14 @@ EDIT_WARNING = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 REJECT = T.StructType([T.StructField("step", T.IntegerType()), T.StructField("reason", T.StringType())])
+TYPE_USES = T.StructType([
+    T.StructField("error", T.StringType()),
+    T.StructField("found", T.ArrayType(T.StructType([
+        T.StructField("type", T.StringType()), T.StructField("uses", T.LongType())]))),
+])
+FIELD_CHANGES = T.ArrayType(T.StructType([
+    T.StructField("old_type", T.StringType()), T.StructField("new_type", T.StringType()),
+    T.StructField("field", T.StringType()), T.StructField("change", T.StringType())]))
 REWRITE = T.StructType([
     T.StructField("content", T.BinaryType()), T.StructField("changed", T.BooleanType()),
     T.StructField("root_type", T.StringType()),
@@ -279,6 +288,41 @@ def root_fields_column(compressed: bool):
     return _once(root_fields)
 
 
+def plugin_types(doc, plugin: str) -> dict:
+    """How many JSON objects, at any depth, hold each ``type`` of a plugin (``<plugin>.<name>``)."""
+    uses, todo = {}, [doc]
+    while todo:
+        value = todo.pop()
+        if isinstance(value, dict):
+            name = value.get("type")
+            if isinstance(name, str) and name.rpartition(".")[0] == plugin:
+                uses[name] = uses.get(name, 0) + 1
+            todo.extend(value.values())
+        elif isinstance(value, list):
+            todo.extend(value)
+    return uses
+
+
+def plugin_types_column(compressed: bool, plugin: str):
+    """UDF: blob -> ``struct<error, found>``, the plugin's types in the document."""
+    out_type = _arrow(TYPE_USES)
+
+    @F.arrow_udf(TYPE_USES)
+    def types(blobs: pa.Array) -> pa.Array:
+        rows = []
+        for blob in blobs.to_pylist():
+            try:
+                doc, _ = J.read_object(blob, compressed)
+            except J.BadDocument as bad:
+                rows.append({"error": bad.reason, "found": None})
+                continue
+            rows.append({"error": None, "found": [{"type": t, "uses": n}
+                                                  for t, n in plugin_types(doc, plugin).items()]})
+        return _to_arrow(rows, out_type)
+
+    return _once(types)
+
+
 # --------------------------------------------------------- rewrite kernels
 
 @dataclass(frozen=True)
@@ -316,7 +360,7 @@ def _dump_value(value) -> str:
         return J.dumps(value, exact=True)
 
 
-def _edit_one(obj, step: Step, where, objects, warnings):
+def _edit_one(obj, step: Step, where, objects, warnings, path=None):
     phase_pos, task_pos, task_id = where
     old = obj.get("type")
     before = _dump_value(obj[step.probe]) if step.probe is not None and step.probe in obj else None
@@ -330,6 +374,7 @@ def _edit_one(obj, step: Step, where, objects, warnings):
         "keys": None if outcome.rejected else list(obj.keys()),
         "warnings": len(outcome.warnings), "rejected": outcome.rejected,
         "status": _status(step, outcome), "probe": probe, "before": before,
+        "path": path,
     })
     for pos, field, reason in outcome.warnings:
         warnings.append({"step": step.step, "phase_pos": phase_pos, "task_pos": task_pos,
@@ -366,6 +411,46 @@ def edit_release(doc: dict, step: Step, objects: list, warnings: list) -> str |
     return reason
 
 
+def _is_object_list(value) -> bool:
+    return isinstance(value, list) and all(isinstance(item, dict) for item in value)
+
+
+def tasks_at_any_depth(doc: dict) -> list | None:
+    """``(path, task)`` of every task of a release, those inside group tasks included.
+
+    ``path`` holds the 1-based positions from the phase down. None when phases
+    or any tasks are present but not a list of objects.
+    """
+    phases = doc.get("phases", [])
+    if not _is_object_list(phases):
+        return None
+    found, todo = [], [((p,), phase) for p, phase in enumerate(phases, start=1)]
+    while todo:
+        path, holder = todo.pop()
+        tasks = holder.get("tasks", [])
+        if not _is_object_list(tasks):
+            return None
+        below = [(path + (t,), task) for t, task in enumerate(tasks, start=1)]
+        found += below
+        todo += below
+    return sorted(found, key=lambda item: item[0])
+
+
+def edit_grouped_release(doc: dict, step: Step, objects: list, warnings: list) -> str | None:
+    """Run one step over the tasks of a release at every depth."""
+    tasks = tasks_at_any_depth(doc)
+    if tasks is None:
+        return "bad_shape"
+    reason = None
+    for path, task in tasks:
+        obj = task.get(step.parent)
+        if _matches(obj, step):
+            where = (path[0], path[1], _text_or_none(task.get("id")))
+            if _edit_one(obj, step, where, objects, warnings, ".".join(map(str, path))):
+                reason = "coercion"
+    return reason
+
+
 def edit_backup(doc: dict, step: Step, objects: list, warnings: list) -> str | None:
     """Run one step over the top-level script object of a task backup."""
     obj = doc.get(step.parent)
@@ -382,7 +467,7 @@ def retype_root(doc: dict, step: Step, objects: list, warnings: list) -> str | N
     return None
 
 
-_WALKERS = {"release": edit_release, "backup": edit_backup, "root": retype_root}
+_WALKERS = {"release": edit_release, "grouped_release": edit_grouped_release, "backup": edit_backup, "root": retype_root}
 
 
 def rewrite(blob, steps, program: dict, shape: str, compressed: bool, content: bool = True) -> dict:
@@ -429,8 +514,9 @@ def rewrite_column(program: dict, shape: str, compressed: bool, content: bool =
     Pass the blob only for selected rows (``when(steps is not null, blob)``)
     so unselected documents never leave the JVM.
 
-    ``shape`` is ``release`` (tasks under phases), ``backup`` (one task) or
-    ``root`` (a configuration's root type). ``program`` maps each step number
+    ``shape`` is ``release`` (tasks under phases), ``grouped_release`` (also
+    the tasks inside group tasks), ``backup`` (one task) or ``root`` (a
+    configuration's root type). ``program`` maps each step number
     to its :class:`Step`; it is small and shipped with the function.
     """
     out_type = _arrow(REWRITE)
@@ -442,3 +528,63 @@ def rewrite_column(program: dict, shape: str, compressed: bool, content: bool =
         return _to_arrow(rows, out_type)
 
     return _once(rewrite_batch)
+
+
+def _script_objects(doc: dict, shape: str, parent: str) -> list:
+    """The script objects that a step can edit, in document order."""
+    if shape == "backup":
+        holders = [doc]
+    else:
+        phases = doc.get("phases")
+        task_lists = [phase.get("tasks") for phase in (phases if isinstance(phases, list) else [])
+                      if isinstance(phase, dict)]
+        holders = [task for tasks in task_lists if isinstance(tasks, list) for task in tasks
+                   if isinstance(task, dict)]
+    return [holder[parent] for holder in holders if isinstance(holder.get(parent), dict)]
+
+
+def _sorted_keys(value):
+    if isinstance(value, dict):
+        return {k: _sorted_keys(value[k]) for k in sorted(value)}
+    return [_sorted_keys(v) for v in value] if isinstance(value, list) else value
+
+
+def _field_texts(obj: dict) -> dict:
+    return {name: _dump_value(_sorted_keys(value)) for name, value in obj.items()}
+
+
+def field_changes(blob, steps, program: dict, shape: str, compressed: bool) -> list:
+    """Per script object, the fields that the steps add, remove or change.
+
+    Key order is no change. A document that the steps reject changes nothing.
+    """
+    try:
+        doc, _ = J.read_object(blob, compressed)
+    except J.BadDocument:
+        return []
+    scripts = [obj for parent in sorted({program[s].parent for s in steps})
+               for obj in _script_objects(doc, shape, parent)]
+    before = [(obj.get("type"), _field_texts(obj)) for obj in scripts]
+    for s in steps:
+        if _WALKERS[shape](doc, program[s], [], []) is not None:
+            return []
+    rows = []
+    for obj, (old_type, old) in zip(scripts, before):
+        new = _field_texts(obj)
+        changes = [(name, "removed") for name in old if name not in new]
+        changes += [(name, "changed" if name in old else "added") for name in new if old.get(name) != new[name]]
+        rows += [{"old_type": _text_or_none(old_type), "new_type": _text_or_none(obj.get("type")),
+                  "field": name, "change": change} for name, change in changes]
+    return rows
+
+
+def field_changes_column(program: dict, shape: str, compressed: bool):
+    """UDF: ``(blob, steps)`` -> the field changes of the document's script objects."""
+    out_type = _arrow(FIELD_CHANGES)
+
+    @F.arrow_udf(FIELD_CHANGES)
+    def changes(blobs: pa.Array, steps: pa.Array) -> pa.Array:
+        return _to_arrow([field_changes(b, s, program, shape, compressed)
+                          for b, s in zip(blobs.to_pylist(), steps.to_pylist())], out_type)
+
+    return _once(changes)

@@ -258,6 +258,46 @@ def migrate_tasks(spark: SparkSession, root: str) -> DataFrame:
     return tbls.join(agg, "tbl", "left").select("tbl", F.coalesce("rows_changed", F.lit(0)).alias("rows_changed"))
 
 
+def migrate_grouped_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Step 2 of the mapping on the scripts of tasks at every depth, both stores.
+
+    A plain task action leaves tasks inside group tasks on the old type. Releases
+    are selected by the indexes as usual. The rewritten releases and indexes are
+    published only when no selected release is rejected; otherwise the run
+    folder receives the list of rejected releases. One row per script object.
+    """
+    program = dm.task_program([_action(_mapping(spark, root), 2)])
+    lookup = D.step_lookup(dm.renames_of(program))
+    pairs = [(old, new) for _, old, new in dm.renames_of(program)]
+    stores = (("release_docs", "ci_uid", "content", True, "task_index", "release_uid", "task_type"),
+              ("archive_releases", "releaseid", "releasejson", False, "archive_task_index", "releaseid", "tasktype"))
+    tables = {name: _t(spark, root, name) for store in stores for name in (store[0], store[4])}
+    selected = {name: D.select_steps(D.steps_by_key(tables[index], index_key, index_type, lookup))
+                for name, _, _, _, index, index_key, index_type in stores}
+
+    def rewritten(content):
+        return {name: D.rewrite_documents(tables[name], key, blob, selected[name], program, "grouped_release",
+                                          compressed, steps_key=index_key, content=content)
+                for name, key, blob, compressed, _, index_key, _ in stores}
+
+    checked = cut_lineage_all(rewritten(content=False))
+    releases = dm.union([checked[name].select(F.lit(name).alias("tbl"), F.col(key).cast("string").alias("doc_key"), "r")
+                         for name, key, *_ in stores])
+    rejects = releases.select("tbl", "doc_key", F.inline("r.rejects"))
+    folder = new_run_dir(spark, "grouped-tasks")
+    if not rejects.isEmpty():
+        rejects.write.parquet(f"{folder}/rejected")
+    else:
+        documents = rewritten(content=True)
+        snapshots.write_snapshot(
+            {name: D.rewritten_content(documents[name], blob) for name, _, blob, *_ in stores}
+            | {index: D.retype_index(tables[index], index_type, pairs) for *_, index, _, index_type in stores}, folder)
+    # a value that cannot be coerced is shown at its object; other rejects leave no objects to show
+    readable = releases.filter(~F.exists("r.rejects", lambda x: x["reason"] != "coercion"))
+    return readable.select("tbl", "doc_key", F.inline("r.objects")).select(
+        "tbl", "doc_key", "path", "task_id", "keys", "rejected")
+
+
 def fused_task_migration(spark: SparkSession, root: str) -> DataFrame:
     """All task actions of the mapping, types only, in one pass per release."""
     program = dm.task_program(_mapping(spark, root), with_edits=False)

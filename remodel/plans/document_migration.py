@@ -100,16 +100,19 @@ class DocumentRun:
         out["archive_task_index"] = self.archive_task_index
         return out
 
-    def rejected_documents(self) -> DataFrame:
-        """``(tbl, doc_key, step)`` for every selected document that cannot be rewritten."""
+    def rejects(self) -> DataFrame:
+        """``(tbl, doc_key, step, reason)`` for every selected document that cannot be rewritten."""
         parts = []
         for name, (df, spec) in self.rewritten().items():
             key = spec[1] if name != "task_backups" else "task_id"
             parts.append(df.select(F.lit(name).alias("tbl"), F.col(key).cast("string").alias("doc_key"),
                                    F.explode("r.rejects").alias("x"))
-                         .select("tbl", "doc_key", F.col("x.step").alias("step")))
-        # Repeated backup rows would repeat a reject; one row per (tbl, doc_key, step).
-        return _union(parts).distinct()
+                         .select("tbl", "doc_key", "x.step", "x.reason"))
+        return union(parts)
+
+    def rejected_documents(self) -> DataFrame:
+        """``(tbl, doc_key, step)`` of the rejects, once each although backup rows may repeat."""
+        return self.rejects().select("tbl", "doc_key", "step").distinct()
 
     def edit_warnings(self) -> DataFrame:
         """One row per skipped field edit: the key existed (create) or was missing."""
@@ -121,7 +124,7 @@ class DocumentRun:
             parts.append(w.select("tbl", "doc_key", F.col("w.task_id").alias("task_id"),
                                   F.col("w.step").alias("step"), F.col("w.edit").alias("edit"),
                                   F.col("w.field").alias("field"), F.col("w.reason").alias("reason")))
-        return _union(parts)
+        return union(parts)
 
     def report(self) -> DataFrame:
         """Rows each step changes in each of its tables, 0 included: documents rewritten, index rows retyped."""
@@ -147,11 +150,12 @@ class DocumentRun:
             [(a.step, tbl, a.message) for a in self.mapping.actions
              for tbl in (task_tables if a.type == TASK else ("configurations",))],
             "step int, tbl string, message string")
-        return steps.join(_union(parts), ["step", "tbl"], "left").select(
+        return steps.join(union(parts), ["step", "tbl"], "left").select(
             "step", "tbl", F.coalesce("rows_affected", F.lit(0)).alias("rows_affected"), "message")
 
 
-def _union(parts):
+def union(parts: list[DataFrame]) -> DataFrame:
+    """All rows of several frames with the same columns."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
