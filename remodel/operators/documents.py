@@ -121,7 +121,8 @@ def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None =
     side = sel.frame.withColumnRenamed(steps_key or key, key)
     if sel.rows <= limit:
         side = F.broadcast(side)
-    return docs.join(side, key, "inner" if selected_only else "left")
+    # the join moves the key to the front; published tables keep their column order
+    return docs.join(side, key, "inner" if selected_only else "left").select(*docs.columns, "_steps")
 
 
 def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,

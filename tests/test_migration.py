@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -240,6 +241,34 @@ def test_document_publish_when_clean(spark, scratch, checked_first):
         {"T1": "a.New", "X": "z.Z", "N1": "a.New"}
 
 
+def test_stream_restarts_midway(spark, sf, scratch):
+    from remodel.functions.kernels import Step
+    program = {1: Step(1, "legacy.RunJob", "ci.TriggerBuild", "pythonScript")}
+    index = spark.read.parquet(f"{sf}/task_index.parquet")
+    sink, ckpt, inbox = (os.path.join(scratch, name) for name in ("sink", "ckpt", "inbox"))
+    parts = spark.read.parquet(f"{sf}/release_docs.parquet").repartition(4, "ci_uid").cache()
+    part = F.spark_partition_id()
+
+    def run():
+        releases = streaming.release_stream(spark, inbox, files_per_batch=1)
+        return streaming.start_rewrite(releases, index, program, sink, ckpt)
+
+    for n in range(3):
+        parts.where(part == n).coalesce(1).write.mode("append").parquet(inbox)
+    # The first run is stopped once a batch is done, with files still waiting.
+    query = run()
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.02)
+    query.stop()
+    parts.where(part == 3).coalesce(1).write.mode("append").parquet(inbox)
+    run().awaitTermination()
+    rows = spark.read.parquet(sink)
+    assert rows.count() == parts.count() == rows.select("ci_uid").distinct().count()
+    want = document_jobs.rewrite_nested_tasks(spark, sf)
+    got = streaming.retyped_objects(rows)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_stream_restart_has_no_duplicates(spark, sf, scratch):
     from remodel.functions.kernels import Step
     program = {1: Step(1, "legacy.RunJob", "ci.TriggerBuild", "pythonScript")}
