@@ -280,17 +280,22 @@ def _final_props(properties: DataFrame, owners: DataFrame, props: list, added: l
 
     Stored rows are joined to their owner's starting type only when some group
     of them changes, and only items of named types take part in that join.
+    Unless all rows of a deleted type go, rows with other names skip it.
     """
     stored = [p for p in props if p.key is not None and p.key[0] is not None]
     renamed = [p for p in stored if p.alive and p.name != p.key[1]]
     dead = [p for p in stored if not p.alive]
-    out = properties
+    out, apart = properties, None
     if renamed or dead:
         owner_types = {p.key[0] for p in stored}
         all_dead = sorted(t for t in owner_types
                           if all(not p.alive for p in stored if p.key[0] == t))
         pair_dead = [p.key for p in dead if p.key[0] not in all_dead]
-        out = properties.join(owners, "ci_id", "left")
+        if not all_dead:
+            changed = sorted({p.key[1] for p in renamed} | {n for _, n in pair_dead})
+            named = F.coalesce(F.col("name").isin(changed), F.lit(False))
+            out, apart = properties.filter(named), properties.filter(~named)
+        out = out.join(owners, "ci_id", "left")
         gone = F.coalesce(F.col("_owner_type").isin(all_dead), F.lit(False)) if all_dead else F.lit(False)
         for t, n in pair_dead:
             gone = gone | F.coalesce((F.col("_owner_type") == F.lit(t)) & (F.col("name") == F.lit(n)),
@@ -303,6 +308,8 @@ def _final_props(properties: DataFrame, owners: DataFrame, props: list, added: l
         if name is not None:
             out = out.withColumn("name", name.otherwise(F.col("name")))
     out = out.select(*cols)
+    if apart is not None:
+        out = out.unionByName(apart.select(*cols))
     for k, table in enumerate(added):
         groups = [p for p in props if p.added == k]
         alive = [p for p in groups if p.alive]
@@ -324,6 +331,7 @@ def preview_entity_mapping(entities: DataFrame, properties: DataFrame, mapping:
 
     One grouped count per table answers every action at once: items per type,
     and property rows per (item type, name). The action list is joined to them.
+    Only the types and names that the mapping names are read.
     """
     mapping = _checked(mapping)
     spark = entities.sparkSession
@@ -339,10 +347,13 @@ def preview_entity_mapping(entities: DataFrame, properties: DataFrame, mapping:
             rows.append((act.step, act.kind, "ci_properties", act.arg("ciName"), name, act.message))
     plan = spark.createDataFrame(rows, "step int, action string, tbl string, ci_type string, "
                                        "name string, message string")
-    item_counts = (entities.filter(F.col("ci_type").isNotNull()).groupBy("ci_type")
+    item_types = sorted({r[3] for r in rows if r[2] == "entities"})
+    owner_types = sorted({r[3] for r in rows if r[2] == "ci_properties"})
+    names = sorted({r[4] for r in rows if r[2] == "ci_properties"})
+    item_counts = (entities.filter(F.col("ci_type").isin(item_types)).groupBy("ci_type")
                    .agg(F.count(F.lit(1)).alias("n")).withColumn("tbl", F.lit("entities")))
-    prop_counts = (properties.join(entities.select(F.col("id").alias("ci_id"), "ci_type"), "ci_id")
-                   .filter(F.col("ci_type").isNotNull())
+    owners = entities.filter(F.col("ci_type").isin(owner_types)).select(F.col("id").alias("ci_id"), "ci_type")
+    prop_counts = (properties.filter(F.col("name").isin(names)).join(owners, "ci_id")
                    .groupBy("ci_type", "name").agg(F.count(F.lit(1)).alias("n"))
                    .withColumn("tbl", F.lit("ci_properties")))
     ents_side = plan.filter(F.col("tbl") == "entities").join(item_counts, ["tbl", "ci_type"], "left")
