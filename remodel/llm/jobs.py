@@ -73,7 +73,7 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier passage of three lines or more."""
+    """Every document without the lines and sentences that repeat an earlier passage."""
     return repeats.remove_repeated_lines(_documents(spark, root))
 
 

@@ -36,6 +36,19 @@ def test_repeated_lines(spark):
     assert repeats.remove_repeated_lines(_frame(spark, [])).count() == 0
 
 
+def test_repeated_passages_within_lines(spark):
+    rng = random.Random(5)
+    said = [f"{_words(rng, 14)}." for _ in range(12)]
+    line, plain = " ".join(said[:5]), _words(rng, 60)
+    rows = [(1, f"top\n{line}\n{plain}", "s"), (2, f"{line}\nend", "s"), (3, f"a\n{plain}", "s"), (4, plain, "s"),
+            (5, f"{said[6]} {' '.join(said[1:5])} {said[7]}", "s"), (6, f"J. R. R. {said[8]}", "s"),
+            (7, f"J. R. R. {said[9]}", "s"), (8, "Few words. Here.", "s"), (9, "Few words. Here.", "s"),
+            (10, "好。" * 2 + "山" * 90 + "。水。", "s"), (11, "火。" + "山" * 90 + "。土。", "s")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in repeats.remove_repeated_lines(_frame(spark, rows)).collect()}
+    assert got == {k: (t, 0) for k, t, _ in rows} | {
+        2: ("end", 1), 3: ("a", 1), 4: ("", 1), 5: (f"{said[6]} {said[7]}", 1), 9: ("", 1), 11: ("火。土。", 1)}
+
+
 def test_signatures_estimate_the_multiset_overlap():
     rng, errors = random.Random(2), []
     for _ in range(40):
