@@ -103,8 +103,10 @@ def top_products(table: DataFrame, queries: Column, k: int = 10, vec_id: str = "
     width = rows.agg(F.max(F.size("v"))).first()[0] or 1
     search = _search(width, _rotation(rows, width), k)
     out = "query long, query_id long, vec_id long, score long"
-    # longest first; a small random part keeps equal lengths apart
-    cut = vectors.cut_blocks(rows.withColumn("key", -F.col("length") * (1 + vectors.spread(F.col("row")) * 1e-6)))
+    # longest first; a small random part keeps equal lengths apart, zero and very large ones too. It only adds to
+    # the length, so a block's edge still bounds the lengths in it.
+    apart = vectors.spread(F.col("row")) * 1e-6 * (1 + F.col("length"))
+    cut = vectors.cut_blocks(rows.withColumn("key", -F.col("length") - apart))
     given = cut.rows.select("row", "vec_id", "v", "block", "length", F.lit(False).alias("asks"), F.lit(None).cast("double").alias("floor"))
     blocks = len(cut.edges) - 1
     asked = rows.where("asked")

@@ -52,3 +52,18 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
         assert [(r.vec_id, r.score) for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q] == \
             [(k, scores[k]) for k in best]
     assert topk.top_products(_table(spark, []), F.lit(True), vector="embedding").count() == 0
+
+
+def test_many_zero_vectors_are_spread_over_blocks(spark, monkeypatch):
+    sizes, cut_blocks = [], vectors.cut_blocks
+
+    def cut(rows):
+        blocks = cut_blocks(rows, 64)
+        sizes.extend(r["count"] for r in blocks.rows.groupBy("block").count().collect())
+        return blocks
+
+    monkeypatch.setattr(vectors, "cut_blocks", cut)
+    items = [(k, [float(k % 7 + 1), 1.0] if k < 100 else [0.0, 0.0]) for k in range(400)]
+    rows = topk.top_products(_table(spark, items), F.col("vec_id") == 399, k=3, vector="embedding").collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in rows) == [(1, 0, 0), (2, 1, 0), (3, 2, 0)]
+    assert sum(sizes) == 400 and max(sizes) < 100
