@@ -133,8 +133,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 def fit(labelled: DataFrame) -> Model:
     """Learn from rows of ``text`` and ``label`` (0 or 1), as :func:`labelled_texts` gives them.
 
-    Rows without a label are left out; with a single label, or none, every
-    text scores that label's share.
+    Rows without a label are left out. When all labels are alike every text
+    scores that label, and without any label every text counts as clean.
     """
     bound_batches(labelled.sparkSession)
     labelled = cut_lineage(labelled.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int")))
@@ -142,7 +142,7 @@ def fit(labelled: DataFrame) -> Model:
     rows, toxic = int(totals[0]), int(totals[1])
     weights = np.zeros(1 << BUCKET_BITS)
     if toxic in (0, rows):
-        return Model(weights, 0.0 if not rows else 30.0 if toxic else -30.0)
+        return Model(weights, 30.0 if toxic else -30.0)
     # at most 2 ** BUCKET_BITS rows
     counts = gram_counts(labelled).toPandas()
     scale = np.zeros(1 << BUCKET_BITS)

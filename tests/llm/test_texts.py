@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from remodel.llm import identifiers, langid, mixing, neardup, repeats, textbuf, toxicity
 from remodel.llm.components import components
 
@@ -177,3 +178,9 @@ def test_language_on_held_out_texts(spark):
     right = sum(got[k][0] == lang for k, _, lang in rows if k >= 150)
     assert right >= 48 and got[900] == got[901] == ("und", 0.0)
     assert langid.fit(docs.limit(0).select("text", F.col("source").alias("lang"))) is None
+
+
+def test_without_labels_no_document_is_rejected(spark, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = _frame(spark, [(1, "some words", "s"), (2, None, "s")])
+    assert corpus_pipeline.reject_toxic(spark, docs, scratch).count() == 2
