@@ -25,6 +25,7 @@ from remodel.llm.shared import bound_batches, share_file
 from remodel.session import cut_lineage
 
 LEXICON_WORDS = 1 << 16
+LONGEST_WORD = 100
 
 
 def word_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -180,9 +181,11 @@ def decoder(tokenizer: str):
 def frequent_words(counts: DataFrame, words: int) -> DataFrame:
     """The ``words`` most frequent words of a count table; words that occur once are never frequent.
 
+    Words of more than ``LONGEST_WORD`` bytes are left out, which bounds the lexicon in bytes.
     Words are first cut at a power of two that leaves enough of them, so only
     about as many rows as are wanted come together to be sorted.
     """
+    counts = counts.where(F.octet_length("word") <= LONGEST_WORD)
     level = F.floor(F.log2("n")).cast("int")
     levels = counts.where("n > 1").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
     least, found = 2, 0

@@ -81,3 +81,5 @@ def test_frequent_words_are_the_most_frequent(spark):
     best = sorted((w for w, n in counts.items() if n > 1), key=lambda w: (-counts[w], w))
     for words in (1, 40, 1000):
         assert [bytes(r.word) for r in lexicon.frequent_words(table, words).collect()] == best[:words]
+    long = spark.createDataFrame([(bytearray(b"x" * 101), 9), (bytearray(b"x" * 100), 2)], table.schema)
+    assert [len(r.word) for r in lexicon.frequent_words(long, 5).collect()] == [100]
