@@ -14,12 +14,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import textbuf
 from remodel.llm.shared import bound_batches
+from remodel.session import cut_lineage
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -122,20 +123,31 @@ class ByteNetwork:
                     p -= (slow * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
 
 
+def training_texts(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """The first ``texts_per_language`` distinct texts of each language, by a hash of the text."""
+    labelled = labelled.select("text", "lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("place"))
+    places = cut_lineage(labelled.select("lang", "place").distinct())
+    counts = {r["lang"]: r["count"] for r in places.groupBy("lang").count().collect()}
+    if not counts:
+        return labelled.select("text", "lang")
+    # twice as many as wanted, so that only a bounded number of rows is sorted
+    limit = F.create_map(*(F.lit(x) for lang, n in counts.items()
+                           for x in (lang, 2.0 ** 63 * min(1, (2 * texts_per_language + 100) / n))))
+    order = Window.partitionBy("lang").orderBy("place")
+    first = places.where(F.col("place") <= limit[F.col("lang")]).withColumn("nth", F.row_number().over(order)) \
+        .where(F.col("nth") <= texts_per_language).select("lang", "place")
+    return labelled.join(F.broadcast(first), ["lang", "place"]).select("text", "lang").distinct()
+
+
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
     """Learn from rows of ``text`` and ``lang``; None when no row has both.
 
-    Up to about ``texts_per_language`` texts of each language, picked by a hash
-    of the text, give ``WINDOWS_PER_TEXT`` windows each from all over the text.
+    Up to ``texts_per_language`` distinct texts of each language, picked by a
+    hash of the text, give ``WINDOWS_PER_TEXT`` windows each from all over the text.
     """
     bound_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null and length(text) > 0").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return None
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items()
-                           for x in (lang, int(1e6 * min(1, texts_per_language / n)))))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    chosen = training_texts(labelled, texts_per_language)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +162,9 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> By
                      batch.column(1).take(pa.array(s.first + doc[at]))], ["row", "lang"])
 
     sample = chosen.mapInArrow(cut, "row binary, lang string").toPandas().sort_values(["lang", "row"])
-    network = ByteNetwork(sorted(counts))
+    if sample.empty:
+        return None
+    network = ByteNetwork(sorted(set(sample["lang"])))
     rows = np.stack([np.frombuffer(r, "<u2") for r in sample["row"]]).astype(np.int64)
     network.train(rows, np.searchsorted(network.languages, sample["lang"].to_numpy(str)))
     return network

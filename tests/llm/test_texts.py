@@ -184,3 +184,10 @@ def test_without_labels_no_document_is_rejected(spark, scratch):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     docs = _frame(spark, [(1, "some words", "s"), (2, None, "s")])
     assert corpus_pipeline.reject_toxic(spark, docs, scratch).count() == 2
+
+
+def test_training_texts_are_distinct_and_of_every_language(spark):
+    rows = [("same text", lang) for lang in ("xx", "yy") for _ in range(50)] + [(f"text {k}", "yy") for k in range(400)]
+    got = [(r.lang, r.text) for r in langid.training_texts(spark.createDataFrame(rows, "text string, lang string"), 5)
+           .collect()]
+    assert len(set(got)) == len(got) and Counter(lang for lang, _ in got) == {"xx": 1, "yy": 5}
