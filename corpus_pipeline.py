@@ -51,11 +51,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every text, and a digest of the text that they decode to."""
+    """Token ids of every text, and a digest of the text that they decode to.
+
+    ``position`` ascends in training order, in which the stage before wrote the documents.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = lexicon.encode_documents(docs.select("doc_id", "lang", "source", "text"), tokenizer)
+    placed = docs.select(mixing.written_position(docs), "doc_id", "lang", "source", "text")
+    coded = lexicon.encode_documents(placed, tokenizer)
     return lexicon.decode_documents(coded, tokenizer).select(
-        "doc_id", "lang", "source", lexicon.token_count().alias("n_tokens"), "ids",
+        "position", "doc_id", "lang", "source", lexicon.token_count().alias("n_tokens"), "ids",
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

@@ -15,7 +15,6 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from remodel.llm import textbuf
@@ -24,19 +23,27 @@ from remodel.llm.textbuf import Slice
 LETTER, NUMBER, BLANK, OTHER = 1, 2, 3, 0
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 LONG_WORD = 200
+CLASS_BLOCK = 1 << 15
 _DONE = 1 << 30  # above every rank
 
 
 @lru_cache(maxsize=1)
 def char_classes() -> np.ndarray:
-    """Class of every code point, asked once from the tokenizers library itself."""
+    """Class of every code point, asked once from the tokenizers library itself.
+
+    It is asked in blocks, since all workers of an executor do this at the same
+    moment and one text of all characters takes hundreds of megabytes each time.
+    """
     points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)])
-    every = points.astype("<u4").tobytes().decode("utf-32-le")
     table = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
-        split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-        for _, (a, b) in split.pre_tokenize_str(every):
-            table[points[a:b]] = kind
+    splits = [(kind, pre_tokenizers.Split(Regex(pattern), "removed", invert=True))
+              for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+"))]
+    for at in range(0, len(points), CLASS_BLOCK):
+        block = points[at:at + CLASS_BLOCK]
+        text = block.astype("<u4").tobytes().decode("utf-32-le")
+        for kind, split in splits:
+            for _, (a, b) in split.pre_tokenize_str(text):
+                table[block[a:b]] = kind
     return table
 
 
@@ -275,10 +282,7 @@ class BytePairs:
         docs = len(s)
         s, doc, special = self.segments(s)
         starts, ends = split_words(s, self.keep_blanks)
-        keys = textbuf.span_hashes(textbuf.prefix_sums(s.data), starts, ends)
-        code, distinct = pd.factorize(keys)
-        place = np.empty(len(distinct), np.int64)
-        place[code[::-1]] = np.arange(len(code))[::-1]
+        code, place = textbuf.distinct_spans(s.data, starts, ends)
         first, size = starts[place], (ends - starts)[place]
         if lookup is None:
             flat, at, count = self.merge(s.data, first, size)

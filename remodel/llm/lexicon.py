@@ -13,7 +13,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -37,17 +36,14 @@ def word_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
             for s in textbuf.text_slices(batch.column(0)):
                 s, _, special = pairs.segments(s)
                 starts, ends = bpe.split_words(s, pairs.keep_blanks)
-                keys = textbuf.span_hashes(textbuf.prefix_sums(s.data), starts, ends)
-                code, distinct = pd.factorize(keys)
-                place = np.empty(len(distinct), np.int64)
-                place[code[::-1]] = np.arange(len(code))[::-1]
+                code, place = textbuf.distinct_spans(s.data, starts, ends)
                 at, size = starts[place], (ends - starts)[place]
                 offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 chars = s.data[textbuf.ranges(at, size)]
                 words = pa.Array.from_buffers(pa.binary(), len(at), [
                     None, pa.py_buffer(offsets), pa.py_buffer(chars)])
                 yield pa.RecordBatch.from_arrays(
-                    [words, pa.array(np.bincount(code, minlength=len(distinct)))], ["word", "n"])
+                    [words, pa.array(np.bincount(code, minlength=len(place)))], ["word", "n"])
 
     found = docs.select(F.col(text)).mapInArrow(count, "word binary, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n"))

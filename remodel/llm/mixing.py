@@ -122,18 +122,33 @@ def _moment(words: Column) -> Column:
     return F.least(F.lit(1.0), 2 * part / (a + F.sqrt(F.greatest(F.lit(0.0), a * a + 2 * (b - a) * part))))
 
 
-def training_order(plan: DataFrame) -> DataFrame:
-    """One row each time the mix reaches a document, sorted by ``moment`` over range partitions."""
-    reached = plan.select("doc_id", "source", "place", F.explode("moments").alias("moment"))
-    return reached.orderBy("moment", "place")
-
-
 def mix_documents(docs: DataFrame, weights: tuple[float, ...], share: float, most: float,
                   doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The documents in training order, each as often as the mix reaches it, whole and with all its columns."""
-    plan = plan_mix(docs, weights, share, most, doc_id, text, source)
-    # rows that agree in id and text share a place; one plan row for each keeps the join from multiplying them
-    reached = plan.where("copies > 0").select("place", "moments").dropDuplicates(["place"])
-    return docs.withColumn("_place", F.xxhash64(doc_id, text)).join(
-        reached, F.col("_place") == F.col("place")).withColumn("_moment", F.explode("moments")) \
-        .orderBy("_moment", "_place").select(*docs.columns)
+    """The documents in training order, each as often as the mix reaches it, whole and with all its columns.
+
+    Rows are sorted over range partitions, so a written table holds them in
+    order of file and row (see :func:`written_position`). Columns of any name
+    may stand beside the three that are read. Rows that agree in id, text and
+    source are taken equally often. An empty table gives an empty table.
+    """
+    plan = plan_mix(docs, weights, share, most, doc_id, text, source).where("copies > 0")
+    # equal rows share a plan row; one for each keeps the join from multiplying them
+    reached = plan.dropDuplicates(["doc_id", "source", "place"]).select(
+        F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"), F.col("place").alias("_mix_place"),
+        F.col("moments").alias("_mix_moments"))
+    same = (F.col("_mix_own_place") == F.col("_mix_place")) & docs[doc_id].eqNullSafe(F.col("_mix_id")) \
+        & docs[source].eqNullSafe(F.col("_mix_source"))
+    return docs.withColumn("_mix_own_place", F.xxhash64(doc_id, text)).join(reached, same) \
+        .withColumn("_mix_moment", F.explode("_mix_moments")) \
+        .orderBy("_mix_moment", "_mix_place").select(*docs.columns)
+
+
+def written_position(docs: DataFrame) -> Column:
+    """A number that ascends in the order in which the rows of a sorted table were written.
+
+    ``docs`` is read from Parquet. Spark reads files in any order, but numbers
+    them as they were written, and each row knows its file and its place there.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    piece = F.coalesce(F.regexp_extract("_metadata.file_name", r"-c(\d+)\.", 1).try_cast("long"), F.lit(0))
+    return (part * F.lit(1 << 42) + piece * F.lit(1 << 32) + F.col("_metadata.row_index")).alias("position")

@@ -13,12 +13,16 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 0x2545F491
+_PRIME_INVERSE = pow(_PRIME_BASE, -1, _PRIME)
 
 
 @dataclass
@@ -55,17 +59,29 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
         at = end
 
 
+def _prime_powers(base: int, size: int) -> np.ndarray:
+    """Powers of ``base`` modulo the prime, by doubling the part that is known."""
+    out = np.ones(size, np.uint32)
+    known = 1
+    while known < size:
+        step = np.uint64(pow(base, known, _PRIME))
+        more = min(known, size - known)
+        out[known:known + more] = out[:more].astype(np.uint64) * step % np.uint64(_PRIME)
+        known += more
+    return out
+
+
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(size: int) -> tuple[np.ndarray, ...]:
     out = []
     for base in (_BASE, _INVERSE):
         p = np.full(size, base, np.uint64)
         p[0] = 1
         out.append(np.cumprod(p, dtype=np.uint64))
-    return out[0], out[1]
+    return *out, _prime_powers(_PRIME_BASE, size), _prime_powers(_PRIME_INVERSE, size)
 
 
-def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers_for(n: int) -> tuple[np.ndarray, ...]:
     return _powers(1 << max(21, int(n).bit_length()))
 
 
@@ -79,18 +95,52 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums, from which any span's hash follows in one step."""
-    power, _ = _powers_for(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return sums
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running polynomial sums, from which any span's hash follows in one step.
+
+    One is modulo 2 ** 64, where some repetitive texts agree whatever the base;
+    the other is modulo a prime, which tells those apart.
+    """
+    power, _, prime_power, _ = _powers_for(len(data) + 1)
+    wide = data.astype(np.uint64) + np.uint64(1)
+    sums, prime_sums = np.zeros(len(data) + 1, np.uint64), np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(wide * power[:len(data)], out=sums[1:])
+    np.cumsum(wide * prime_power[:len(data)] % np.uint64(_PRIME), out=prime_sums[1:])
+    return sums, prime_sums
 
 
-def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit keys of byte spans; equal spans have equal keys wherever they stand."""
-    _, inverse = _powers_for(len(sums))
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    wide, prime = sums
+    _, inverse, _, prime_inverse = _powers_for(len(wide))
+    second = (prime[ends] - prime[starts]) % np.uint64(_PRIME) * prime_inverse[starts] % np.uint64(_PRIME)
+    first = (wide[ends] - wide[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)
+    return mix(first ^ mix(second + np.uint64(1)))
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the different byte spans: each span's number, and the first span with each number.
+
+    Spans are grouped by hash and then compared byte by byte, so two different
+    spans never share a number.
+    """
+    keys = span_hashes(prefix_sums(data), starts, ends)
+    size = ends - starts
+    while True:
+        code, found = pd.factorize(keys)
+        place = np.empty(len(found), np.int64)
+        place[code[::-1]] = np.arange(len(code))[::-1]
+        other = place[code]
+        same = size == size[other]
+        checked = np.flatnonzero(same & (other != np.arange(len(code))) & (size > 0))
+        if len(checked):
+            length = size[checked]
+            equal = data[ranges(starts[checked], length)] == data[ranges(starts[other[checked]], length)]
+            same[checked] = np.logical_and.reduceat(equal, np.cumsum(length) - length)
+        if same.all():
+            return code, place
+        # spans that only share a hash with the first of their group form a group of their own
+        keys = np.where(same, keys, mix(keys + np.uint64(1)))
 
 
 _SPACE = np.zeros(256, bool)
