@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from remodel.llm import vectors
 from remodel.session import cut_lineage
 
-CLUSTERS = 64
+CLUSTERS = 64  # at most; every list is as long as the table
+ANCHORS = 256  # a cluster's least average of members
 SAMPLE = 8192  # anchors that the clusters are fitted on
 MEMBERS = 1024  # wants in a cell
 CANDIDATES = 4096  # candidates in a cell, and in the first stretch
@@ -38,7 +39,7 @@ def _directions(x: np.ndarray) -> np.ndarray:
     return np.divide(x, length, out=np.zeros_like(x), where=length > 0)
 
 
-def fit_clusters(sample: np.ndarray, clusters: int = CLUSTERS, rounds: int = 8) -> np.ndarray:
+def fit_clusters(sample: np.ndarray, clusters: int, rounds: int = 8) -> np.ndarray:
     """Directions of up to ``clusters`` groups of vectors (k-means on the sphere)."""
     points = np.unique(_directions(sample), axis=0)
     centres = points[np.random.default_rng(0).permutation(len(points))[:clusters]]
@@ -231,7 +232,8 @@ def mine_negatives(table: DataFrame, anchors: Column, positives: int = 5, negati
     asked = rows.where("anchor")
     width, count = rows.agg(F.coalesce(F.max(F.size("v")), F.lit(1)), F.count_if("anchor")).first()
     sample = asked.where(F.pmod(F.xxhash64("row"), F.lit(max(1, count // SAMPLE))) == 0).select("v").toArrow()
-    centres = fit_clusters(vectors.matrix(sample.column("v"), width)) if sample.num_rows else np.zeros((1, width))
+    clusters = min(CLUSTERS, count // ANCHORS + 1)
+    centres = fit_clusters(vectors.matrix(sample.column("v"), width), clusters) if sample.num_rows else np.zeros((1, width))
 
     own = asked.select(F.col("row").alias("want"), "row", "label", F.lit(False).alias("other"),
                        F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"), F.lit(positives).alias("k"))

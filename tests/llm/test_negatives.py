@@ -26,7 +26,7 @@ def _expected(rows, anchor):
 @pytest.mark.parametrize("small", [False, True])
 def test_negatives_equal_brute_force(spark, monkeypatch, small):
     if small:  # many clusters, cells and stretches
-        for name, value in {"CLUSTERS": 5, "MEMBERS": 7, "CANDIDATES": 20, "GROWTH": 2, "STEP": 8}.items():
+        for name, value in {"ANCHORS": 5, "CLUSTERS": 5, "MEMBERS": 7, "CANDIDATES": 20, "GROWTH": 2, "STEP": 8}.items():
             monkeypatch.setattr(negatives, name, value)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8)) * 40
