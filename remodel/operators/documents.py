@@ -27,6 +27,9 @@ from remodel.functions import kernels as K
 from remodel.operators.entities import compose_renames, lookup_column
 from remodel.session import spread
 
+BITMAP_KEYS = 32_768  # bits in one of Spark's bitmaps
+BITMAP_ROW = BITMAP_KEYS // 8
+
 
 def step_lookup(renames) -> dict[str, list[int]]:
     """For ordered ``(step, old, new)`` renames: starting type -> steps it is selected by.
@@ -105,6 +108,55 @@ def select_steps(steps: DataFrame) -> Selection:
     return Selection(written, rows)
 
 
+def _numbered_bitmaps(selection: DataFrame, number: Column) -> DataFrame:
+    """``(_bucket, _sets)``: per 32,768 numbers, a bitmap of the keys that each list of steps selects."""
+    per_steps = selection.groupBy(F.bitmap_bucket_number(number).alias("_bucket"), "_steps").agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    return per_steps.groupBy("_bucket").agg(F.collect_list(F.struct("bits", "_steps")).alias("_sets"))
+
+
+def _holds(bits: Column, number: Column) -> Column:
+    """Whether a bitmap has a number's bit set."""
+    at = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring(bits, (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (at % 8).cast("int")) == 1
+
+
+def _attach_by_bitmap(docs: DataFrame, key: str, side: DataFrame, rows: int, selected_only: bool) -> DataFrame:
+    """Attach the steps of a selection that is too large to broadcast as rows.
+
+    Whole-number keys lie close together, so one bit for each key in their range
+    tells exactly which steps select a document: nothing is shuffled. Where that
+    would take more than ``BITMAP_BYTES``, and for text keys, the bitmaps hold
+    hashed keys and only rule documents out; those that may be selected are then
+    joined by key. Either way no document that no step selects is moved, apart
+    from the few whose hash meets a selected one's.
+    """
+    number = None
+    if dict(docs.dtypes)[key] in ("bigint", "int", "smallint", "tinyint"):
+        number = F.col(key).cast("bigint")
+        bitmaps = side.select(F.bitmap_bucket_number(number), "_steps").distinct().count()
+        if bitmaps * BITMAP_ROW > session.BITMAP_BYTES:
+            number = None
+    exact = number is not None
+    if not exact:
+        # 16 bits a key leave about one false match in 16; very large selections get all the bits there may be
+        number = F.pmod(F.xxhash64(key), F.lit(min(16 * rows + BITMAP_KEYS, 8 * session.BITMAP_BYTES)))
+    found = side if exact else side.select(key, F.lit(None).cast("array<int>").alias("_steps"))
+    sets = F.broadcast(session.cut_lineage(_numbered_bitmaps(found, number)))
+    joined = docs.join(sets, F.bitmap_bucket_number(number) == F.col("_bucket"), "inner" if selected_only else "left")
+    hit = F.filter("_sets", lambda s: _holds(s["bits"], number))
+    if exact:
+        out = joined.select(*docs.columns, F.get(hit, F.lit(0))["_steps"].alias("_steps"))
+        return out.filter(F.col("_steps").isNotNull()) if selected_only else out
+    maybe = F.coalesce(F.size(hit) > 0, F.lit(False))
+    near = joined.filter(maybe).select(*docs.columns).join(side, key, "inner" if selected_only else "left").select(
+        *docs.columns, "_steps")
+    if selected_only:
+        return near
+    return near.unionByName(joined.filter(~maybe).select(*docs.columns, F.lit(None).cast("array<int>").alias("_steps")))
+
+
 def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None = None,
                  steps_key: str | None = None, selected_only: bool = False) -> DataFrame:
     """Join the selecting steps to the documents as column ``_steps``.
@@ -112,17 +164,17 @@ def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None =
     Documents that no step selects stay, without steps, unless ``selected_only``.
 
     The selection is usually a small part of a huge document table. When its
-    row count is within ``broadcast_rows`` it is broadcast, so the document
-    blobs are never shuffled; beyond that both sides are shuffled by key
-    (adaptive execution still splits skewed keys).
+    row count is within ``broadcast_rows`` it is broadcast; beyond that it is
+    broadcast as bitmaps (see :func:`_attach_by_bitmap`). Documents that no
+    step selects are never shuffled.
     """
     sel = steps if isinstance(steps, Selection) else select_steps(steps)
     limit = session.BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
     side = sel.frame.withColumnRenamed(steps_key or key, key)
-    if sel.rows <= limit:
-        side = F.broadcast(side)
+    if sel.rows > limit:
+        return _attach_by_bitmap(docs, key, side, sel.rows, selected_only)
     # the join moves the key to the front; published tables keep their column order
-    return docs.join(side, key, "inner" if selected_only else "left").select(*docs.columns, "_steps")
+    return docs.join(F.broadcast(side), key, "inner" if selected_only else "left").select(*docs.columns, "_steps")
 
 
 def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,

@@ -21,8 +21,11 @@ RECOMMENDED_CONF = {
 
 # Largest key table (one key and a few small columns per row, such as the
 # documents a mapping selects or the items of the types it names) that jobs
-# broadcast explicitly, after counting it; larger ones are joined by shuffle.
+# broadcast explicitly, after counting it; larger ones are broadcast as bitmaps
+# of keys or joined by shuffle.
 BROADCAST_ROWS = 2_000_000
+# Most memory that such bitmaps take: a bit for each of two billion keys.
+BITMAP_BYTES = 1 << 28
 
 
 def builder(master: str | None = None, app_name: str = "remodel") -> SparkSession.Builder:
