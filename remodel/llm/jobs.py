@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remodel.llm import (identifiers, langid, lexicon, manifest, mixing, neardup, negatives, overlap, repeats,
-                         tokenfiles, topk, toxicity, veclinks, vectors)
+from remodel.llm import (identifiers, langid, lexicon, mixing, neardup, overlap, repeats, tokenfiles, topk,
+                         toxicity, veclinks, vectors)
 from remodel.session import new_run_dir
 
 END_OF_DOCUMENT = 1
@@ -113,31 +113,3 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "overlap.n_words", overlap.covered_words().alias("n_hit"),
         F.size("overlap.items").cast("long").alias("n_items"), F.sha2(names.cast("binary"), 256).alias("items_sha256"),
         (F.size("overlap.spans") > 0).alias("contaminated"))
-
-
-def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """For every hundredth vector and its nearest rows of its label, close rows of other labels.
-
-    Every seventh row takes the next label first, which puts near copies under different labels.
-    """
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
-    table = spark.read.parquet(f"{root}/embeddings.parquet").where(vectors.usable("embedding"))
-    return negatives.mine_negatives(table.withColumns({"label": label, "v": whole}), F.col("vec_id") % 100 == 0)
-
-
-def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """A manifest of all documents, and whether each one's text still leads to the manifest's root.
-
-    The texts checked are those of a copy in which a fifth of the documents lost their capital letters.
-    """
-    docs = _documents(spark, root)
-    fields = lambda text: manifest.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
-    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    leaves = docs.select("doc_id", "source", fields(F.col("text")).alias("leaf"), F.when(
-        altered, fields(F.translate("text", capitals, small))).alias("altered"))
-    folded = manifest.fold(F.coalesce("altered", "leaf"), "witness")
-    return manifest.build_manifest(leaves, "source", "doc_id").select(
-        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings("witness").cast("binary"), 256).alias("proof_sha256"),
-        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))

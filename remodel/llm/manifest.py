@@ -188,3 +188,15 @@ def build_manifest(leaves: DataFrame, group: str, order: str, digest: str = "lea
     full = _descend(lower, groups.select("tree", "witness"))
     return full.join(groups.select("tree", "subroot"), "tree").select(
         "row.*", "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"), "witness")
+
+
+def verify_rows(rows: DataFrame, group: str, order: str, digest: str = "leaf", found: str = "found") -> DataFrame:
+    """Build a manifest over ``digest`` and check the digests ``found`` later against its root.
+
+    Adds to :func:`build_manifest` the column ``folded_root``, to which the found
+    digest (or the original one, where it is null) leads with the row's witness,
+    and ``verified``, whether that is the root.
+    """
+    folded = fold(F.coalesce(found, digest), "witness")
+    return build_manifest(rows, group, order, digest).withColumn("folded_root", folded) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))

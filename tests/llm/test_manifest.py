@@ -55,6 +55,9 @@ def test_manifest_equals_a_plain_tree(spark, sizes):
                        manifest.fold(F.sha2("leaf", 256), "witness").alias("changed")).collect()
     assert {r.tree: (r.leaf, r.subroot, r.root, r.s) for r in found} == want and len(found) == len(rows)
     assert all(r.folded == r.root != r.changed for r in found)
+    checked = manifest.verify_rows(table.withColumn("found", F.when(F.col("tree") % 3 == 0, F.sha2("leaf", 256))),
+                                   "source", "doc_id")
+    assert checked.where(F.col("verified") == (F.col("tree") % 3 == 0)).count() == 0
 
 
 def test_leaf_digest_and_empty_table(spark):
