@@ -208,3 +208,36 @@ def scalar_text(value) -> str:
     if isinstance(value, RawNumber):
         return value.text
     return json.dumps(value)
+
+
+def difference(old, new):
+    """What turns ``new`` back into ``old``: None when nothing does, key order and number text included.
+
+    A one-element list replaces the value whole. An object holds the differing
+    ``values`` (of an object's keys or an array's places) and, where they
+    changed, the object's ``keys`` in order.
+    """
+    if isinstance(old, dict) and isinstance(new, dict):
+        values = {k: difference(v, new[k]) if k in new else [v] for k, v in old.items()}
+        patch = {"values": {k: v for k, v in values.items() if v is not None}}
+        if list(old) != list(new):
+            patch["keys"] = list(old)
+        return patch if patch["values"] or "keys" in patch else None
+    if isinstance(old, list) and isinstance(new, list) and len(old) == len(new):
+        values = {str(k): difference(a, b) for k, (a, b) in enumerate(zip(old, new))}
+        values = {k: v for k, v in values.items() if v is not None}
+        return {"values": values} if values else None
+    same = type(old) is type(new) and (old == new if not isinstance(old, float) else repr(old) == repr(new))
+    return None if same else [old]
+
+
+def restore(new, patch):
+    """The value that :func:`difference` was taken from."""
+    if patch is None:
+        return new
+    if isinstance(patch, list):
+        return patch[0]
+    values = patch["values"]
+    if isinstance(new, list):
+        return [restore(v, values.get(str(k))) for k, v in enumerate(new)]
+    return {k: restore(new.get(k), values.get(k)) for k in patch.get("keys", new)}

@@ -15,6 +15,7 @@ to the selected rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -26,8 +27,6 @@ from remodel.functions import jsontext as J
 
 # ------------------------------------------------------------------ schemas
 
-DECODED = T.StructType([T.StructField("json", T.StringType()), T.StructField("error", T.StringType())])
-
 TASK_ROW = T.StructType([
     T.StructField("phase_pos", T.IntegerType()), T.StructField("task_pos", T.IntegerType()),
     T.StructField("sub_pos", T.IntegerType()), T.StructField("task_id", T.StringType()),
@@ -77,7 +76,9 @@ REWRITE = T.StructType([
     T.StructField("objects", T.ArrayType(EDITED_OBJECT)),
     T.StructField("warnings", T.ArrayType(EDIT_WARNING)),
     T.StructField("rejects", T.ArrayType(REJECT)),
+    T.StructField("undo", T.BinaryType()), T.StructField("after", T.StringType()),
 ])
+RESTORED = T.StructType([T.StructField("content", T.BinaryType()), T.StructField("json", T.StringType())])
 
 
 def _arrow(spark_type):
@@ -117,33 +118,66 @@ def _once(kernel):
 
 # ----------------------------------------------------------- read kernels
 
-def decode_column(compressed: bool, check_object: bool):
-    """UDF: blob -> ``struct<json, error>``.
+# Most inflated text that a decoding task holds at once, apart from one longer document.
+DECODED_BYTES = 1 << 26
+
+
+def _decode(blob, compressed: bool, check_object: bool) -> tuple[str | None, str | None]:
+    """``(json, error)`` of one stored document."""
+    try:
+        text = J.blob_to_text(blob, compressed)
+    except J.BadDocument as bad:
+        return None, bad.reason
+    if check_object:
+        try:
+            value, _ = J.loads(text)
+            return text, None if isinstance(value, dict) else J.NOT_OBJECT
+        except (ValueError, RecursionError):
+            return text, J.CORRUPT
+    return text, None
+
+
+def decode_batches(compressed: bool, check_object: bool):
+    """Function for ``mapInArrow``: ``(key, blob)`` -> ``(key, json, error)``.
 
     With ``check_object`` the text must also parse as a JSON object (error
     ``not_object`` or ``corrupt`` otherwise); without it only the bytes are
     checked. ``json`` is NULL whenever the bytes could not be turned into text.
+    A batch of blobs may inflate to any size, so the output is cut into batches
+    of about ``DECODED_BYTES`` of text.
+    """
+
+    def decode(batches):
+        for batch in batches:
+            keys, names = batch.column(0), [batch.schema.names[0], "json", "error"]
+            done, texts, errors, size = 0, [], [], 0
+
+            def cut():
+                return pa.RecordBatch.from_arrays(
+                    [keys.slice(done, len(texts)), pa.array(texts, pa.string()), pa.array(errors, pa.string())], names)
+
+            for blob in batch.column(1):
+                text, error = _decode(blob.as_py(), compressed, check_object)
+                texts.append(text)
+                errors.append(error)
+                size += len(text or "")
+                if size >= DECODED_BYTES:
+                    yield cut()
+                    done, texts, errors, size = done + len(texts), [], [], 0
+            yield cut()
+
+    return decode
+
+
+def decode_column(compressed: bool):
+    """UDF: blob -> its text, NULL when the bytes cannot be turned into text.
+
+    For small documents next to other columns; :func:`decode_batches` bounds the memory.
     """
-    out_type = _arrow(DECODED)
 
-    @F.arrow_udf(DECODED)
+    @F.arrow_udf(T.StringType())
     def decode(blobs: pa.Array) -> pa.Array:
-        rows = []
-        for blob in blobs.to_pylist():
-            try:
-                text = J.blob_to_text(blob, compressed)
-            except J.BadDocument as bad:
-                rows.append({"json": None, "error": bad.reason})
-                continue
-            error = None
-            if check_object:
-                try:
-                    value, _ = J.loads(text)
-                    error = None if isinstance(value, dict) else J.NOT_OBJECT
-                except (ValueError, RecursionError):
-                    error = J.CORRUPT
-            rows.append({"json": None if (error and not check_object) else text, "error": error})
-        return _to_arrow(rows, out_type)
+        return pa.array([_decode(blob.as_py(), compressed, False)[0] for blob in blobs], type=pa.string())
 
     return _once(decode)
 
@@ -470,16 +504,28 @@ def retype_root(doc: dict, step: Step, objects: list, warnings: list) -> str | N
 _WALKERS = {"release": edit_release, "grouped_release": edit_grouped_release, "backup": edit_backup, "root": retype_root}
 
 
-def rewrite(blob, steps, program: dict, shape: str, compressed: bool, content: bool = True) -> dict:
+def _undo_patch(blob, doc, compressed: bool) -> bytes:
+    """The stored difference that turns a rewritten document back into the one it was."""
+    old, _ = J.read_object(blob, compressed)
+    try:
+        return J.serialize(J.difference(old, doc), True)
+    except RecursionError:
+        return J.serialize([old], True)
+
+
+def rewrite(blob, steps, program: dict, shape: str, compressed: bool, content: bool = True,
+            undo: bool = False) -> dict:
     """Apply the selected steps, in order, to one stored document.
 
     ``content`` is the new blob only when the document changed, else NULL:
     callers keep the stored bytes on the JVM side, so unchanged documents are
     not shipped back from Python. Without ``content`` it is always NULL; the
     document is still written out as text, so the same ones are rejected.
+    With ``undo`` a changed document also gives the difference that restores
+    it and ``after``, the SHA-256 of its new blob, by which it is found again.
     """
     empty = {"content": None, "changed": False, "root_type": None,
-             "objects": [], "warnings": [], "rejects": []}
+             "objects": [], "warnings": [], "rejects": [], "undo": None, "after": None}
     if not steps:
         return empty
     try:
@@ -496,7 +542,8 @@ def rewrite(blob, steps, program: dict, shape: str, compressed: bool, content: b
                 rejects.append({"step": s, "reason": reason})
         touched = shape == "root" or any(not o["rejected"] for o in objects)
         changed = touched and not rejects
-        new_blob = J.serialize(doc, compressed and content) if changed else None
+        new_blob = J.serialize(doc, compressed and (content or undo)) if changed else None
+        patch = _undo_patch(blob, doc, compressed) if changed and undo else None
     except Exception as exc:
         # One document that cannot be handled must not fail the task: it is
         # reported as rejected at every step that selects it, which also
@@ -505,10 +552,28 @@ def rewrite(blob, steps, program: dict, shape: str, compressed: bool, content: b
         return empty
     root_type = doc.get("type") if shape == "root" and not rejects else None
     return {"content": new_blob if content else None, "changed": changed, "root_type": root_type,
-            "objects": objects, "warnings": warnings, "rejects": rejects}
+            "objects": objects, "warnings": warnings, "rejects": rejects,
+            "undo": patch, "after": sha256(new_blob).hexdigest() if patch is not None else None}
+
+
+def restore_column():
+    """UDF: ``(blob, undo patch, whether blobs are compressed)`` -> the document as it was, as blob and as text."""
+    out_type = _arrow(RESTORED)
+
+    @F.arrow_udf(RESTORED)
+    def restored(blobs: pa.Array, patches: pa.Array, compressed: pa.Array) -> pa.Array:
+        rows = []
+        for blob, patch, packed in zip(blobs, patches, compressed.to_pylist()):
+            doc, _ = J.read_object(blob.as_py(), packed)
+            difference, _ = J.loads(J.blob_to_text(patch.as_py(), True))
+            back = J.serialize(J.restore(doc, difference), packed)
+            rows.append({"content": back, "json": J.blob_to_text(back, packed)})
+        return _to_arrow(rows, out_type)
+
+    return _once(restored)
 
 
-def rewrite_column(program: dict, shape: str, compressed: bool, content: bool = True):
+def rewrite_column(program: dict, shape: str, compressed: bool, content: bool = True, undo: bool = False):
     """UDF: ``(blob, steps)`` -> ``REWRITE`` struct, for one document shape.
 
     Pass the blob only for selected rows (``when(steps is not null, blob)``)
@@ -523,7 +588,7 @@ def rewrite_column(program: dict, shape: str, compressed: bool, content: bool =
 
     @F.arrow_udf(REWRITE)
     def rewrite_batch(blobs: pa.Array, steps: pa.Array) -> pa.Array:
-        rows = [rewrite(b, s, program, shape, compressed, content)
+        rows = [rewrite(b, s, program, shape, compressed, content, undo)
                 for b, s in zip(blobs.to_pylist(), steps.to_pylist())]
         return _to_arrow(rows, out_type)
 

@@ -58,7 +58,7 @@ def decode_archive_documents(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Compress decoded JSON text back into live-store blobs; decoding restores it."""
     docs = spread(_t(spark, root, "release_docs"))
-    decoded = docs.withColumn("json", K.decode_column(True, check_object=False)(F.col("content"))["json"])
+    decoded = docs.withColumn("json", K.decode_column(True)(F.col("content")))
     return D.encode_documents(decoded, "json", "content", compressed=True).select("ci_uid", "content")
 
 

@@ -15,10 +15,10 @@ DOCUMENT_MAPPING = 201
 OLD_PLUGIN = "legacy"
 
 
-def _checked(spark: SparkSession, root: str) -> quarantine.QuarantineRun:
+def _checked(spark: SparkSession, root: str, undo: bool = False) -> quarantine.QuarantineRun:
     # the mapping is validated before any other table is opened
     mapping = mappings.load_mapping(read_table(spark, root, "mapping_files"), DOCUMENT_MAPPING).check()
-    return quarantine.check_mapping({t: read_table(spark, root, t) for t in quarantine.UNITS}, mapping)
+    return quarantine.check_mapping({t: read_table(spark, root, t) for t in quarantine.UNITS}, mapping, undo)
 
 
 def migrate_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +37,9 @@ def plugin_removal_check(spark: SparkSession, root: str) -> DataFrame:
     """What still uses the old plugin's types once the mapping is published."""
     folder = _checked(spark, root).publish(new_run_dir(spark, "quarantine"))
     return quarantine.plugin_uses(spark, folder, OLD_PLUGIN)
+
+
+def undo_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the mapping with undo records, then restore every migrated row from them."""
+    folder = _checked(spark, root, undo=True).publish(new_run_dir(spark, "quarantine"))
+    return quarantine.undo_migration(spark, folder, new_run_dir(spark, "undone"))

@@ -179,7 +179,7 @@ def attach_steps(docs: DataFrame, key: str, steps, broadcast_rows: int | None =
 
 def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,
                       program: dict, shape: str, compressed: bool,
-                      steps_key: str | None = None, content: bool = True) -> DataFrame:
+                      steps_key: str | None = None, content: bool = True, undo: bool = False) -> DataFrame:
     """Run the kernel over a document table; adds a ``r`` struct column.
 
     ``steps`` gives the selecting steps per document key, as a frame or a
@@ -187,7 +187,8 @@ def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,
     column when it differs from ``key``. Without ``steps`` every row is
     selected by every step of ``program``. Rows no step selects pass through
     unopened. Without ``content`` only selected rows are returned, with what
-    happens to them but neither their old nor their new document.
+    happens to them but neither their old nor their new document. With
+    ``undo`` the kernel also records how to restore each changed document.
     """
     docs = spread(docs)
     if steps is None:
@@ -195,7 +196,7 @@ def rewrite_documents(docs: DataFrame, key: str, blob: str, steps,
         framed = docs.withColumn("_steps", all_steps)
     else:
         framed = attach_steps(docs, key, steps, steps_key=steps_key, selected_only=not content)
-    kernel = K.rewrite_column(program, shape, compressed, content)
+    kernel = K.rewrite_column(program, shape, compressed, content, undo)
     # Only selected documents are shipped to the Python workers.
     selected_blob = F.when(F.col("_steps").isNotNull(), F.col(blob))
     out = framed.withColumn("r", kernel(selected_blob, F.col("_steps")))
@@ -223,8 +224,8 @@ def decode_documents(docs: DataFrame, key: str, blob: str, compressed: bool,
                      check_object: bool = False) -> DataFrame:
     """``(key, json, error)``: stored blobs as text; ``error`` is ``null``,
     ``corrupt`` or (with ``check_object``) ``not_object``."""
-    decoded = spread(docs).select(key, K.decode_column(compressed, check_object)(F.col(blob)).alias("_d"))
-    return decoded.select(key, F.col("_d.json").alias("json"), F.col("_d.error").alias("error"))
+    return spread(docs).select(key, blob).mapInArrow(
+        K.decode_batches(compressed, check_object), f"`{key}` {dict(docs.dtypes)[key]}, json string, error string")
 
 
 def encode_documents(docs: DataFrame, text: str, blob: str, compressed: bool) -> DataFrame:

@@ -163,13 +163,14 @@ def union(parts: list[DataFrame]) -> DataFrame:
 
 
 def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_edits: bool = True,
-                         materialize: bool = False, content: bool = True) -> DocumentRun:
+                         materialize: bool = False, content: bool = True, undo: bool = False) -> DocumentRun:
     """Fuse every action of a checked mapping into one kernel pass per table.
 
     ``tables`` holds the six document-layout tables. With ``materialize`` the
     kernel outputs are checkpointed, so the tables, report, warnings and
     rejects derived from them do not run the kernels again. Without ``content``
-    the run serves for reports only and holds no documents.
+    the run serves for reports only and holds no documents; with ``undo`` it
+    holds how to restore each of them.
     """
     mapping = _checked(mapping)
     tasks = task_program(mapping, with_edits)
@@ -182,7 +183,7 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
 
     def kernel(df, spec, steps, program, steps_key=None):
         _name, key, blob, compressed, shape = spec
-        return D.rewrite_documents(df, key, blob, steps, program, shape, compressed, steps_key, content)
+        return D.rewrite_documents(df, key, blob, steps, program, shape, compressed, steps_key, content, undo)
 
     config_lookup = D.step_lookup(renames_of(configs))
     cfg = spread(tables["configurations"])
@@ -192,7 +193,7 @@ def run_document_mapping(tables: dict[str, DataFrame], mapping: Mapping, with_ed
         cfg_steps = cfg.withColumn("_steps", F.lit(None).cast("array<int>"))
     if not content:
         cfg_steps = cfg_steps.filter(F.col("_steps").isNotNull())
-    cfg_out = cfg_steps.withColumn("r", rewrite_column(configs, "root", True, content)(
+    cfg_out = cfg_steps.withColumn("r", rewrite_column(configs, "root", True, content, undo)(
         F.when(F.col("_steps").isNotNull(), F.col("content")), F.col("_steps")))
     if not content:
         cfg_out = cfg_out.drop("content")

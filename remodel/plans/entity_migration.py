@@ -69,8 +69,8 @@ class _Props:
 class EntityRun:
     """The migrated items and properties and the exact per-step report."""
 
-    entities: DataFrame
-    properties: DataFrame
+    entities: DataFrame | None
+    properties: DataFrame | None
     report: list = field(default_factory=list)   # (step, tbl, rows_affected, message)
 
     def report_frame(self, spark: SparkSession) -> DataFrame:
@@ -110,7 +110,7 @@ def _next(groups) -> int:
 
 
 def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapping,
-                       materialize: bool = True) -> EntityRun:
+                       materialize: bool = True, report_only: bool = False) -> EntityRun:
     """Apply every action of a checked mapping; returns final tables and report.
 
     Every action matches on a type, and an item's type after any number of
@@ -127,7 +127,9 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
     of named types take part) and renamed or dropped by ``CASE``. Copies and
     added rows are numbered with :func:`assign_ids`; with ``materialize`` the
     copies, which later steps may read again, are written as tables in the
-    shared folder instead of being recomputed.
+    shared folder instead of being recomputed. With ``report_only`` only the
+    model is played: no row is built or numbered, nothing is written, and the
+    run has no tables.
     """
     mapping = _checked(mapping)
     types, names = _named(mapping)
@@ -189,7 +191,9 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
         elif kind == (CI, "copy"):
             src = of_type(act.arg("oldValue"))
             n = sum(items[i].size for i in src)
-            if n:
+            if n and report_only:
+                items.append(_Items(act.arg("newValue"), True, n, None, None))
+            elif n:
                 start = _next(items)
                 lo, hi = _span([items[i] for i in src])
                 union = rows_of(src[0], ent_cols)
@@ -219,7 +223,9 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
         elif kind == (PROPERTY, "create"):
             src = of_type(act.arg("ciName"))
             n = sum(items[i].size for i in src)
-            if n:
+            if n and report_only:
+                props += [_Props(i, act.arg("propertyName"), True, items[i].size, None, None) for i in src]
+            elif n:
                 start = _next(props)
                 lo, hi = _span([items[i] for i in src])
                 union = rows_of(src[0], [F.col("id").alias("ci_id")]).withColumn("_owner", F.lit(src[0]))
@@ -252,6 +258,8 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
                 p.alive = False
             report.append((act.step, "ci_properties", sum(p.size for p in hits), act.message))
 
+    if report_only:
+        return EntityRun(None, None, report)
     return EntityRun(_final_items(entities, items, ent_cols),
                      _final_props(properties, owners, props, added_tables, prop_cols, names),
                      report)

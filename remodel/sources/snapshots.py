@@ -21,8 +21,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARKER = "_COMPLETE"
+PART = "_held"  # boolean column by which a table is written in two parts
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,34 +63,56 @@ def _write_all(tables: dict[str, DataFrame], base: str) -> None:
 
     def write(item):
         name, df = item
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(PART) if PART in df.columns else writer).parquet(f"{base}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
         for _ in pool.map(write, tables.items()):
             pass
 
 
-def write_snapshot(tables: dict[str, DataFrame], folder: str, info: dict | None = None) -> str:
+def write_snapshot(tables: dict[str, DataFrame], folder: str, info: dict | None = None,
+                   onto: str | None = None) -> str:
     """Write every table under a new folder, then the completion marker.
 
     Refuses a folder that already exists, so inputs and earlier snapshots are
-    never overwritten.
+    never overwritten. A table with the boolean column ``PART`` is written in
+    two parts. ``onto`` names an earlier snapshot: such tables then also hold
+    its first part (False), read from where it lies, so that adding a few rows
+    to a large snapshot doesn't copy it.
     """
     spark = next(iter(tables.values())).sparkSession
     if path_exists(spark, folder):
         raise FileExistsError(f"snapshot folder already exists: {folder}")
+    earlier = _read_marker(spark, onto)["parts"] if onto else {}
     _write_all(tables, folder)
-    _write_marker(spark, folder, {"tables": sorted(tables), **(info or {})})
+    parts = {}
+    for name, df in tables.items():
+        if PART in df.columns:
+            own = {str(held).lower(): f"{folder}/{name}/{PART}={str(held).lower()}" for held in (False, True)}
+            parts[name] = {"schema": df.drop(PART).schema.json(), "true": [own["true"]],
+                           "false": [*earlier.get(name, {}).get("false", []), own["false"]]}
+    _write_marker(spark, folder, {"tables": sorted(tables), "parts": parts, **(info or {})})
     return folder
 
 
+def read_part(spark: SparkSession, folder: str, name: str, *held: bool) -> DataFrame:
+    """One or both parts of a table that was written in parts."""
+    part = _read_marker(spark, folder)["parts"][name]
+    schema = T.StructType.fromJson(json.loads(part["schema"]))
+    paths = [p for h in held for p in part[str(h).lower()] if path_exists(spark, p)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables of a completed snapshot; a folder without marker is refused."""
     marker = _read_marker(spark, folder)
     if marker is None:
         raise FileNotFoundError(f"no complete snapshot at {folder}")
     base = f"{folder}/{marker['attempt']}" if "attempt" in marker else folder
-    return {name: spark.read.parquet(f"{base}/{name}") for name in marker["tables"]}
+    parts = marker.get("parts", {})
+    return {name: read_part(spark, folder, name, False, True) if name in parts else spark.read.parquet(f"{base}/{name}")
+            for name in marker["tables"]}
 
 
 def run_resumable(spark: SparkSession, run_folder: str, build) -> dict[str, DataFrame]:

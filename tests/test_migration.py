@@ -557,3 +557,18 @@ def test_unselected_documents_keep_their_bytes(spark, sf):
         assert changed.select(*keys, blob).exceptAll(tables[name].select(*keys, blob)).count() == \
             changed.count(), name
         assert out[name].count() == tables[name].count(), name
+
+
+def test_dry_run_builds_and_writes_nothing(spark, sf, monkeypatch):
+    from remodel.jobs import mapping_jobs
+    from remodel.operators import ids
+    from remodel.plans import entity_migration as em
+    e, p, mapping = mapping_jobs._entity_inputs(spark, sf, mapping_jobs.ENTITY_MAPPING)
+    full = em.run_entity_mapping(e, p, mapping).report
+    monkeypatch.setattr(ids, "ROWS_PER_BUCKET", 1)
+
+    def refuse(*args, **kw):
+        raise AssertionError("a dry run numbers and writes no rows")
+    for name in ("assign_ids", "cut_lineage"):
+        monkeypatch.setattr(em, name, refuse)
+    assert em.run_entity_mapping(e, p, mapping, report_only=True).report == full

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import brute
+from remodel.functions import jsontext as J
 from remodel.jobs import document_jobs, quarantine_jobs
 from remodel.plans import mappings, quarantine
 from remodel.sources import snapshots
@@ -201,3 +202,89 @@ def test_held_back_rows_keep_their_stored_values(spark, sf, scratch):
         assert run.held_rows(name).exceptAll(published[name]).isEmpty()
     assert published["quarantine"].columns == ["tbl", "doc_key", "step", "reason"]
     assert not published["quarantine"].isEmpty()
+
+
+def _repaired(rows, table, blob, compressed):
+    """Rows with every labels value of an old script emptied that is not a plain text; made up for the test."""
+    out = []
+    for r in rows:
+        row = r.asDict()
+        doc, err = brute.open_doc(row[blob], compressed)
+        for holder in ([] if err else _holders(table, doc)[0]):
+            script = holder.get("pythonScript")
+            if isinstance(script, dict) and isinstance(script.get("labels", ""), (dict, list, type(None))):
+                script["labels"] = ""
+                row[blob] = J.serialize(doc, compressed)
+        out.append(row)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_finished_migration_equals_one_run_over_repaired_tables(spark, data_root, scratch, folder):
+    root = os.path.join(data_root, folder)
+    mapping = mappings.load_mapping(read_table(spark, root, "mapping_files"), 201)
+    tables = {t: read_table(spark, root, t) for t in quarantine.UNITS}
+    first = quarantine.check_mapping(tables, mapping)
+    first.publish(f"{scratch}/first")
+    held = quarantine.held_back_tables(spark, f"{scratch}/first")
+    fixed = dict(tables)
+    for table, blob, compressed in (("release_docs", "content", True), ("task_backups", "content", True),
+                                    ("archive_releases", "releasejson", False)):
+        rows = _repaired(held[table].collect(), table, blob, compressed)
+        held[table] = spark.createDataFrame(rows, tables[table].schema)
+        fixed[table] = first.free_rows(table).unionByName(held[table])
+    counts = {r.tbl: r for r in quarantine.finish_migration(
+        spark, f"{scratch}/first", held, mapping, f"{scratch}/second").collect()}
+    whole = quarantine.check_mapping(fixed, mapping)
+    whole.publish(f"{scratch}/whole")
+    second, want = (snapshots.read_snapshot(spark, f"{scratch}/{name}") for name in ("second", "whole"))
+    expected = {r.tbl: r for r in want["summary"].collect()}
+    for name in tables:
+        assert sorted(second[name].collect(), key=repr) == sorted(want[name].collect(), key=repr), name
+        c, e = counts[name], expected[name]
+        assert (c.migrated_before + c.migrated_now, c.held_back, c.untouched) == (e.migrated, e.held_back, e.untouched)
+    assert sum(c.migrated_now for c in counts.values()) > 0
+    # only rows of units that were held back are written again
+    assert spark.read.parquet(f"{scratch}/second/release_docs").count() == held["release_docs"].count()
+    again = quarantine.finish_migration(spark, f"{scratch}/second", quarantine.held_back_tables(
+        spark, f"{scratch}/second"), mapping, f"{scratch}/third")
+    assert again.agg({"migrated_now": "sum"}).first()[0] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_undo_restores_every_row(spark, data_root, scratch, folder):
+    root = os.path.join(data_root, folder)
+    mapping = mappings.load_mapping(read_table(spark, root, "mapping_files"), 201)
+    tables = {t: read_table(spark, root, t) for t in quarantine.UNITS}
+    run = quarantine.check_mapping(tables, mapping, undo=True)
+    published = run.publish(f"{scratch}/published")
+    restored = quarantine.undo_migration(spark, published, f"{scratch}/undone").collect()
+    migrated = {r.tbl: r.migrated for r in run.counts().collect()}
+    assert Counter(r.tbl for r in restored) == Counter(migrated)
+    undone = snapshots.read_snapshot(spark, f"{scratch}/undone")
+
+    def rows(df):
+        blob = next((c for c in ("content", "releasejson") if c in df.columns), None)
+        found = Counter()
+        for r in df.collect():
+            row = r.asDict()
+            if blob:
+                try:
+                    row[blob] = J.dumps(J.read_object(row[blob], blob == "content")[0], exact=True)
+                except J.BadDocument:
+                    pass
+            found[repr(row)] += 1
+        return found
+
+    for name, before in tables.items():
+        assert rows(undone[name]) == rows(before), name
+    texts = {J.dumps(J.read_object(r.content, True)[0], exact=True) for r in tables["release_docs"].collect()
+             if r.content and not _unreadable(r.content)}
+    assert all(r.json in texts for r in restored if r.tbl == "release_docs")
+
+
+def _unreadable(blob):
+    try:
+        J.read_object(blob, True)
+    except J.BadDocument:
+        return True
