@@ -14,6 +14,7 @@ to the selected rows.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -373,6 +374,17 @@ class Step:
     parent: str = "pythonScript"
     edits: tuple = ()
     probe: str | None = None
+    paths: tuple = ()
+
+
+_PATH = re.compile(r"[^.\[\]]+(\[\*\])?(\.[^.\[\]]+(\[\*\])?)*")
+
+
+def document_path(text: str) -> tuple:
+    """A path such as ``phases[*].tasks[*].pythonScript`` as ``(key, whether it holds an array)`` pairs."""
+    if not _PATH.fullmatch(text):
+        raise ValueError(f"not a document path: {text!r}")
+    return tuple((key.removesuffix("[*]"), key.endswith("[*]")) for key in text.split("."))
 
 
 _SUCCESS = {E.CREATE: "added", E.DELETE: "dropped", E.RENAME: "renamed", E.SET: "set",
@@ -485,6 +497,40 @@ def edit_grouped_release(doc: dict, step: Step, objects: list, warnings: list) -
     return reason
 
 
+def objects_at(doc: dict, path: tuple) -> dict | None:
+    """Place -> object for all objects that a path leads to; None when a value on the way has another kind."""
+    found = {"": doc}
+    for key, each in path:
+        below = {}
+        for place, holder in found.items():
+            if key not in holder:
+                continue
+            value, name = holder[key], f"{place}.{key}" if place else key
+            if each and _is_object_list(value):
+                below |= {f"{name}[{k}]": item for k, item in enumerate(value, start=1)}
+            elif not each and isinstance(value, dict):
+                below[name] = value
+            else:
+                return None
+        found = below
+    return found
+
+
+def edit_at_paths(doc: dict, step: Step, objects: list, warnings: list) -> str | None:
+    """Run one step over all objects that its paths lead to, each one once and all found before any is edited."""
+    found = {}
+    for path in step.paths:
+        there = objects_at(doc, path)
+        if there is None:
+            return "bad_shape"
+        found |= there
+    reason = None
+    for place, obj in sorted(found.items()):
+        if _matches(obj, step) and _edit_one(obj, step, (None, None, None), objects, warnings, place):
+            reason = "coercion"
+    return reason
+
+
 def edit_backup(doc: dict, step: Step, objects: list, warnings: list) -> str | None:
     """Run one step over the top-level script object of a task backup."""
     obj = doc.get(step.parent)
@@ -501,7 +547,8 @@ def retype_root(doc: dict, step: Step, objects: list, warnings: list) -> str | N
     return None
 
 
-_WALKERS = {"release": edit_release, "grouped_release": edit_grouped_release, "backup": edit_backup, "root": retype_root}
+_WALKERS = {"release": edit_release, "grouped_release": edit_grouped_release, "backup": edit_backup, "root": retype_root,
+            "paths": edit_at_paths}
 
 
 def _undo_patch(blob, doc, compressed: bool) -> bytes:
@@ -580,8 +627,8 @@ def rewrite_column(program: dict, shape: str, compressed: bool, content: bool =
     so unselected documents never leave the JVM.
 
     ``shape`` is ``release`` (tasks under phases), ``grouped_release`` (also
-    the tasks inside group tasks), ``backup`` (one task) or ``root`` (a
-    configuration's root type). ``program`` maps each step number
+    the tasks inside group tasks), ``backup`` (one task), ``paths`` (the objects
+    at the steps' paths) or ``root`` (a configuration's root type). ``program`` maps each step number
     to its :class:`Step`; it is small and shipped with the function.
     """
     out_type = _arrow(REWRITE)

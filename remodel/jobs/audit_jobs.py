@@ -7,13 +7,16 @@ groupings, joins, distinct counts) is Catalyst.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remodel.functions import kernels as K
-from remodel.session import spread
+from remodel.session import cut_lineage, spread
 from remodel.sources.tables import read_table
 
+OLD_PLUGIN = "legacy"
 # Script objects name the configuration they use by this path and its number.
 SERVER_PATTERN = r"^Configuration/Custom/Configuration([0-9]+)$"
 
@@ -96,6 +99,46 @@ def document_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     return fields.groupBy("task_type", "field", "kind").agg(F.count(F.lit(1)).alias("objects"))
 
 
+def suggested_replacements(objects: DataFrame, plugin: str) -> DataFrame:
+    """Compare each type of a plugin with every type outside it by their fields.
+
+    ``objects`` has a ``script_type`` and its ``fields`` for each script object.
+    ``similarity`` is the sum of the smaller shares of objects with each field
+    over the sum of the larger ones. The types of one plugin are few: their
+    profiles are collected and set against each other type's.
+    """
+    seen = objects.select("script_type", F.explode_outer(F.filter(
+        "fields", lambda f: ~f["field"].isin("id", "type"))["field"]).alias("field"))
+    totals = objects.groupBy("script_type").agg(F.count(F.lit(1)).alias("objects"))
+    profiles = (seen.groupBy("script_type", "field").agg(F.count(F.lit(1)).alias("n")).join(totals, "script_type")
+                .groupBy("script_type").agg(F.sort_array(F.collect_list(F.when(
+                    F.col("field").isNotNull(), F.struct("field", (F.col("n") / F.col("objects")).alias("share"))))).alias("shares")))
+    profiles = cut_lineage(profiles)
+    of_plugin = F.regexp_extract("script_type", r"(?s)^(.*)\.[^.]*$", 1) == F.lit(plugin)
+    old = profiles.filter(of_plugin).withColumnsRenamed({"script_type": "old_type", "shares": "old"}).toArrow().to_pylist()
+    pairs = profiles.filter(~of_plugin).withColumnsRenamed({"script_type": "new_type", "shares": "new"}).withColumn(
+        "o", F.explode(F.from_json(F.lit(json.dumps(old)), "array<struct<old_type:string,old:array<struct<field:string,share:double>>>>")))
+    names = lambda shares: F.transform(shares, lambda s: s["field"])
+    total = lambda shares: F.aggregate(shares, F.lit(0.0), lambda t, s: t + s["share"])
+    old_names, new_names = names(F.col("o.old")), names(F.col("new"))
+    other = F.map_from_entries("new")
+    smaller = F.aggregate("o.old", F.lit(0.0), lambda t, s: t + F.least(
+        s["share"], F.coalesce(F.try_element_at(other, s["field"]), F.lit(0.0))))
+    larger = total(F.col("o.old")) + total(F.col("new")) - smaller
+    return pairs.select(
+        "o.old_type", "new_type", F.when(larger > 0, smaller / larger).otherwise(0.0).alias("similarity"),
+        F.array_sort(F.array_intersect(old_names, new_names)).alias("shared"),
+        F.array_sort(F.array_except(old_names, new_names)).alias("only_old"),
+        F.array_sort(F.array_except(new_names, old_names)).alias("only_new"))
+
+
+def suggest_replacements(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the fields of the old plugin's script types match those of all other types."""
+    rows = flattened_tasks(read_table(spark, root, "release_docs")).filter(
+        F.col("sub_pos").isNull() & F.col("script_type").isNotNull())
+    return suggested_replacements(rows, OLD_PLUGIN)
+
+
 def _root_fields(spark, root):
     cfg = spread(read_table(spark, root, "configurations"))
     return cfg.select("ci_uid", "ci_type", K.root_fields_column(True)(F.col("content")).alias("f"))

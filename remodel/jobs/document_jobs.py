@@ -298,6 +298,27 @@ def migrate_grouped_tasks(spark: SparkSession, root: str) -> DataFrame:
         "tbl", "doc_key", "path", "task_id", "keys", "rejected")
 
 
+RELEASE_PATHS = ("phases[*].tasks[*]", "phases[*].tasks[*].pythonScript", "phases[*].tasks[*].tasks[*].pythonScript")
+BACKUP_PATHS = ("pythonScript",)
+
+
+def migrate_tasks_at_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Step 2 of the mapping on tasks without a script object and on scripts inside group tasks, too.
+
+    The action runs on the objects at the given document paths. The rewritten
+    documents and indexes are published only when no selected document is
+    rejected; otherwise the run folder receives the list of rejected documents.
+    One row per object.
+    """
+    paths = {"release_docs": RELEASE_PATHS, "archive_releases": RELEASE_PATHS, "task_backups": BACKUP_PATHS}
+    # the paths are checked before any table is opened
+    parsed = {name: tuple(map(K.document_path, texts)) for name, texts in paths.items()}
+    task = dm.task_program([_action(_mapping(spark, root), 2)])
+    objects, _ = dm.migrate_at_paths({n: df for n, df in _docs(spark, root).items() if n != "configurations"}, task,
+                                     parsed, new_run_dir(spark, "task-paths"))
+    return objects
+
+
 def fused_task_migration(spark: SparkSession, root: str) -> DataFrame:
     """All task actions of the mapping, types only, in one pass per release."""
     program = dm.task_program(_mapping(spark, root), with_edits=False)

@@ -417,6 +417,24 @@ def descendants_of_deleted(spark: SparkSession, root: str) -> DataFrame:
     return descendants_of_type(_ents(spark, root), BROKER)
 
 
+def copy_subtrees(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the database instances with all items below them and all their properties.
+
+    The item and property tables with the copies are published as a new snapshot.
+    """
+    from remodel.operators.hierarchy import copy_subtrees
+    from remodel.session import cut_lineage, new_run_dir
+    from remodel.sources.snapshots import write_snapshot
+    entities, properties = _ents(spark, root), _props(spark, root)
+    made = copy_subtrees(entities, DB_INSTANCE, DB_REPLICA, REPLICA_SUFFIX)
+    copies, rows = cut_lineage(made.entities), cut_lineage(ops.copy_properties(properties, made.id_map))
+    write_snapshot({"entities": entities.unionByName(copies.select(*entities.columns)),
+                    "ci_properties": properties.unionByName(rows.select(*properties.columns))}, new_run_dir(spark, "subtrees"))
+    held = rows.groupBy(F.col("ci_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return copies.join(held, "id", "left").select(
+        "id", "source_id", "ci_type", "name", "path", "parent_id", F.coalesce("n", F.lit(0)).alias("property_rows"))
+
+
 # ------------------------------------------------------------- SQL statements
 # The statements below read the rename list straight from the stored mapping
 # bodies (JSON functions, sorted stably by order) and apply it with a

@@ -14,7 +14,7 @@ tables only when no selected document was rejected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -241,6 +241,48 @@ def publish_document_mapping(run: DocumentRun, folder: str, tables: dict[str, Da
     return True
 
 
+def migrate_at_paths(tables: dict[str, DataFrame], program: dict[int, Step], paths: dict[str, tuple],
+                     folder: str) -> tuple[DataFrame, bool]:
+    """Run task actions on the objects at ``paths`` of each document table.
+
+    Documents are selected by the indexes, as for any task action. Publishes the
+    three document tables and both indexes to ``folder``, or only the list of
+    rejected documents when there are any. Returns one row per object reached
+    whose type a step names (``tbl``, ``doc_key``, ``place``, ``keys``,
+    ``rejected``) and whether the tables were published.
+    """
+    lookup = D.step_lookup(renames_of(program))
+    live = D.select_steps(D.steps_by_key(tables["task_index"], "release_uid", "task_type", lookup))
+    archived = D.select_steps(D.steps_by_key(tables["archive_task_index"], "releaseid", "tasktype", lookup))
+    specs = {spec[0]: spec for spec in (LIVE_RELEASES, BACKUPS, ARCHIVE)}
+
+    def rewritten(content: bool) -> dict[str, DataFrame]:
+        return {name: D.rewrite_documents(
+            tables[name], key, blob, archived if name == "archive_releases" else live,
+            {k: replace(step, paths=paths[name]) for k, step in program.items()}, "paths", compressed,
+            steps_key="releaseid" if name == "archive_releases" else "release_uid", content=content)
+            for name, key, blob, compressed, _ in specs.values()}
+
+    checked = cut_lineage_all(rewritten(content=False))
+    documents = union([df.select(F.lit(name).alias("tbl"), F.col(
+        "task_id" if name == "task_backups" else specs[name][1]).cast("string").alias("doc_key"), "r")
+        for name, df in checked.items()])
+    rejects = documents.select("tbl", "doc_key", F.inline("r.rejects"))
+    published = rejects.isEmpty()
+    if not published:
+        rejects.write.parquet(f"{folder}/rejected")
+    else:
+        from remodel.sources.snapshots import write_snapshot
+        pairs = [(old, new) for _, old, new in renames_of(program)]
+        write_snapshot({name: D.rewritten_content(df, specs[name][2]) for name, df in rewritten(content=True).items()}
+                       | {"task_index": D.retype_index(tables["task_index"], "task_type", pairs),
+                          "archive_task_index": D.retype_index(tables["archive_task_index"], "tasktype", pairs)}, folder)
+    # a value that cannot be coerced is shown at its object; other rejects leave no objects to show
+    readable = documents.filter(~F.exists("r.rejects", lambda x: x["reason"] != "coercion"))
+    return readable.select("tbl", "doc_key", F.inline("r.objects")).select(
+        "tbl", "doc_key", F.col("path").alias("place"), "keys", "rejected"), published
+
+
 def preview_document_mapping(configurations: DataFrame, task_index: DataFrame, mapping: Mapping
                              ) -> DataFrame:
     """Per action, the configurations or live index rows it matches, unchanged data,
