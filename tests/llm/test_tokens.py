@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,31 @@ def test_ids_equal_the_library(tokenizers_dir, name):
         assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_colliding_sums_get_their_own_ids(tokenizers_dir, name):
+    path = os.path.join(tokenizers_dir, name)
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    texts = ["".join(two[b] for b in bits) for two in ("ab", "ba")]
+    ids, edges = bpe.load(path).encode(next(textbuf.text_slices(pa.array([" ".join(texts)]))))
+    assert ids.tolist() == Tokenizer.from_file(path).encode(" ".join(texts), add_special_tokens=False).ids
+
+
+def test_equal_hashes_do_not_make_words_equal(monkeypatch):
+    monkeypatch.setattr(textbuf, "span_hashes", lambda sums, starts, ends: np.zeros(len(starts), np.uint64))
+    data = np.frombuffer(b"ab cd ab  cde", np.uint8)
+    starts, ends = np.array([0, 3, 6, 9, 10]), np.array([2, 5, 8, 9, 13])
+    code, place = textbuf.distinct_spans(data, starts, ends)
+    assert sorted(place.tolist()) == [0, 1, 3, 4] and place[code].tolist() == [0, 1, 0, 3, 4]
+
+
+def test_character_table_takes_little_memory():
+    program = ("import resource; from remodel.llm import bpe; size = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss;"
+               "before = size(); bpe.char_classes(); print((size() - before) // 1024)")
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    grown = subprocess.run([sys.executable, "-c", program], capture_output=True, check=True, text=True, cwd=root)
+    assert int(grown.stdout) < 80  # MB
+
+
 def test_round_trip_with_nulls_and_extra_columns(spark, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     rows = [(k, t, "old") for k, t in enumerate(_texts()[:100])] + [(None, None, None)]
