@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remodel.functions import kernels as K
+from remodel.plans.rehearsal import SERVER_PATTERN
 from remodel.session import cut_lineage, spread
 from remodel.sources.tables import read_table
 
 OLD_PLUGIN = "legacy"
-# Script objects name the configuration they use by this path and its number.
-SERVER_PATTERN = r"^Configuration/Custom/Configuration([0-9]+)$"
 
 
 def flattened_tasks(releases: DataFrame, compressed: bool = True, key: str = "ci_uid",

@@ -19,6 +19,7 @@ from remodel.functions.kernels import Step
 from remodel.operators import documents as D
 from remodel.plans import document_migration as dm
 from remodel.plans import mappings
+from remodel.plans.rehearsal import extract_examples
 from remodel.session import cut_lineage_all, new_run_dir, spread
 from remodel.sources import snapshots
 from remodel.sources.tables import read_table
@@ -351,6 +352,18 @@ def coercion_preflight(spark: SparkSession, root: str) -> DataFrame:
                                                  F.col("before").alias("value"))
 
 
+ROW_KEYS = {"configurations": "ci_uid", "release_docs": "ci_uid", "task_index": "task_uid", "task_backups": "task_id",
+            "archive_releases": "releaseid", "archive_task_index": "releaseid"}
+
+
+def extract_test_repository(spark: SparkSession, root: str) -> DataFrame:
+    """Write a small repository that shows every kind of value of every script field; list its rows."""
+    folder = snapshots.write_snapshot(extract_examples(_docs(spark, root)), new_run_dir(spark, "rehearsal"))
+    extracted = snapshots.read_snapshot(spark, folder)
+    return dm.union([extracted[table].select(F.lit(table).alias("tbl"), F.col(key).cast("string").alias("row_key"))
+                     for table, key in ROW_KEYS.items()])
+
+
 # --------------------------------------------------------- whole mapping
 
 def edit_warnings(spark: SparkSession, root: str) -> DataFrame:
