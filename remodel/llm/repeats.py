@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import textbuf
-from remodel.llm.shared import bound_batches
-from remodel.session import cut_lineage
+from remodel.llm.shared import bound_batches, frequent_keys
+from remodel.session import cut_lineage_counted
 
 WINDOW = 3
 LONG = 240  # about 40 to 50 words
@@ -141,6 +141,28 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(changed, pa.int64())], ["text", "lines"])
 
 
+def _repeated(windows: DataFrame) -> DataFrame:
+    """``key`` and ``first``, the place of its first occurrence, of each window that occurs more than once."""
+    place = F.struct("doc", "copy", "at", "n")
+    return windows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
+        .where(~F.col("first").eqNullSafe(F.col("last"))).select("key", "first")
+
+
+def _with_first(windows: DataFrame, count: int) -> DataFrame:
+    """All windows that occur more than once, with the place of their first occurrence.
+
+    Very common windows stay where they are and meet a broadcast table of their
+    first places; only the others are dealt by key, so no task gets all
+    occurrences of a common passage.
+    """
+    common = F.broadcast(frequent_keys(windows, "key", count))
+    often = windows.join(common, "key", "left_semi")
+    # Spark deals these once for both uses below if these read the same columns with the same filters, so
+    # the filters that it would add to one of them stand here
+    rest = windows.join(common, "key", "left_anti").where("key is not null and copy is not null").repartition("key")
+    return often.join(F.broadcast(_repeated(often)), "key").unionByName(rest.join(_repeated(rest), "key"))
+
+
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           size: int = WINDOW) -> DataFrame:
     """Remove every later occurrence of repeated passages: ``size`` lines, or ``LONG`` bytes of sentences.
@@ -157,17 +179,11 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     kept = docs.drop("lines_removed")
     marked = kept.withColumns({
         "_doc": F.col(doc_id).cast("long"), "_copy": F.xxhash64(doc_id, text)})
-    windows = cut_lineage(passage_windows(marked.select(
+    windows, count = cut_lineage_counted(passage_windows(marked.select(
         F.col("_doc").alias("doc"), F.col("_copy").alias("copy"), F.col(text).alias("text")), size))
-    # Spark deals the windows once for both uses below if these read the same columns with the same filters, so
-    # the filters that it would add to one of them stand here
-    windows = windows.where("key is not null and copy is not null").repartition("key")
-    place = F.struct("doc", "copy", "at", "n")
-    first = windows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .where(~F.col("first").eqNullSafe(F.col("last"))).select("key", "first")
     same = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("copy") == F.col("first.copy"))
     begin = F.when(same, F.greatest("at", F.col("first.at") + F.col("n"))).otherwise(F.col("at"))
-    later = windows.join(first, "key").where(~(same & (F.col("at") == F.col("first.at"))))
+    later = _with_first(windows, count).where(~(same & (F.col("at") == F.col("first.at"))))
     spans = later.select("copy", "doc", F.struct(begin.alias("begin"), (F.col("at") + F.col("n")).alias("end"))
                          .alias("span")) \
         .groupBy("copy", "doc").agg(F.collect_set("span").alias("_spans")) \

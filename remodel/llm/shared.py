@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from remodel.session import new_run_dir
+from remodel.session import cut_lineage, new_run_dir
 
+# A key is frequent when it holds one in so many rows, so there are never more frequent keys than that.
+FREQUENT = 10_000
+SAMPLED_ROWS = 4_000_000
 
 ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
                  "spark.sql.execution.arrow.maxBytesPerBatch": "16777216"}
@@ -19,6 +23,17 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, most)
 
 
+def frequent_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The keys that hold about one in ``FREQUENT`` of the ``count`` rows or more; a table small enough to broadcast.
+
+    They are counted on a sample, which serves to plan the work: whoever splits a
+    table by these keys must treat both parts alike.
+    """
+    sample = rows.select(key).sample(min(1.0, SAMPLED_ROWS / max(count, 1)), 1)
+    least = max(1, -(-min(count, SAMPLED_ROWS) // FREQUENT))
+    return cut_lineage(sample.groupBy(key).count().where(F.col("count") >= least).select(key))
+
+
 def share_file(spark: SparkSession, label: str, data: bytes) -> str:
     """Put a small file where every task gets a local copy; returns its name for SparkFiles.
 
