@@ -26,32 +26,38 @@ BUCKET_BITS = 18
 SAMPLE_ROWS = 20_000
 LEAST_RATIO = 1.0
 
-_FOLD = np.arange(256, dtype=np.uint64)
-_FOLD[65:91] += 32
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(s: textbuf.Slice) -> Iterator[tuple[int, np.ndarray]]:
-    """For each n-gram size, the bucket of the n-gram that begins at each byte.
+def _characters(s: textbuf.Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts in lower case, and where each text begins and ends among them."""
+    texts = [s.text(k).lower() for k in range(len(s))]
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    return points, np.cumsum([0, *map(len, texts)])
 
-    N-grams are runs of bytes with ASCII letters folded to lower case. Those
-    that would run into the next document are for the caller to leave out.
+
+def _grams(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each n-gram size, the bucket of the n-gram that begins at each character.
+
+    N-grams that would run into the next document are for the caller to leave out.
     """
-    data = _FOLD[s.data]
-    gram = data
+    points = points.astype(np.uint64) + np.uint64(1)
+    gram = points
     for size in range(2, max(SIZES) + 1):
-        gram = gram[:-1] | data[size - 1:] << np.uint64(8 * (size - 1))
+        gram = gram[:-1] * _STEP + points[size - 1:]
         if size in SIZES:
-            yield size, ((gram + np.uint64(size)) * _SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+            yield size, (gram * _SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 def gram_buckets(s: textbuf.Slice, wanted: np.ndarray) -> np.ndarray:
     """Distinct ``document << BUCKET_BITS | bucket`` numbers, ascending, of the wanted buckets' n-grams."""
+    points, bounds = _characters(s)
     found = [np.zeros(0, np.int64)]
-    for size, bucket in _grams(s):
+    for size, bucket in _grams(points):
         at = np.flatnonzero(wanted[bucket])
-        doc = np.searchsorted(s.bounds, at, "right") - 1
-        inside = at + size <= s.bounds[doc + 1]
+        doc = np.searchsorted(bounds, at, "right") - 1
+        inside = at + size <= bounds[doc + 1]
         found.append(doc[inside] << BUCKET_BITS | bucket[at[inside]])
     return np.unique(np.concatenate(found))
 
@@ -64,11 +70,12 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             label = batch.column(1).to_numpy(zero_copy_only=False)
             for s in textbuf.text_slices(batch.column(0)):
-                grams = list(_grams(s))
+                points, bounds = _characters(s)
+                grams = list(_grams(points))
                 for k in range(len(s)):
                     present = np.zeros(1 << BUCKET_BITS, bool)
                     for size, bucket in grams:
-                        present[bucket[s.bounds[k]:max(s.bounds[k], s.bounds[k + 1] - size + 1)]] = True
+                        present[bucket[bounds[k]:max(bounds[k], bounds[k + 1] - size + 1)]] = True
                     counts[int(label[s.first + k])][np.flatnonzero(present)] += 1
         at = np.flatnonzero(counts.any(0))
         yield pa.RecordBatch.from_arrays(

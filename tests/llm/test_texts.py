@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from remodel.llm import identifiers, langid, mixing, neardup, repeats, textbuf, toxicity
+from remodel.llm import components as graph
+from remodel.llm import identifiers, langid, mixing, neardup, repeats, shared, textbuf, toxicity
 from remodel.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, row long, key string, n_links long"
@@ -50,6 +52,53 @@ def test_repeated_passages_within_lines(spark):
         2: ("end", 1), 3: ("a", 1), 4: ("", 1), 5: (f"{said[6]} {said[7]}", 1), 9: ("", 1), 11: ("火。土。", 1)}
 
 
+def _without_repeats(rows, long):
+    """The same removal in plain loops, for texts whose lines hold no full stop and are shorter than ``long``."""
+    seen, out = {}, {}
+    for doc, text in sorted(rows):
+        lines, gone = text.split("\n"), set()
+        spans = [(a, a + 3) for a in range(len(lines) - 2)] or [(0, len(lines))]
+        for a, b in spans:
+            key = "\n".join(lines[a:b])
+            assert len(key) < long
+            if key not in seen:
+                seen[key] = doc, b
+            elif key.strip():
+                gone |= set(range(max(a, seen[key][1]) if seen[key][0] == doc else a, b))
+        out[doc] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return out
+
+
+@pytest.mark.parametrize("frequent", [10_000, 20, 1])
+def test_common_passages_are_removed_like_rare_ones(spark, monkeypatch, frequent):
+    """Whether a passage is handled as a common one must not show in the result."""
+    monkeypatch.setattr(shared, "FREQUENT", frequent)
+    rng = random.Random(frequent)
+    rows = [(k, "\n".join(rng.choice("abcd") * rng.randint(1, 2) for _ in range(rng.randint(1, 9)))) for k in range(150)]
+    rows += [(200 + k, f"a{k}\nb\nb\nb\nc{k}") for k in range(100)]
+    got = repeats.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == _without_repeats(rows, repeats.LONG)
+
+
+@pytest.mark.parametrize("frequent", [10_000, 10, 1])
+def test_components_with_a_hub(spark, monkeypatch, frequent):
+    monkeypatch.setattr(graph, "FREQUENT", frequent)
+    rng = random.Random(9)
+    links = [(500, k) for k in range(501, 700)] + [(k, k + 1) for k in range(40)]
+    links += [(rng.randint(1000, 1300), rng.randint(1000, 1300)) for _ in range(120)]
+    rng.shuffle(links)
+    want = {k: k for link in links for k in link if link[0] != link[1]}
+    for _ in want:
+        before = dict(want)
+        for a, b in links:
+            if a != b:
+                want[a] = want[b] = min(want[a], want[b])
+        if want == before:
+            break
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len(want) and {r.node: r.component for r in got} == want
+
+
 def test_signatures_estimate_the_multiset_overlap():
     rng, errors = random.Random(2), []
     for _ in range(40):
@@ -167,6 +216,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_documents(docs.limit(0), nothing).count() == 0
 
 
+def test_grams_are_runs_of_characters():
+    texts = ["Ünïcode ŽLUŤ", "", None, "žluť", "abc", "山水火土金", "\U0001f642" * 5]
+    s = next(textbuf.text_slices(pa.array(texts)))
+    every = toxicity.gram_buckets(s, np.ones(1 << toxicity.BUCKET_BITS, bool))
+    grams = [{t.lower()[a:a + n] for n in toxicity.SIZES for a in range(len(t) - n + 1)} for t in (x or "" for x in texts)]
+    assert np.bincount(every >> toxicity.BUCKET_BITS, minlength=len(texts)).tolist() == [len(g) for g in grams]
+    only = every[every >> toxicity.BUCKET_BITS == 3] & (1 << toxicity.BUCKET_BITS) - 1
+    assert len(only) == 1 and only[0] in every[every >> toxicity.BUCKET_BITS == 0]
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(7)
     made = {"xx": "bado kimu sare", "yy": "štrk vlčí prst"}
