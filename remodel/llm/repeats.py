@@ -155,11 +155,11 @@ def _with_first(windows: DataFrame, count: int) -> DataFrame:
     first places; only the others are dealt by key, so no task gets all
     occurrences of a common passage.
     """
-    common = F.broadcast(frequent_keys(windows, "key", count))
-    often = windows.join(common, "key", "left_semi")
+    common = frequent_keys(windows, "key", count)
+    often = windows.where(common)
     # Spark deals these once for both uses below if these read the same columns with the same filters, so
     # the filters that it would add to one of them stand here
-    rest = windows.join(common, "key", "left_anti").where("key is not null and copy is not null").repartition("key")
+    rest = windows.where(~common).where("key is not null and copy is not null").repartition("key")
     return often.join(F.broadcast(_repeated(often)), "key").unionByName(rest.join(_repeated(rest), "key"))
 
 

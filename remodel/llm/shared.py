@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remodel.session import cut_lineage, new_run_dir
+from remodel.session import new_run_dir
 
 # A key is frequent when it holds one in so many rows, so there are never more frequent keys than that.
 FREQUENT = 10_000
+LEAST_FREQUENT = 100
 SAMPLED_ROWS = 4_000_000
 
 ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
@@ -23,15 +24,17 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, most)
 
 
-def frequent_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """The keys that hold about one in ``FREQUENT`` of the ``count`` rows or more; a table small enough to broadcast.
+def frequent_keys(rows: DataFrame, key: str, count: int) -> Column:
+    """Whether a row's whole-number ``key`` is one that holds about one in ``FREQUENT`` of all ``count`` rows or more.
 
-    They are counted on a sample, which serves to plan the work: whoever splits a
-    table by these keys must treat both parts alike.
+    Keys are counted on a sample, and keys of few rows are never frequent. This
+    serves to plan the work: whoever splits a table by it must treat both parts alike.
     """
     sample = rows.select(key).sample(min(1.0, SAMPLED_ROWS / max(count, 1)), 1)
-    least = max(1, -(-min(count, SAMPLED_ROWS) // FREQUENT))
-    return cut_lineage(sample.groupBy(key).count().where(F.col("count") >= least).select(key))
+    least = max(LEAST_FREQUENT, -(-min(count, SAMPLED_ROWS) // FREQUENT))
+    # at most FREQUENT keys, so they fit in the plan
+    found = sorted(r[0] for r in sample.groupBy(key).count().where(F.col("count") >= least).select(key).collect())
+    return F.expr(f"{key} in ({', '.join(f'{k}L' for k in found)})") if found else F.lit(False)
 
 
 def share_file(spark: SparkSession, label: str, data: bytes) -> str:
