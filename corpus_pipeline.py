@@ -38,11 +38,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near or exact copies."""
-    kept = neardup.near_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")).distinct()
+    """Keep one document of each class of near or exact copies; rows that agree in id and text count as copies."""
+    kept = neardup.near_duplicates(docs).where("kept").groupBy(
+        F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")).agg(F.count("*").alias("_rows"))
+    kept = cut_lineage(kept)
     copy = F.when(F.col("text").rlike(HAS_WORDS), F.xxhash64("text"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & copy.eqNullSafe(kept["_copy"]), "left_semi")
+    same = docs["doc_id"].eqNullSafe(kept["_id"]) & copy.eqNullSafe(kept["_copy"])
+    repeated = (F.col("_rows") > 1) & F.col("_copy").isNotNull()
+    once = docs.join(kept.where(~repeated), same, "left_semi")
+    if kept.where(repeated).isEmpty():
+        return once
+    return once.unionByName(docs.join(kept.where(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each text is cut into windows of fixed length. Filters of several widths slide
 over a window's byte embeddings, each keeps its strongest response, and a
 softmax layer turns the responses into language probabilities; a text's
 probabilities are the mean over all of its windows. The network is trained in
-numpy on a bounded number of windows for each language.
+numpy on whole texts, up to a number of windows for each language.
 """
 
 from __future__ import annotations
@@ -27,20 +27,26 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 DIMENSIONS = 8
 PADDING = 256
-TEXTS_PER_LANGUAGE = 1500
-WINDOWS_PER_TEXT = 3
+WINDOWS_PER_LANGUAGE = 4500
 BATCH = 64
+PIECE = 4096
 
 
-def windows(s: textbuf.Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Every text as rows of ``WINDOW`` bytes, padded at its end, and the text of each row."""
-    length = np.diff(s.bounds)
-    count = -(-length // WINDOW)
-    doc = np.repeat(np.arange(len(s)), count)
-    start = s.bounds[:-1][doc] + textbuf.ranges(np.zeros(len(s), np.int64), count) * WINDOW
-    at = start[:, None] + np.arange(WINDOW)
-    inside = at < s.bounds[1:][doc][:, None]
-    return np.where(inside, s.data[np.minimum(at, len(s.data) - 1)] if len(s.data) else 0, PADDING), doc
+def windows(s: textbuf.Slice, most: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every text as rows of ``WINDOW`` bytes, padded at its end, and the text of each row.
+
+    Rows come in pieces, so a text of any length takes little memory. A text of
+    more than ``most`` windows gives that many, evenly spread.
+    """
+    count = -(-np.diff(s.bounds) // WINDOW)
+    taken = count if most is None else np.minimum(count, most)
+    doc = np.repeat(np.arange(len(s)), taken)
+    nth = textbuf.ranges(np.zeros(len(s), np.int64), taken) * count[doc] // taken[doc]
+    for k in range(0, len(doc), PIECE):
+        part = doc[k:k + PIECE]
+        at = (s.bounds[part] + nth[k:k + PIECE] * WINDOW)[:, None] + np.arange(WINDOW)
+        inside = at < s.bounds[part + 1][:, None]
+        yield np.where(inside, s.data[np.minimum(at, len(s.data) - 1)].astype(np.int64), PADDING), part
 
 
 @dataclass
@@ -123,43 +129,42 @@ class ByteNetwork:
                     p -= (slow * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
 
 
-def training_texts(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """The first ``texts_per_language`` distinct texts of each language, by a hash of the text."""
+def training_texts(labelled: DataFrame, windows_per_language: int = WINDOWS_PER_LANGUAGE) -> DataFrame:
+    """Distinct texts of each language, first by a hash of the text, until they fill ``windows_per_language``."""
+    size = F.least(F.ceil(F.octet_length("text") / WINDOW), F.lit(windows_per_language))
     labelled = labelled.select("text", "lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("place"))
-    places = cut_lineage(labelled.select("lang", "place").distinct())
+    places = cut_lineage(labelled.select("lang", "place", size.alias("size")).distinct())
     counts = {r["lang"]: r["count"] for r in places.groupBy("lang").count().collect()}
     if not counts:
         return labelled.select("text", "lang")
-    # twice as many as wanted, so that only a bounded number of rows is sorted
+    # twice as many as may be wanted, so that only a bounded number of rows is sorted
     limit = F.create_map(*(F.lit(x) for lang, n in counts.items()
-                           for x in (lang, 2.0 ** 63 * min(1, (2 * texts_per_language + 100) / n))))
-    order = Window.partitionBy("lang").orderBy("place")
-    first = places.where(F.col("place") <= limit[F.col("lang")]).withColumn("nth", F.row_number().over(order)) \
-        .where(F.col("nth") <= texts_per_language).select("lang", "place")
+                           for x in (lang, 2.0 ** 63 * min(1, (2 * windows_per_language + 100) / n))))
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    first = places.where(F.col("place") <= limit[F.col("lang")]).withColumn("before", F.coalesce(before, F.lit(0))) \
+        .where(F.col("before") < windows_per_language).select("lang", "place")
     return labelled.join(F.broadcast(first), ["lang", "place"]).select("text", "lang").distinct()
 
 
-def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
+def fit(labelled: DataFrame, windows_per_language: int = WINDOWS_PER_LANGUAGE) -> ByteNetwork | None:
     """Learn from rows of ``text`` and ``lang``; None when no row has both.
 
-    Up to ``texts_per_language`` distinct texts of each language, picked by a
-    hash of the text, give ``WINDOWS_PER_TEXT`` windows each from all over the text.
+    Distinct texts of each language, picked by a hash of the text, are learned
+    whole until they fill ``windows_per_language``, so a language gives less than
+    twice that number. Only a text longer than the whole allowance gives a part,
+    spread evenly over it.
     """
     bound_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null and length(text) > 0").select("text", "lang")
-    chosen = training_texts(labelled, texts_per_language)
+    chosen = training_texts(labelled, windows_per_language)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in textbuf.text_slices(batch.column(0)):
-                rows, doc = windows(s)
-                count = np.bincount(doc, minlength=len(s))
-                first = np.cumsum(count) - count
-                spots = np.arange(WINDOWS_PER_TEXT)[:, None] * count // WINDOWS_PER_TEXT
-                at = np.unique((first + spots)[:, count > 0])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r.astype("<u2").tobytes() for r in rows[at]], pa.binary()),
-                     batch.column(1).take(pa.array(s.first + doc[at]))], ["row", "lang"])
+                for rows, doc in windows(s, windows_per_language):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([r.astype("<u2").tobytes() for r in rows], pa.binary()),
+                         batch.column(1).take(pa.array(s.first + doc))], ["row", "lang"])
 
     sample = chosen.mapInArrow(cut, "row binary, lang string").toPandas().sort_values(["lang", "row"])
     if sample.empty:
@@ -174,7 +179,8 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -
     """Add ``lang_pred`` and ``score``, its probability, for every whole text.
 
     Texts that are null or hold no letter are ``und`` with score 0, and so is
-    every text when there is no network. Other columns stay.
+    every text when there is no network. Other columns stay, but for earlier
+    ones named ``lang_pred`` or ``score``, which are replaced.
     """
     unknown = F.lit("und"), F.lit(0.0)
     if network is None:
@@ -187,10 +193,11 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -
         net = shared.value
         lang, score = [], []
         for s in textbuf.text_slices(texts):
-            rows, doc = windows(s)
-            odds = net.predict(rows)
-            total = np.stack([np.bincount(doc, odds[:, k], len(s)) for k in range(odds.shape[1])], 1)
-            total /= np.maximum(np.bincount(doc, minlength=len(s)), 1)[:, None]
+            total = np.zeros((len(s), len(net.languages)))
+            for rows, doc in windows(s):
+                odds = net.predict(rows)
+                total += np.stack([np.bincount(doc, odds[:, k], len(s)) for k in range(odds.shape[1])], 1)
+            total /= np.maximum(total.sum(1), 1e-9)[:, None]
             lang.append(np.array(net.languages, object)[total.argmax(1)])
             score.append(np.clip(total.max(1), 0, 1))
         flat = lambda parts: np.concatenate(parts) if parts else np.zeros(0)

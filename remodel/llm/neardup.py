@@ -219,8 +219,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """``doc_id``, ``copy``, ``class_id`` and ``kept`` for every row.
 
     Texts are in one class when a chain of near or exact copies connects them.
-    ``class_id`` is the smallest document id of the class and ``kept`` marks
-    its row; ``copy`` identifies the text. Null texts and texts without words
+    ``class_id`` is the smallest document id of the class, null only where no
+    row has one, and ``kept`` marks its row; ``copy`` identifies the text. Of
+    several texts under that id, one is kept. Null texts and texts without words
     are classes of their own. Rows that agree in id and text are kept or left together.
     """
     bound_batches(docs.sparkSession)
@@ -239,7 +240,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     groups = components(links.union(more))
     ids = cut_lineage(rows.select("doc_id", "copy").join(groups, F.col("copy") == F.col("node"), "left").select(
         "doc_id", "copy", F.coalesce("component", "copy").alias("component")))
-    least = ids.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "copy")).alias("first")
+    least = ids.where("component is not null").groupBy("component").agg(first)
+    alone = F.col("component").isNull()
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("copy") == F.col("first.copy"))
     return ids.join(least, "component", "left").select(
-        "doc_id", "copy", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("class_id")) \
-        .withColumn("kept", F.col("class_id").eqNullSafe(F.col("doc_id")))
+        "doc_id", "copy", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        (alone | is_first).alias("kept"))

@@ -126,6 +126,22 @@ def test_near_duplicate_classes(spark):
     assert neardup.near_duplicates(_frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    rng = random.Random(5)
+    base = _words(rng, 120)
+    other = _words(rng, 100)
+    text = {"near copies without ids": [(None, base + " one"), (None, base + " two"), (None, base + " two")],
+            "repeated row": [(3, "a repeated row"), (3, "a repeated row")],
+            "one id, two near copies": [(4, other + " x"), (4, other + " y")]}
+    alone = [(7, None), (7, None), (8, " "), (9, "other words")]
+    docs = _frame(spark, [(k, t, "s") for rows in text.values() for k, t in rows] + [(k, t, "s") for k, t in alone])
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    left = Counter((r.doc_id, r.text) for r in kept)
+    for name, rows in text.items():
+        assert sum(left[row] for row in set(rows)) == 1, name
+    assert sum(left[row] for row in set(alone)) == len(alone)
+
+
 def test_every_link_of_a_large_bucket_is_found(spark, monkeypatch):
     """Texts of one bucket that form chains, dealt over blocks of four, with some of them grouped before."""
     monkeypatch.setattr(neardup, "BLOCK", 8)
@@ -239,6 +255,20 @@ def test_language_on_held_out_texts(spark):
     assert langid.fit(docs.limit(0).select("text", F.col("source").alias("lang"))) is None
 
 
+def test_windows_cover_whole_texts_in_pieces(monkeypatch):
+    monkeypatch.setattr(langid, "PIECE", 3)
+    texts = ["a" * 1000, "", "b" * 256, "c" * 257, "d" * 3000]
+    s = next(textbuf.text_slices(pa.array(texts)))
+    got = [b""] * len(texts)
+    for rows, doc in langid.windows(s):
+        assert len(rows) <= 3
+        for row, k in zip(rows, doc):
+            got[k] += bytes(row[row != langid.PADDING].astype(np.uint8))
+    assert [g.decode() for g in got] == texts
+    few = np.concatenate([doc for _, doc in langid.windows(s, 2)])
+    assert np.bincount(few).tolist() == [2, 0, 1, 2, 2]
+
+
 def test_without_labels_no_document_is_rejected(spark, scratch):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     docs = _frame(spark, [(1, "some words", "s"), (2, None, "s")])
