@@ -149,13 +149,12 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
     # broadcast them to the property scan only when that count is small.
     if sum(c.size for c in items if c.start_type is not None) <= BROADCAST_ROWS:
         owners = F.broadcast(owners)
-    needs_owner = any(a.type == PROPERTY and a.action != "create" or (a.type, a.action) == (CI, "delete")
-                      for a in mapping.actions)
+    deletes_items = any((a.type, a.action) == (CI, "delete") for a in mapping.actions)
+    needs_owner = deletes_items or any(a.type == PROPERTY and a.action != "create" for a in mapping.actions)
     props: list[_Props] = []
     if needs_owner:
-        name_class = F.when(F.col("name").isin(names), F.col("name"))
-        phist = (properties.join(owners, "ci_id", "left")
-                 .groupBy("_owner_type", name_class.alias("nm"))
+        phist = (_owned(properties, owners, names, deletes_items)
+                 .groupBy("_owner_type", "nm")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"))
                  .collect())
         for r in phist:
@@ -261,10 +260,24 @@ def run_entity_mapping(entities: DataFrame, properties: DataFrame, mapping: Mapp
     if report_only:
         return EntityRun(None, None, report)
     return EntityRun(_final_items(entities, items, ent_cols),
-                     _final_props(properties, owners, props, added_tables, prop_cols, names),
+                     _final_props(properties, owners, props, added_tables, prop_cols, deletes_items),
                      report)
 
 
+def _owned(properties: DataFrame, owners: DataFrame, names: list, all_rows: bool) -> DataFrame:
+    """``id`` of every property row with its owner's named type and its own name ``nm``, if that is named.
+
+    Unless items are deleted, which takes ``all_rows`` of their properties along,
+    rows of other names can't change: they are counted without looking up their owner.
+    """
+    rows = properties.select("id", "ci_id", F.when(F.col("name").isin(names), F.col("name")).alias("nm"))
+    if all_rows:
+        return rows.join(owners, "ci_id", "left")
+    named = rows.filter(F.col("nm").isNotNull()).join(owners, "ci_id", "left").select("id", "_owner_type", "nm")
+    return named.unionByName(rows.filter(F.col("nm").isNull()).select(
+        "id", F.lit(None).cast("string").alias("_owner_type"), "nm"))
+
+
 def _final_items(entities: DataFrame, items: list, cols: list) -> DataFrame:
     """Stored items retyped by a CASE on their starting type, deleted cohorts
     filtered out, and the live copies appended."""
@@ -282,7 +295,7 @@ def _final_items(entities: DataFrame, items: list, cols: list) -> DataFrame:
 
 
 def _final_props(properties: DataFrame, owners: DataFrame, props: list, added: list,
-                 cols: list, names: list) -> DataFrame:
+                 cols: list, deletes_items: bool) -> DataFrame:
     """Stored rows renamed or dropped by their (owner start type, name) group,
     and the live added rows appended.
 
@@ -296,8 +309,9 @@ def _final_props(properties: DataFrame, owners: DataFrame, props: list, added: l
     out, apart = properties, None
     if renamed or dead:
         owner_types = {p.key[0] for p in stored}
-        all_dead = sorted(t for t in owner_types
-                          if all(not p.alive for p in stored if p.key[0] == t))
+        # without deleted items, only rows of named properties were grouped by owner: no type loses all its rows
+        all_dead = sorted(t for t in owner_types if deletes_items
+                          and all(not p.alive for p in stored if p.key[0] == t))
         pair_dead = [p.key for p in dead if p.key[0] not in all_dead]
         if not all_dead:
             changed = sorted({p.key[1] for p in renamed} | {n for _, n in pair_dead})
