@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import textbuf
-from remodel.llm.shared import bound_batches
-from remodel.session import cut_lineage
+from remodel.session import bound_batches, cut_lineage
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)

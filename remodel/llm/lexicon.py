@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import bpe, textbuf
-from remodel.llm.shared import bound_batches, share_file
-from remodel.session import cut_lineage
+from remodel.llm.shared import share_file
+from remodel.session import bound_batches, cut_lineage
 
 LEXICON_WORDS = 1 << 16
 LONGEST_WORD = 100

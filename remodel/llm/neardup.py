@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 
 from remodel.llm import textbuf
 from remodel.llm.components import components
-from remodel.llm.shared import bound_batches
-from remodel.session import cut_lineage
+from remodel.session import bound_batches, cut_lineage
 
 WORDS = 5
 SIMILARITY = 0.8

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remodel.llm import textbuf
-from remodel.llm.shared import bound_batches, frequent_keys
-from remodel.session import cut_lineage_counted
+from remodel.llm.shared import frequent_keys
+from remodel.session import bound_batches, cut_lineage_counted
 
 WINDOW = 3
 LONG = 240  # about 40 to 50 words

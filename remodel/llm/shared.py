@@ -14,15 +14,6 @@ FREQUENT = 10_000
 LEAST_FREQUENT = 100
 SAMPLED_ROWS = 4_000_000
 
-ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-                 "spark.sql.execution.arrow.maxBytesPerBatch": "16777216"}
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in small batches, so that a task's memory does not depend on how long they are."""
-    for key, most in ARROW_BATCHES.items():
-        spark.conf.set(key, most)
-
 
 def frequent_keys(rows: DataFrame, key: str, count: int) -> Column:
     """Whether a row's whole-number ``key`` is one that holds about one in ``FREQUENT`` of all ``count`` rows or more.

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from remodel import actions
+from remodel import actions, session
 from remodel.functions import edits, jsontext
 from remodel.jobs import audit_jobs
 from remodel.operators import hierarchy, ids
@@ -69,3 +69,17 @@ def test_key_ranges_stay_balanced_beside_an_outlier(spark):
     rows = spark.range(2000).union(spark.createDataFrame([(10 ** 15,)], "id long"))
     sizes = [r["count"] for r in ids.deal_by_key(rows, "id", 10).groupBy("_bucket").count().collect()]
     assert sum(sizes) == 2001 and max(sizes) < 600
+
+
+def test_documents_reach_python_in_small_batches(spark):
+    import pyarrow as pa
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    docs = spark.range(20_000, numPartitions=1).selectExpr("id", "repeat('x', if(id < 1000, 50000, 10)) AS content")
+    seen = session.spread(docs).mapInArrow(sizes, "n long, size long").collect()
+    assert sum(r.n for r in seen) == 20_000
+    assert max(r.n for r in seen) <= 1000 and max(r.size for r in seen) < 5 << 20
