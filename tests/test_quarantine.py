@@ -288,3 +288,12 @@ def _unreadable(blob):
         J.read_object(blob, True)
     except J.BadDocument:
         return True
+
+
+def test_the_search_for_plugin_types_opens_documents_in_small_batches(spark, data_root, scratch):
+    most = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(most, "10000")
+    tables = {t: read_table(spark, f"{data_root}/sf0.001", t) for t in quarantine.UNITS}
+    folder = snapshots.write_snapshot(tables, f"{scratch}/snapshot", {})
+    assert quarantine.plugin_uses(spark, folder, "legacy").count() > 0
+    assert int(spark.conf.get(most)) <= 1000
