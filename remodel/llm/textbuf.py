@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -71,7 +71,7 @@ def _prime_powers(base: int, size: int) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)  # one for common slices, one for longer texts
 def _powers(size: int) -> tuple[np.ndarray, ...]:
     out = []
     for base in (_BASE, _INVERSE):
@@ -82,7 +82,7 @@ def _powers(size: int) -> tuple[np.ndarray, ...]:
 
 
 def _powers_for(n: int) -> tuple[np.ndarray, ...]:
-    return _powers(1 << max(21, int(n).bit_length()))
+    return _powers(max(2 * SLICE_BYTES, 1 << int(n).bit_length()))
 
 
 def mix(h: np.ndarray) -> np.ndarray:

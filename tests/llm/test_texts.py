@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -111,6 +112,20 @@ def test_signatures_estimate_the_multiset_overlap():
     assert abs(np.mean(errors)) < 0.02
 
 
+def test_signing_takes_little_memory():
+    rng = random.Random(3)
+    texts = pa.array([_words(rng, 300) for _ in range(1000)])
+    textbuf._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        signed = sum(len(neardup.signatures(s)) for s in textbuf.text_slices(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert signed == 1000
+    assert peak < 64 << 20, peak
+
+
 def test_near_duplicate_classes(spark):
     rng = random.Random(4)
     base = [_words(rng, 120) for _ in range(6)]
